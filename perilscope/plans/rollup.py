@@ -67,10 +67,19 @@ def storms_by_region(storms: DataFrame, dimension: DataFrame) -> DataFrame:
     return joined.drop("__region_name").withColumnRenamed("__abbr", "state_abbr")
 
 
+def mean_magnitude(mag: str = "mag") -> Column:
+    """Mean magnitude rounded half-up to 2 places, computed exactly.
+
+    Gated magnitudes lie in [-2, 10], so they fit ``decimal(8,6)`` and the mean of the
+    decimals does not depend on the order in which tasks add them up.
+    """
+    return F.round(F.avg(F.col(mag).try_cast("decimal(8,6)")), 2).cast("double")
+
+
 def quakes_daily_rows(quakes: DataFrame) -> DataFrame:
     return quakes.groupBy("state_abbr", utc_date("event_time").alias("activity_date")).agg(
         F.count(F.lit(1)).alias("earthquake_count"),
-        F.round(F.avg("mag"), 2).alias("avg_magnitude"),
+        mean_magnitude().alias("avg_magnitude"),
         F.max("mag").alias("max_magnitude"),
     )
 
@@ -125,7 +134,7 @@ def hazard_rollup(
     src = F.col("source")
     daily = activity.groupBy(*KEY).agg(
         F.count_if(src == q).alias("earthquake_count"),
-        F.round(F.avg("mag"), 2).alias("avg_magnitude"),
+        mean_magnitude().alias("avg_magnitude"),
         F.max("mag").alias("max_magnitude"),
         F.count_if(src == a).alias("alert_count"),
         F.count_if((src == a) & F.col("severity").isin(*SEVERE_LEVELS)).alias("severe_alert_count"),
