@@ -1 +1,239 @@
-"""Placeholder replaced below."""
+"""Feed ingestion with Structured Streaming: landed files -> bronze -> silver.
+
+Bronze reads only new payload files (one multi-line JSON document each) with a
+declared schema that may gain fields, and appends one row per file with its lineage
+(``_ingest_file``, ``_ingest_timestamp``) and the ``year``/``month``/``day`` of its
+folder.  Silver reads new bronze rows as a second stream, explodes the features,
+flattens them and drops rows failing the quality gate, counting the failures per
+expectation as observed metrics.  Each hop has its own checkpoint, so a stopped job
+resumes where it left off and never reads a file twice.  Runs use
+``trigger(availableNow=True)``: process what has arrived, then stop.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from typing import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from perilscope.lake import Lake
+from perilscope.operators.expectations import expect_all_or_drop, observe_failures
+from perilscope.plans.feeds import (
+    ALERT_COLUMNS,
+    ALERT_EXPECTATIONS,
+    ALERT_POLLS,
+    QUAKE_COLUMNS,
+    QUAKE_EXPECTATIONS,
+    QUAKE_POLLS,
+    explode_features,
+    flatten_alerts,
+    flatten_quakes,
+)
+from perilscope.sources.inputs import read_input
+from perilscope.sources.payloads import ALERTS, QUAKES, feed_root, land_payloads, payload_schema
+from perilscope.streaming.schema_evolution import evolve_schema
+
+FOLDER_COLUMNS = [T.StructField(name, T.IntegerType()) for name in ("year", "month", "day")]
+LINEAGE_COLUMNS = [T.StructField("_ingest_file", T.StringType()), T.StructField("_ingest_timestamp", T.TimestampType())]
+
+
+@dataclass(frozen=True)
+class Feed:
+    kind: str
+    flatten: Callable[[DataFrame, list[str]], DataFrame]
+    expectations: dict[str, str]
+    columns: list[str]
+
+    @property
+    def bronze(self) -> str:
+        return f"{self.kind}_bronze"
+
+    @property
+    def silver(self) -> str:
+        return f"{self.kind}_silver"
+
+
+FEEDS = {
+    QUAKES: Feed(QUAKES, flatten_quakes, QUAKE_EXPECTATIONS, QUAKE_COLUMNS),
+    ALERTS: Feed(ALERTS, flatten_alerts, ALERT_EXPECTATIONS, ALERT_COLUMNS),
+}
+
+
+def _checkpoint(lake: Lake, name: str) -> str:
+    return f"{lake.root}/_checkpoints/{name}"
+
+
+def bronze_schema(payload: T.StructType) -> T.StructType:
+    return T.StructType(list(payload.fields) + FOLDER_COLUMNS + LINEAGE_COLUMNS)
+
+
+def start_bronze(spark: SparkSession, lake: Lake, landing_root: str, feed: Feed,
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the landed-files -> bronze stream of one feed (schema evolved first)."""
+    ingested = lake.read("bronze", feed.bronze) if lake.exists("bronze", feed.bronze) else None
+    feed_dir = feed_root(landing_root, feed.kind)
+    payload = evolve_schema(spark, lake, feed.kind, feed_dir, payload_schema(feed.kind), ingested)
+    reader = spark.readStream.schema(T.StructType(list(payload.fields) + FOLDER_COLUMNS)).option("multiLine", True)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.json(feed_dir).withColumns(
+        {"_ingest_file": F.col("_metadata.file_path"), "_ingest_timestamp": F.current_timestamp()}
+    )
+    lake.create_namespace("bronze")
+    return (
+        stream.writeStream.format("parquet")
+        .option("checkpointLocation", _checkpoint(lake, feed.bronze))
+        .trigger(availableNow=True)
+        .start(lake.path("bronze", feed.bronze))
+    )
+
+
+def silver_frame(bronze: DataFrame, feed: Feed, metric_name: str | None = None) -> DataFrame:
+    """Gated silver rows of bronze rows (batch or stream), with ``_ingest_timestamp``."""
+    exploded = explode_features(bronze, ["_ingest_timestamp"])
+    flat = feed.flatten(exploded, ["_ingest_timestamp"])
+    if metric_name:
+        flat = observe_failures(flat, metric_name, feed.expectations)
+    return expect_all_or_drop(flat, feed.expectations).select(*feed.columns, "_ingest_timestamp")
+
+
+def start_silver(spark: SparkSession, lake: Lake, feed: Feed) -> StreamingQuery:
+    """Start the bronze -> silver stream of one feed."""
+    payload = evolve_schema_saved(spark, lake, feed)
+    bronze = spark.readStream.schema(bronze_schema(payload)).parquet(lake.path("bronze", feed.bronze))
+    lake.create_namespace("silver")
+    return (
+        silver_frame(bronze, feed, metric_name=f"{feed.kind}_gate").writeStream.format("parquet")
+        .option("checkpointLocation", _checkpoint(lake, feed.silver))
+        .trigger(availableNow=True)
+        .start(lake.path("silver", feed.silver))
+    )
+
+
+def evolve_schema_saved(spark: SparkSession, lake: Lake, feed: Feed) -> T.StructType:
+    saved = f"{lake.root}/_schemas/{feed.kind}"
+    import json
+
+    return T.StructType.fromJson(json.loads(spark.read.text(saved).first()[0]))
+
+
+def gate_failures(query: StreamingQuery, metric_name: str) -> dict[str, int]:
+    """Failures per expectation summed over the micro-batches of a finished run."""
+    totals: dict[str, int] = {}
+    for progress in query.recentProgress:
+        metrics = (progress.observedMetrics or {}).get(metric_name) if hasattr(progress, "observedMetrics") else None
+        if metrics is None and isinstance(progress, dict):
+            metrics = progress.get("observedMetrics", {}).get(metric_name)
+        if not metrics:
+            continue
+        values = metrics.asDict() if hasattr(metrics, "asDict") else dict(metrics)
+        for name, value in values.items():
+            totals[name] = totals.get(name, 0) + int(value or 0)
+    return totals
+
+
+def run_ingest(spark: SparkSession, lake: Lake, landing_root: str, kinds: tuple[str, ...] = (QUAKES, ALERTS),
+               max_files_per_trigger: int | None = None) -> dict[str, dict[str, int]]:
+    """One ingestion run of the given feeds: bronze streams, then silver streams.
+
+    The feeds are independent branches: their streams run at the same time.  Returns
+    the gate failures of this run per feed.
+    """
+    bronzes = [start_bronze(spark, lake, landing_root, FEEDS[k], max_files_per_trigger) for k in kinds]
+    for query in bronzes:
+        query.awaitTermination()
+    silvers = {k: start_silver(spark, lake, FEEDS[k]) for k in kinds}
+    failures = {}
+    for kind, query in silvers.items():
+        query.awaitTermination()
+        failures[kind] = gate_failures(query, f"{kind}_gate")
+    return failures
+
+
+def land(spark: SparkSession, lake: Lake, landing_root: str, payloads: DataFrame, kind: str) -> DataFrame:
+    """Land payload rows as files and record them in the landing log; returns the log rows."""
+    return lake.append(land_payloads(payloads, landing_root, kind), "landing_log", kind)
+
+
+def table_sizes(lake: Lake, kinds: tuple[str, ...] = (QUAKES, ALERTS)) -> DataFrame:
+    parts = []
+    for kind in kinds:
+        feed = FEEDS[kind]
+        for layer, table in (("bronze", feed.bronze), ("silver", feed.silver)):
+            parts.append(lake.read(layer, table).agg(F.count(F.lit(1)).alias("row_count"))
+                         .select(F.lit(table).alias("table_name"), "row_count"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def ingestion_run(spark: SparkSession, lake: Lake, quake_payloads: DataFrame | None,
+                  alert_payloads: DataFrame | None) -> DataFrame:
+    """The 15-minute ingestion job: land new payloads, then ingest both feeds.
+
+    Returns (table_name, row_count) of the four feed tables after the run.
+    """
+    landing_root = f"{lake.root}/landing"
+    if quake_payloads is not None:
+        land(spark, lake, landing_root, quake_payloads, QUAKES)
+    if alert_payloads is not None:
+        land(spark, lake, landing_root, alert_payloads, ALERTS)
+    run_ingest(spark, lake, landing_root)
+    return table_sizes(lake)
+
+
+# Jobs over an input folder.
+
+
+def payload_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every fetched payload of both feeds as one JSON file each."""
+    lake = Lake.fresh(spark, "payload_landing")
+    landing_root = f"{lake.root}/landing"
+    logs = [land(spark, lake, landing_root, read_input(spark, folder, table), kind)
+            for kind, table in ((QUAKES, QUAKE_POLLS), (ALERTS, ALERT_POLLS))]
+    return logs[0].unionByName(logs[1]).select("kind", "year", "month", "day", "fetched_at", "feature_count")
+
+
+def payload_stream_read(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze of the quake feed read from landed files: one row per file with lineage."""
+    lake = Lake.fresh(spark, "payload_stream_read")
+    landing_root = f"{lake.root}/landing"
+    land(spark, lake, landing_root, read_input(spark, folder, QUAKE_POLLS), QUAKES)
+    start_bronze(spark, lake, landing_root, FEEDS[QUAKES]).awaitTermination()
+    bronze = lake.read("bronze", FEEDS[QUAKES].bronze)
+    return bronze.select(
+        F.regexp_extract("_ingest_file", r"(earthquakes/raw/.*)$", 1).alias("landing_path"),
+        "year", "month", "day",
+        F.col("metadata.generated").alias("generated"),
+        F.array_size("features").alias("feature_count"),
+    )
+
+
+def _ingest_one(spark: SparkSession, folder: str, kind: str, table: str) -> DataFrame:
+    lake = Lake.fresh(spark, f"{kind}_ingest")
+    landing_root = f"{lake.root}/landing"
+    land(spark, lake, landing_root, read_input(spark, folder, table), kind)
+    run_ingest(spark, lake, landing_root, kinds=(kind,))
+    feed = FEEDS[kind]
+    return lake.read("silver", feed.silver).select(*feed.columns, "_ingest_timestamp")
+
+
+def earthquake_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Quake silver built by the landing and both streams over every payload."""
+    return _ingest_one(spark, folder, QUAKES, QUAKE_POLLS)
+
+
+def alert_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert silver built by the landing and both streams over every payload."""
+    return _ingest_one(spark, folder, ALERTS, ALERT_POLLS)
+
+
+def ingestion_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """One ingestion run over every payload of both feeds; the four table sizes."""
+    lake = Lake.fresh(spark, "ingestion_cycle")
+    return ingestion_run(spark, lake, read_input(spark, folder, QUAKE_POLLS), read_input(spark, folder, ALERT_POLLS))
