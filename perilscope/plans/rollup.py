@@ -44,7 +44,8 @@ GOLD_COLUMNS = [
 
 
 def _region_codes(dimension: DataFrame) -> DataFrame:
-    return broadcast_if_small(dimension.select("state_abbr").distinct())
+    # A semi join never multiplies rows, so repeated codes need no distinct (and no shuffle).
+    return broadcast_if_small(dimension.select("state_abbr"))
 
 
 def quakes_by_region(quakes: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -198,10 +199,23 @@ def dimension_rows(spark: SparkSession, folder: str) -> DataFrame:
     return conform_state_dimension(read_input(spark, folder, "state_codes"))
 
 
+# Extract columns the rollup reads from a storm event.
+ROLLUP_STORM_COLUMNS = [
+    "EVENT_ID", "STATE", "BEGIN_DATE_TIME", "END_DATE_TIME", "DEATHS_DIRECT", "INJURIES_DIRECT", "DAMAGE_PROPERTY",
+    "DAMAGE_CROPS",
+]
+
+
 def storm_silver_rows(spark: SparkSession, folder: str, now: str = AS_OF) -> DataFrame:
-    """Silver storm rows from one load of every extract row (newest file per event)."""
+    """Silver storm rows the rollup needs, from one load of every extract row.
+
+    Only the columns the rollup reads go through the shuffle that picks each event's
+    newest row, so long narratives are never moved.  Rows of one file that share an
+    EVENT_ID are exact copies, so the pick is the same as over all columns.
+    """
     raw = read_input(spark, folder, "storm_details")
-    return silver_rows(newest_valid_rows(valid_rows(apply_checks(raw, STORM_RULES))), now)
+    valid = valid_rows(apply_checks(raw, STORM_RULES))
+    return silver_rows(newest_valid_rows(valid, ROLLUP_STORM_COLUMNS), now)
 
 
 def region_inputs(spark: SparkSession, folder: str, dimension: DataFrame, latest_only: bool = False):

@@ -77,9 +77,14 @@ def _now(now: "str | Column | None") -> Column:
 
 
 def conform_storms(raw: DataFrame) -> DataFrame:
-    """The fifteen downstream columns under their silver names and types; times parsed as UTC."""
+    """The fifteen downstream columns under their silver names and types; times parsed as UTC.
+
+    Extract columns missing from ``raw`` are left out of the result.
+    """
     cols = []
     for source, target, kind in CONFORMED_COLUMNS:
+        if source not in raw.columns:
+            continue
         value = storm_time(F.col(source)) if kind is None else F.col(source).try_cast(kind)
         cols.append(value.alias(target))
     return raw.select(*cols)
@@ -119,14 +124,18 @@ def silver_rows(bronze: DataFrame, now: "str | Column | None" = None) -> DataFra
         }
     )
     kept = temporal_outcome(F.col("begin_time"), F.col("end_time"), now_col) == "kept"
-    return scored.filter(kept).select(*SILVER_COLUMNS)
+    return scored.filter(kept).select(*[c for c in SILVER_COLUMNS if c in scored.columns])
 
 
-def newest_valid_rows(valid: DataFrame) -> DataFrame:
-    """One row per EVENT_ID among valid rows, from the file with the newest creation date."""
-    dated = valid.withColumn("__created", creation_date("source_file"))
+def newest_valid_rows(valid: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per EVENT_ID among valid rows, from the file with the newest creation date.
+
+    ``columns`` limits the extract columns carried (EVENT_ID is always kept).
+    """
+    columns = columns or EXTRACT_COLUMNS
+    dated = valid.select(*columns, "source_file").withColumn("__created", creation_date("source_file"))
     newest = latest_per_key(dated, ["EVENT_ID"], ["__created", "source_file"])
-    return newest.select(*EXTRACT_COLUMNS, "source_file")
+    return newest.select(*columns, "source_file")
 
 
 def load_storm_extracts(

@@ -68,6 +68,19 @@ def new_files(spark: SparkSession, feed_dir: str, ingested: DataFrame | None) ->
     return [row.path for row in listed.collect()]
 
 
+def infer_documents(spark: SparkSession, files: list[str]) -> T.StructType:
+    """Schema of JSON documents, one per file.
+
+    Documents written on one line are inferred line by line, which Spark packs into
+    few tasks; only when some file does not parse that way (a pretty-printed
+    document) are the files inferred again as whole multi-line documents.
+    """
+    inferred = spark.read.option("mode", "PERMISSIVE").json(files).schema
+    if "_corrupt_record" in inferred.fieldNames():
+        inferred = spark.read.option("multiLine", True).json(files).schema
+    return inferred
+
+
 def evolve_schema(
     spark: SparkSession, lake: Lake, kind: str, feed_dir: str, seed: T.StructType, ingested: DataFrame | None
 ) -> T.StructType:
@@ -78,8 +91,7 @@ def evolve_schema(
         current = T.StructType.fromJson(json.loads(spark.read.text(saved_path).first()[0]))
     files = new_files(spark, feed_dir, ingested)
     if files:
-        inferred = spark.read.option("multiLine", True).json(files).schema
-        current = merge_types(current, inferred)
+        current = merge_types(current, infer_documents(spark, files))
     spark.createDataFrame([(current.json(),)], "schema string").coalesce(1).write.mode("overwrite").text(saved_path)
     return current
 
