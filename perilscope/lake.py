@@ -91,8 +91,10 @@ class Lake:
         df.write.mode("append").parquet(self.path(layer, table))
         return self.read(layer, table)
 
-    def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, table))
+    def read(self, layer: str, table: str, merge_schema: bool = False) -> DataFrame:
+        """A stored table; ``merge_schema`` unites the schemas of files written as it grew."""
+        reader = self.spark.read.option("mergeSchema", "true") if merge_schema else self.spark.read
+        return reader.parquet(self.path(layer, table))
 
     # Versioned tables: every commit is a new folder, the greatest one is current.
 

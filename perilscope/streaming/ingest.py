@@ -74,7 +74,7 @@ def bronze_schema(payload: T.StructType) -> T.StructType:
 def start_bronze(spark: SparkSession, lake: Lake, landing_root: str, feed: Feed,
                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the landed-files -> bronze stream of one feed (schema evolved first)."""
-    ingested = lake.read("bronze", feed.bronze) if lake.exists("bronze", feed.bronze) else None
+    ingested = lake.read("bronze", feed.bronze).select("_ingest_file") if lake.exists("bronze", feed.bronze) else None
     feed_dir = feed_root(landing_root, feed.kind)
     payload = evolve_schema(spark, lake, feed.kind, feed_dir, payload_schema(feed.kind), ingested)
     reader = spark.readStream.schema(T.StructType(list(payload.fields) + FOLDER_COLUMNS)).option("multiLine", True)
@@ -205,7 +205,7 @@ def payload_stream_read(spark: SparkSession, folder: str) -> DataFrame:
     landing_root = f"{lake.root}/landing"
     land(spark, lake, landing_root, read_input(spark, folder, QUAKE_POLLS), QUAKES)
     start_bronze(spark, lake, landing_root, FEEDS[QUAKES]).awaitTermination()
-    bronze = lake.read("bronze", FEEDS[QUAKES].bronze)
+    bronze = lake.read("bronze", FEEDS[QUAKES].bronze, merge_schema=True)
     return bronze.select(
         F.regexp_extract("_ingest_file", r"(earthquakes/raw/.*)$", 1).alias("landing_path"),
         "year", "month", "day",
