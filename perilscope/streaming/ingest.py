@@ -35,7 +35,7 @@ from perilscope.plans.feeds import (
 )
 from perilscope.sources.inputs import read_input
 from perilscope.sources.payloads import ALERTS, QUAKES, feed_root, land_payloads, payload_schema
-from perilscope.streaming.schema_evolution import evolve_schema
+from perilscope.streaming.schema_evolution import evolve_schema, saved_schema
 
 FOLDER_COLUMNS = [T.StructField(name, T.IntegerType()) for name in ("year", "month", "day")]
 LINEAGE_COLUMNS = [T.StructField("_ingest_file", T.StringType()), T.StructField("_ingest_timestamp", T.TimestampType())]
@@ -74,9 +74,8 @@ def bronze_schema(payload: T.StructType) -> T.StructType:
 def start_bronze(spark: SparkSession, lake: Lake, landing_root: str, feed: Feed,
                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the landed-files -> bronze stream of one feed (schema evolved first)."""
-    ingested = lake.read("bronze", feed.bronze).select("_ingest_file") if lake.exists("bronze", feed.bronze) else None
     feed_dir = feed_root(landing_root, feed.kind)
-    payload = evolve_schema(spark, lake, feed.kind, feed_dir, payload_schema(feed.kind), ingested)
+    payload = evolve_schema(spark, lake, feed.kind, feed_dir, payload_schema(feed.kind))
     reader = spark.readStream.schema(T.StructType(list(payload.fields) + FOLDER_COLUMNS)).option("multiLine", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -103,7 +102,7 @@ def silver_frame(bronze: DataFrame, feed: Feed, metric_name: str | None = None)
 
 def start_silver(spark: SparkSession, lake: Lake, feed: Feed) -> StreamingQuery:
     """Start the bronze -> silver stream of one feed."""
-    payload = evolve_schema_saved(spark, lake, feed)
+    payload = saved_schema(spark, lake, feed.kind)
     bronze = spark.readStream.schema(bronze_schema(payload)).parquet(lake.path("bronze", feed.bronze))
     lake.create_namespace("silver")
     return (
@@ -114,13 +113,6 @@ def start_silver(spark: SparkSession, lake: Lake, feed: Feed) -> StreamingQuery:
     )
 
 
-def evolve_schema_saved(spark: SparkSession, lake: Lake, feed: Feed) -> T.StructType:
-    saved = f"{lake.root}/_schemas/{feed.kind}"
-    import json
-
-    return T.StructType.fromJson(json.loads(spark.read.text(saved).first()[0]))
-
-
 def gate_failures(query: StreamingQuery, metric_name: str) -> dict[str, int]:
     """Failures per expectation summed over the micro-batches of a finished run."""
     totals: dict[str, int] = {}

@@ -1,18 +1,19 @@
 """Payload schemas that grow as new fields appear in landed files.
 
-Before each stream run the files not yet ingested are read once in batch to infer
-their schema; fields missing from the saved schema are added (top-level or nested,
-also inside arrays of structs).  Known fields keep their declared types, so a file
+Before each stream run the files landed since the previous run are read once in
+batch to infer their schema; fields missing from the saved schema are added
+(top-level or nested, also inside arrays of structs).  Known fields keep their declared types, so a file
 whose list is empty or whose numbers happen to be whole cannot change them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from perilscope.lake import Lake, path_exists
 from perilscope.sources.inputs import read_input
@@ -48,54 +49,64 @@ def leaf_fields(schema: T.DataType, prefix: str = "") -> list[tuple[str, str]]:
     return [(prefix, schema.simpleString())]
 
 
-def new_files(spark: SparkSession, feed_dir: str, ingested: DataFrame | None) -> list[str]:
-    """Landed JSON files under ``feed_dir`` that are not among ``ingested`` ``_ingest_file`` values.
+def infer_documents(spark: SparkSession, feed_dir: str, modified_after: str | None) -> T.StructType | None:
+    """Schema of the JSON documents (one per file) under ``feed_dir``; None when there are none.
 
-    Only file paths are listed (no contents are read); the list covers one run's
-    arrivals, not the whole history.
+    Only files modified after ``modified_after`` (UTC, ``YYYY-MM-DDTHH:mm:ss``) are read,
+    so a run infers from its own arrivals; Spark lists the folders in parallel and no
+    file list passes through the driver.  Documents written on one line are inferred
+    line by line, which packs many files into one task; only when some file does not
+    parse that way (a pretty-printed document) are the files read as whole documents.
     """
-    if not path_exists(spark, feed_dir):
-        return []
-    listed = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.json")
-        .load(feed_dir)
-        .select(F.col("path"))
-    )
-    if ingested is not None:
-        listed = listed.join(ingested.select(F.col("_ingest_file").alias("path")).distinct(), "path", "left_anti")
-    return [row.path for row in listed.collect()]
-
-
-def infer_documents(spark: SparkSession, files: list[str]) -> T.StructType:
-    """Schema of JSON documents, one per file.
-
-    Documents written on one line are inferred line by line, which Spark packs into
-    few tasks; only when some file does not parse that way (a pretty-printed
-    document) are the files inferred again as whole multi-line documents.
-    """
-    inferred = spark.read.option("mode", "PERMISSIVE").json(files).schema
-    if "_corrupt_record" in inferred.fieldNames():
-        inferred = spark.read.option("multiLine", True).json(files).schema
+    def read(multi_line: bool) -> T.StructType:
+        reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
+        if modified_after:
+            reader = reader.option("modifiedAfter", modified_after).option("timeZone", "UTC")
+        return reader.option("multiLine", multi_line).json(feed_dir).schema
+
+    try:
+        inferred = read(False)
+        if "_corrupt_record" in inferred.fieldNames():
+            inferred = read(True)
+    except AnalysisException:
+        return None
     return inferred
 
 
-def evolve_schema(
-    spark: SparkSession, lake: Lake, kind: str, feed_dir: str, seed: T.StructType, ingested: DataFrame | None
-) -> T.StructType:
-    """The saved schema of a feed (or ``seed``), grown by the fields of not yet ingested files."""
+# Files modified this long before the previous inference started are inferred again,
+# which covers clock differences between the writers and the storage.
+INFERENCE_OVERLAP = dt.timedelta(hours=1)
+
+
+def evolve_schema(spark: SparkSession, lake: Lake, kind: str, feed_dir: str, seed: T.StructType) -> T.StructType:
+    """The saved schema of a feed (or ``seed``), grown by the fields of newly landed files.
+
+    The saved state is the schema and the time its last inference started; the next
+    run reads files modified since then (minus an overlap).  Re-reading a file only
+    finds fields that are already known.
+    """
     saved_path = f"{lake.root}/_schemas/{kind}"
-    current = seed
+    current, since = seed, None
     if path_exists(spark, saved_path):
-        current = T.StructType.fromJson(json.loads(spark.read.text(saved_path).first()[0]))
-    files = new_files(spark, feed_dir, ingested)
-    if files:
-        current = merge_types(current, infer_documents(spark, files))
-    spark.createDataFrame([(current.json(),)], "schema string").coalesce(1).write.mode("overwrite").text(saved_path)
+        state = json.loads(spark.read.text(saved_path).first()[0])
+        current = T.StructType.fromJson(state["schema"])
+        since = (dt.datetime.fromisoformat(state["inferred_from"]) - INFERENCE_OVERLAP).strftime("%Y-%m-%dT%H:%M:%S")
+    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    if path_exists(spark, feed_dir):
+        inferred = infer_documents(spark, feed_dir, since)
+        if inferred is not None:
+            current = merge_types(current, inferred)
+    state = json.dumps({"schema": current.jsonValue(), "inferred_from": started.isoformat()})
+    spark.createDataFrame([(state,)], "state string").coalesce(1).write.mode("overwrite").text(saved_path)
     return current
 
 
+def saved_schema(spark: SparkSession, lake: Lake, kind: str) -> T.StructType:
+    """The schema the last evolution of a feed saved."""
+    state = json.loads(spark.read.text(f"{lake.root}/_schemas/{kind}").first()[0])
+    return T.StructType.fromJson(state["schema"])
+
+
 # Fields each feed's silver tables read; everything else is discovered from the files.
 DECLARED_FIELDS = {
     QUAKES: (
@@ -125,7 +136,7 @@ def payload_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     for kind, table in ((QUAKES, "quake_polls"), (ALERTS, "alert_polls")):
         lake.replace(land_payloads(read_input(spark, folder, table), landing, kind), "landing_log", kind)
         seed = T.StructType.fromDDL(DECLARED_FIELDS[kind])
-        evolved = evolve_schema(spark, lake, kind, feed_root(landing, kind), seed, None)
+        evolved = evolve_schema(spark, lake, kind, feed_root(landing, kind), seed)
         declared = dict(leaf_fields(seed))
         for path, kind_name in leaf_fields(evolved):
             rows.append((kind, path, kind_name, path in declared, path not in declared))
@@ -134,4 +145,4 @@ def payload_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-__all__ = ["evolve_schema", "leaf_fields", "merge_types", "new_files", "payload_schema", "payload_schema_evolution"]
+__all__ = ["evolve_schema", "leaf_fields", "merge_types", "payload_schema", "payload_schema_evolution", "saved_schema"]
