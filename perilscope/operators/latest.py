@@ -25,14 +25,13 @@ def latest_per_key(
 
     With ``count_as`` the result also holds the number of rows seen for the key.
     """
-    payload = [c for c in df.columns if c not in keys]
-    ordering = [F.col(c).alias(f"__order{i}") for i, c in enumerate(order_by)]
-    best = F.max(F.struct(*ordering, *[F.col(c) for c in payload])).alias("__best")
+    payload = [c for c in df.columns if c not in keys and c not in order_by]
+    best = F.max(F.struct(*[F.col(c) for c in order_by], *[F.col(c) for c in payload])).alias("__best")
     aggs = [best]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
     out = df.groupBy(*keys).agg(*aggs)
-    cols = [F.col(k) for k in keys] + [F.col(f"__best.{c}").alias(c) for c in payload]
+    cols = [F.col(k) for k in keys] + [F.col(f"__best.{c}").alias(c) for c in df.columns if c not in keys]
     if count_as:
         cols.append(F.col(count_as))
     return out.select(*cols)

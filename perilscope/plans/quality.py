@@ -48,3 +48,21 @@ def quarantine_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def flags_by_check(spark: SparkSession, folder: str) -> DataFrame:
     return flag_counts(_loaded(spark, folder, "flags_by_check")[1])
+
+
+def quarantine_rate_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per extract file: rows, rows with an error, flagged rows and the flagged share in percent.
+
+    Points at extract files that need a look before their rows are trusted.
+    """
+    from perilscope.operators.checks import apply_checks
+    from perilscope.plans.storms import STORM_RULES
+
+    checked = apply_checks(read_input(spark, folder, "storm_details"), STORM_RULES)
+    errors, warnings = F.size("_errors"), F.size("_warnings")
+    per_file = checked.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(errors > 0).alias("error_rows"),
+        F.count_if((errors + warnings) > 0).alias("flagged_rows"),
+    )
+    return per_file.withColumn("flagged_pct", F.col("flagged_rows") / F.col("row_count") * 100)

@@ -336,3 +336,14 @@ def approx_distinct_quakes_daily(spark: SparkSession, folder: str, rsd: float =
     return quakes.groupBy("state_abbr", utc_date("event_time").alias("activity_date")).agg(
         F.approx_count_distinct("id", rsd).alias("distinct_quakes")
     )
+
+
+def alert_severity_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct alerts per known region and severity, each at its latest sighting.
+
+    Severity is taken as given (case included); the latest sighting decides the region.
+    """
+    alerts = gated_alerts(read_input(spark, folder, ALERT_POLLS))
+    latest = latest_per_key(alerts.select("id", "fetched_at", "state_abbr", "severity", "effective"), ["id"], ["fetched_at"])
+    regional = alerts_by_region(latest, dimension_rows(spark, folder))
+    return regional.groupBy("state_abbr", "severity").agg(F.count(F.lit(1)).alias("alert_count"))

@@ -127,14 +127,25 @@ def silver_rows(bronze: DataFrame, now: "str | Column | None" = None) -> DataFra
     return scored.filter(kept).select(*[c for c in SILVER_COLUMNS if c in scored.columns])
 
 
+# Ties between rows of one file that share an EVENT_ID go to the greatest values of
+# these short columns, in this order, and then of the narrative.
+TIE_BREAK_COLUMNS = [c for c in EXTRACT_COLUMNS if c not in ("EVENT_ID", "EPISODE_NARRATIVE")]
+
+
 def newest_valid_rows(valid: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per EVENT_ID among valid rows, from the file with the newest creation date.
 
-    ``columns`` limits the extract columns carried (EVENT_ID is always kept).
+    ``columns`` limits the extract columns returned (EVENT_ID is always kept).  The
+    tie-break columns are short and always carried, so a narrower result picks the
+    same row as the full one; only the narrative is left out of the shuffle.
     """
     columns = columns or EXTRACT_COLUMNS
-    dated = valid.select(*columns, "source_file").withColumn("__created", creation_date("source_file"))
-    newest = latest_per_key(dated, ["EVENT_ID"], ["__created", "source_file"])
+    carried = [c for c in EXTRACT_COLUMNS if c in columns or c in TIE_BREAK_COLUMNS]
+    dated = valid.select(*carried, "source_file").withColumn("__created", creation_date("source_file"))
+    order = ["__created", "source_file", *TIE_BREAK_COLUMNS]
+    if "EPISODE_NARRATIVE" in columns:
+        order.append("EPISODE_NARRATIVE")
+    newest = latest_per_key(dated, ["EVENT_ID"], order)
     return newest.select(*columns, "source_file")
 
 
@@ -322,3 +333,21 @@ def idempotent_quarantine_append(spark: SparkSession, folder: str) -> DataFrame:
         # Later loads compare against what is stored now, not a lazily re-read plan.
         sizes[-1] = lake.replace(sizes[-1], "reports", f"quarantine_after_load_{load_no}")
     return sizes[0].unionByName(sizes[1])
+
+
+def storm_damage_by_event_type(spark: SparkSession, folder: str, now: str = AS_OF) -> DataFrame:
+    """Cleaned storm events per event type: count, dollar damage, direct casualties and severity.
+
+    Ranks the kinds of storm that cost the most; each event counts once, in its
+    newest revision.
+    """
+    needed = ["EVENT_ID", "EVENT_TYPE", "BEGIN_DATE_TIME", "END_DATE_TIME", "DEATHS_DIRECT", "INJURIES_DIRECT",
+              "DAMAGE_PROPERTY", "DAMAGE_CROPS"]
+    silver = silver_rows(newest_valid_rows(valid_rows(apply_checks(_raw(spark, folder), STORM_RULES)), needed), now)
+    return silver.groupBy("event_type").agg(
+        F.count(F.lit(1)).alias("event_count"),
+        F.sum("damage_total_usd").alias("damage_total_usd"),
+        F.sum("deaths_direct").cast("bigint").alias("deaths_direct"),
+        F.sum("injuries_direct").cast("bigint").alias("injuries_direct"),
+        F.sum("severity_score").alias("severity_score_sum"),
+    )

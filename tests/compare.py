@@ -43,7 +43,7 @@ def canon(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
-        return float(f"{value:.10g}")
+        return value
     if isinstance(value, decimal.Decimal):
         return value.normalize()
     if isinstance(value, dt.datetime):
@@ -51,8 +51,24 @@ def canon(value):
     return value
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return float(f"{v:.6g}")
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
 def _sort_key(row):
-    return tuple((v is None, repr(type(v).__name__), repr(v)) for v in row)
+    return tuple((v is None, repr(type(v).__name__), repr(_coarse(v))) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def compare(spark_df, folder: str, sql: str, limit_report: int = 5) -> list[str]:
@@ -68,6 +84,8 @@ def compare(spark_df, folder: str, sql: str, limit_report: int = 5) -> list[str]
     d_rows = sorted((tuple(canon(r[i]) for i in keep) for r in d_rows), key=_sort_key)
     if len(s_rows) != len(d_rows):
         problems.append(f"row counts differ: spark {len(s_rows)} duckdb {len(d_rows)}")
+    elif all(_close(a, b) for a, b in zip(s_rows, d_rows)):
+        return problems
     s_set, d_set = {}, {}
     for r in s_rows:
         s_set[r] = s_set.get(r, 0) + 1
