@@ -12,13 +12,20 @@ STORM_TIME_FORMAT = "dd-MMM-yy HH:mm:ss"
 MICROS_PER_DAY = 86_400_000_000
 
 
-def storm_time(text: Column | str) -> Column:
+def storm_time(text: Column | str, century_pivot: int | None = None) -> Column:
     """Instant of a storm time text read as UTC; NULL when it is not a valid time.
 
     The UTC offset is appended to the text so the result does not depend on the
     session time zone.  Month names match in any case; ``31-FEB-..`` is NULL.
+    Two-digit years are 20yy by default (``96`` is 2096).  With ``century_pivot``
+    years at or above the pivot are 19yy instead (pivot 50: ``96`` is 1996).
     """
-    return F.try_to_timestamp(F.concat(as_col(text), F.lit(" +0000")), F.lit(STORM_TIME_FORMAT + " Z"))
+    text = as_col(text)
+    parsed = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(STORM_TIME_FORMAT + " Z"))
+    if century_pivot is None:
+        return parsed
+    two_digits = F.substring(text, 8, 2).try_cast("int")
+    return F.when(two_digits >= century_pivot, F.add_months(parsed, -1200)).otherwise(parsed)
 
 
 def epoch_millis_to_ts(millis: Column | str) -> Column:

@@ -82,7 +82,8 @@ class Lake:
         self.create_namespace(layer)
         writer = df.write.mode("overwrite")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            # Static mode: every partition is replaced, including ones the new rows lack.
+            writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
         writer.parquet(self.path(layer, table))
         return self.read(layer, table)
 

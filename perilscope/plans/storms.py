@@ -76,16 +76,17 @@ def _now(now: "str | Column | None") -> Column:
     return F.lit(now).cast("timestamp") if isinstance(now, str) else now
 
 
-def conform_storms(raw: DataFrame) -> DataFrame:
+def conform_storms(raw: DataFrame, century_pivot: int | None = None) -> DataFrame:
     """The fifteen downstream columns under their silver names and types; times parsed as UTC.
 
-    Extract columns missing from ``raw`` are left out of the result.
+    Extract columns missing from ``raw`` are left out of the result.  See
+    ``storm_time`` for ``century_pivot``.
     """
     cols = []
     for source, target, kind in CONFORMED_COLUMNS:
         if source not in raw.columns:
             continue
-        value = storm_time(F.col(source)) if kind is None else F.col(source).try_cast(kind)
+        value = storm_time(F.col(source), century_pivot) if kind is None else F.col(source).try_cast(kind)
         cols.append(value.alias(target))
     return raw.select(*cols)
 
@@ -111,10 +112,10 @@ def temporal_outcome(begin: Column, end: Column, now: Column) -> Column:
     )
 
 
-def silver_rows(bronze: DataFrame, now: "str | Column | None" = None) -> DataFrame:
+def silver_rows(bronze: DataFrame, now: "str | Column | None" = None, century_pivot: int | None = None) -> DataFrame:
     """Cleaned storm rows: one per EVENT_ID (deduped before the time filters)."""
     now_col = _now(now)
-    events = conform_storms(bronze.dropDuplicates(["EVENT_ID"]))
+    events = conform_storms(bronze.dropDuplicates(["EVENT_ID"]), century_pivot)
     scored = with_damage_scores(events, "damage_property_raw", "damage_crops_raw", "deaths_direct", "injuries_direct")
     scored = scored.withColumns(
         {
@@ -171,12 +172,12 @@ def load_storm_extracts(
     return bronze, quarantine
 
 
-def build_storm_silver(lake: Lake, now: "str | Column | None" = None) -> DataFrame:
+def build_storm_silver(lake: Lake, now: "str | Column | None" = None, century_pivot: int | None = None) -> DataFrame:
     """Replace the whole silver table from current bronze, partitioned by event_year."""
     bronze = lake.read_current(*BRONZE)
     if bronze is None:
         raise RuntimeError("storm bronze is empty; load extract files first")
-    stored = lake.replace(silver_rows(bronze, now), *SILVER, partition_by=["event_year"])
+    stored = lake.replace(silver_rows(bronze, now, century_pivot), *SILVER, partition_by=["event_year"])
     return stored.select(*SILVER_COLUMNS)
 
 

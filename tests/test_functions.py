@@ -127,3 +127,9 @@ def test_utc_date_ignores_session_zone(session):
     finally:
         session.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [dt.date(2024, 5, 31), dt.date(2024, 6, 1), dt.date(1969, 12, 31)]
+
+
+def test_storm_time_century_pivot(session):
+    df = session.createDataFrame([("30-APR-96 20:33:00",), ("01-JAN-24 00:00:00",), ("29-FEB-96 01:00:00",)], "t string")
+    got = [r.d for r in df.select(utc_date(storm_time("t", century_pivot=50)).alias("d")).collect()]
+    assert got == [dt.date(1996, 4, 30), dt.date(2024, 1, 1), dt.date(1996, 2, 29)]
