@@ -54,13 +54,16 @@ def append_new_rows(existing: DataFrame | None, incoming: DataFrame) -> DataFram
     """Rows of ``incoming`` that have no equal row (all columns, NULL-safe) in ``existing``.
 
     Repeats inside ``incoming`` are all kept.  The join key is a content hash, and the
-    residual compares every column, so a hash collision cannot drop a row.
+    residual compares every column, so a hash collision cannot drop a row.  Stored
+    copies are collapsed on their hash first (map-side), so a large group of equal
+    stored rows does not pile onto one join partition.
     """
     if existing is None:
         return incoming
     cols = incoming.columns
     left = incoming.withColumn("__h", content_hash(cols))
-    right = existing.select(*cols).withColumn("__h", content_hash(cols))
-    r = right.select(*[F.col(c).alias(f"__r_{c}") for c in cols], F.col("__h").alias("__rh"))
-    cond = [left["__h"] == r["__rh"]] + [left[c].eqNullSafe(r[f"__r_{c}"]) for c in cols]
+    right = existing.select(*cols).withColumn("__h", content_hash(cols)).dropDuplicates(["__h"])
+    r = right.select(F.struct(*cols).alias("__row"), F.col("__h").alias("__rh"))
+    # One NULL-safe comparison of whole rows keeps the plan small however wide the rows are.
+    cond = (left["__h"] == r["__rh"]) & F.struct(*[left[c] for c in cols]).eqNullSafe(r["__row"])
     return left.join(r, cond, "left_anti").drop("__h")

@@ -121,14 +121,17 @@ def priced_usage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def total_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Total priced cost of this workload (unpriced usage ignored)."""
     return measure_query(priced_usage(spark, folder), [], {"total_cost_usd": cost_measures()["total_cost_usd"]})
 
 
 def pct_of_cap(spark: SparkSession, folder: str, cap: float = BUDGET_CAP_USD) -> DataFrame:
+    """Total priced cost as a percentage of the budget cap."""
     return measure_query(priced_usage(spark, folder), [], {"pct_of_cap": cost_measures(cap)["pct_of_cap"]})
 
 
 def usage_record_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage records of this workload, priced or not."""
     return measure_query(priced_usage(spark, folder), [], {"record_count": cost_measures()["record_count"]})
 
 
@@ -137,14 +140,17 @@ def _cost_by(spark: SparkSession, folder: str, dimension: str) -> DataFrame:
 
 
 def cost_by_resource(spark: SparkSession, folder: str) -> DataFrame:
+    """Priced cost per job or pipeline name."""
     return _cost_by(spark, folder, "resource_name")
 
 
 def cost_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Priced cost per usage day."""
     return _cost_by(spark, folder, "usage_date")
 
 
 def cost_by_sku(spark: SparkSession, folder: str) -> DataFrame:
+    """Priced cost per SKU."""
     return _cost_by(spark, folder, "sku_name")
 
 

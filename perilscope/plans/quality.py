@@ -39,14 +39,17 @@ def _loaded(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, Dat
 
 
 def quarantine_table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze and quarantine sizes after one load of every extract row."""
     return table_counts_row(*_loaded(spark, folder, "quarantine_table_counts"))
 
 
 def quarantine_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined share of bronze plus quarantine rows after one load."""
     return quarantine_rate_row(*_loaded(spark, folder, "quarantine_rate"))
 
 
 def flags_by_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality flags per check and criticality after one load."""
     return flag_counts(_loaded(spark, folder, "flags_by_check")[1])
 
 

@@ -196,6 +196,7 @@ def top_states(gold: DataFrame, count_column: str, k: int = 10) -> DataFrame:
 
 
 def dimension_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The region dimension of the input folder's seed, in memory."""
     return conform_state_dimension(read_input(spark, folder, "state_codes"))
 
 
