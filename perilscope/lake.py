@@ -99,12 +99,13 @@ class Lake:
 
     # Versioned tables: every commit is a new folder, the greatest one is current.
 
-    def versions(self, layer: str, table: str) -> list[int]:
+    def versions(self, layer: str, table: str, committed_only: bool = True) -> list[int]:
+        """Version numbers of a table; by default only those whose write completed."""
         names = list_names(self.spark, self.path(layer, table))
         found = []
         for name in names:
             match = _VERSION.match(name)
-            if match and path_exists(self.spark, f"{self.path(layer, table)}/{name}/_SUCCESS"):
+            if match and (not committed_only or path_exists(self.spark, f"{self.path(layer, table)}/{name}/_SUCCESS")):
                 found.append(int(match.group(1)))
         return sorted(found)
 
@@ -121,7 +122,8 @@ class Lake:
     def commit_version(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Write ``df`` as the next version of a table and return it read back."""
         self.create_namespace(layer)
-        versions = self.versions(layer, table)
+        # Number past any folder a failed write left behind; readers skip those.
+        versions = self.versions(layer, table, committed_only=False)
         target = f"{self.path(layer, table)}/v{(versions[-1] + 1) if versions else 1:06d}"
         df.write.mode("errorifexists").parquet(target)
         return self.spark.read.parquet(target)
