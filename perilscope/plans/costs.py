@@ -46,9 +46,11 @@ def attribute_usage_rows(usage: DataFrame, jobs: DataFrame, pipelines: DataFrame
     pipeline gives a row.  The lookup tables are broadcast after a size check, which
     also keeps a job with a large share of usage from skewing a shuffle.
     """
-    j = broadcast_if_small(jobs.select(F.col("job_id").alias("__job_id"), F.col("name").alias("job_name")))
+    j = broadcast_if_small(jobs.select(F.col("job_id").alias("__job_id"), F.col("name").alias("job_name")),
+                           rows_of=jobs)
     p = broadcast_if_small(
-        pipelines.select(F.col("pipeline_id").alias("__pipeline_id"), F.col("name").alias("pipeline_name"))
+        pipelines.select(F.col("pipeline_id").alias("__pipeline_id"), F.col("name").alias("pipeline_name")),
+        rows_of=pipelines,
     )
     joined = usage.join(j, usage["usage_metadata.job_id"] == j["__job_id"], "left")
     joined = joined.join(p, joined["usage_metadata.pipeline_id"] == p["__pipeline_id"], "left")

@@ -17,9 +17,9 @@ from perilscope.lake import Lake
 from perilscope.operators.broadcast import broadcast_if_small
 from perilscope.operators.latest import latest_per_key
 from perilscope.operators.topk import top_k_by_sum
+from perilscope.operators.checks import apply_checks, valid_rows
 from perilscope.plans.feeds import ALERT_POLLS, QUAKE_POLLS, gated_alerts, gated_quakes
 from perilscope.plans.storms import AS_OF, STORM_RULES, newest_valid_rows, silver_rows
-from perilscope.operators.checks import apply_checks, valid_rows
 from perilscope.sources.dimension import DIMENSION_TABLE, conform_state_dimension, load_state_dimension
 from perilscope.sources.inputs import read_input
 
@@ -45,7 +45,7 @@ GOLD_COLUMNS = [
 
 def _region_codes(dimension: DataFrame) -> DataFrame:
     # A semi join never multiplies rows, so repeated codes need no distinct (and no shuffle).
-    return broadcast_if_small(dimension.select("state_abbr"))
+    return broadcast_if_small(dimension.select("state_abbr"), rows_of=dimension)
 
 
 def quakes_by_region(quakes: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -62,7 +62,8 @@ def alerts_by_region(alerts: DataFrame, dimension: DataFrame) -> DataFrame:
 def storms_by_region(storms: DataFrame, dimension: DataFrame) -> DataFrame:
     """Cleaned storms whose name equals a region name upper-cased; marine zones drop out."""
     names = broadcast_if_small(
-        dimension.select(F.upper("state_name").alias("__region_name"), F.col("state_abbr").alias("__abbr"))
+        dimension.select(F.upper("state_name").alias("__region_name"), F.col("state_abbr").alias("__abbr")),
+        rows_of=dimension,
     )
     joined = storms.join(names, storms["state_name"] == names["__region_name"], "inner")
     return joined.drop("__region_name").withColumnRenamed("__abbr", "state_abbr")
@@ -145,7 +146,7 @@ def hazard_rollup(
         F.sum("score").alias("storm_severity_score_sum"),
     )
     daily = daily.fillna(ZERO_FILLED)
-    names = broadcast_if_small(dimension.select("state_abbr", "state_name"))
+    names = broadcast_if_small(dimension.select("state_abbr", "state_name"), rows_of=dimension)
     named = daily.join(names, "state_abbr", "left")
     stamp = refreshed_at if refreshed_at is not None else F.current_timestamp()
     return named.withColumn("_refreshed_at", stamp).select(*GOLD_COLUMNS)

@@ -92,13 +92,19 @@ def conform_storms(raw: DataFrame, century_pivot: int | None = None) -> DataFram
 
 
 def with_damage_scores(df: DataFrame, property_text: str, crops_text: str, deaths: str, injuries: str) -> DataFrame:
-    """Add damage_property_usd, damage_crops_usd, damage_total_usd and severity_score."""
+    """Add damage_property_usd, damage_crops_usd, damage_total_usd and severity_score.
+
+    One projection; generated code evaluates the shared damage expressions once.
+    """
+    prop, crops = damage_usd(property_text), damage_usd(crops_text)
+    total = damage_total(prop, crops)
     return df.withColumns(
-        {"damage_property_usd": damage_usd(property_text), "damage_crops_usd": damage_usd(crops_text)}
-    ).withColumns(
-        {"damage_total_usd": damage_total("damage_property_usd", "damage_crops_usd")}
-    ).withColumns(
-        {"severity_score": severity_score(deaths, injuries, "damage_total_usd")}
+        {
+            "damage_property_usd": prop,
+            "damage_crops_usd": crops,
+            "damage_total_usd": total,
+            "severity_score": severity_score(deaths, injuries, total),
+        }
     )
 
 
@@ -116,13 +122,15 @@ def silver_rows(bronze: DataFrame, now: "str | Column | None" = None, century_pi
     """Cleaned storm rows: one per EVENT_ID (deduped before the time filters)."""
     now_col = _now(now)
     events = conform_storms(bronze.dropDuplicates(["EVENT_ID"]), century_pivot)
-    scored = with_damage_scores(events, "damage_property_raw", "damage_crops_raw", "deaths_direct", "injuries_direct")
-    scored = scored.withColumns(
-        {
-            "event_year": utc_year("begin_time"),
-            "event_month": utc_month("begin_time"),
-            "_ingestion_timestamp": F.current_timestamp(),
-        }
+    scored = with_damage_scores(
+        events.withColumns(
+            {
+                "event_year": utc_year("begin_time"),
+                "event_month": utc_month("begin_time"),
+                "_ingestion_timestamp": F.current_timestamp(),
+            }
+        ),
+        "damage_property_raw", "damage_crops_raw", "deaths_direct", "injuries_direct",
     )
     kept = temporal_outcome(F.col("begin_time"), F.col("end_time"), now_col) == "kept"
     return scored.filter(kept).select(*[c for c in SILVER_COLUMNS if c in scored.columns])
