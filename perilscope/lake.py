@@ -80,6 +80,11 @@ class Lake:
     def replace(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None) -> DataFrame:
         """Replace rows and schema of a table (all partitions); returns the stored table."""
         self.create_namespace(layer)
+        if partition_by:
+            # Let adaptive execution size the write tasks: a hot partition value is split
+            # over several tasks and small ones are combined, instead of one task per value
+            # or many small files per value.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("overwrite")
         if partition_by:
             # Static mode: every partition is replaced, including ones the new rows lack.

@@ -72,13 +72,19 @@ def bronze_schema(payload: T.StructType) -> T.StructType:
 
 
 def start_bronze(spark: SparkSession, lake: Lake, landing_root: str, feed: Feed,
-                 max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the landed-files -> bronze stream of one feed (schema evolved first)."""
+                 max_files_per_trigger: int | None = None, archive_dir: str | None = None) -> StreamingQuery:
+    """Start the landed-files -> bronze stream of one feed (schema evolved first).
+
+    With ``archive_dir`` files are moved there once a batch has committed them, so the
+    source lists only the files still to read however long the feed has run.
+    """
     feed_dir = feed_root(landing_root, feed.kind)
     payload = evolve_schema(spark, lake, feed.kind, feed_dir, payload_schema(feed.kind))
     reader = spark.readStream.schema(T.StructType(list(payload.fields) + FOLDER_COLUMNS)).option("multiLine", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if archive_dir:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     stream = reader.json(feed_dir).withColumns(
         {"_ingest_file": F.col("_metadata.file_path"), "_ingest_timestamp": F.current_timestamp()}
     )
@@ -129,13 +135,17 @@ def gate_failures(query: StreamingQuery, metric_name: str) -> dict[str, int]:
 
 
 def run_ingest(spark: SparkSession, lake: Lake, landing_root: str, kinds: tuple[str, ...] = (QUAKES, ALERTS),
-               max_files_per_trigger: int | None = None) -> dict[str, dict[str, int]]:
+               max_files_per_trigger: int | None = None, archive_root: str | None = None) -> dict[str, dict[str, int]]:
     """One ingestion run of the given feeds: bronze streams, then silver streams.
 
     The feeds are independent branches: their streams run at the same time.  Returns
     the gate failures of this run per feed.
     """
-    bronzes = [start_bronze(spark, lake, landing_root, FEEDS[k], max_files_per_trigger) for k in kinds]
+    bronzes = [
+        start_bronze(spark, lake, landing_root, FEEDS[k], max_files_per_trigger,
+                     f"{archive_root.rstrip('/')}/{k}" if archive_root else None)
+        for k in kinds
+    ]
     for query in bronzes:
         query.awaitTermination()
     silvers = {k: start_silver(spark, lake, FEEDS[k]) for k in kinds}

@@ -34,3 +34,37 @@ def test_job_runner_lists_and_runs(spark, data_root, tmp_path, capsys):
     out = str(tmp_path / "top")
     assert main(["top_storm_states", f"{data_root}/sf0.001", out]) == 0
     assert spark.read.parquet(out).count() == 10
+
+
+def test_partitioned_replace_keeps_every_row(spark):
+    lake = Lake.fresh(spark, "test_partitioned")
+    rows = [(i, 2020 + (0 if i % 3 else i % 5)) for i in range(500)]
+    out = lake.replace(spark.createDataFrame(rows, "id int, year int"), "silver", "t", partition_by=["year"])
+    assert out.count() == 500
+    assert sorted(r.year for r in out.select("year").distinct().collect()) == sorted({y for _, y in rows})
+
+
+def test_archived_sources_are_read_once(spark):
+    import datetime as dt
+
+    from perilscope.sources.payloads import QUAKES
+    from perilscope.streaming.ingest import land, run_ingest
+    from tests import builders as b
+
+    lake = Lake.fresh(spark, "test_archive")
+    landing, archive = f"{lake.root}/landing", f"{lake.root}/archive"
+    t0 = dt.datetime(2024, 7, 1, 12)
+    polls = b.quake_polls(spark, [(f"p{i}", t0 + dt.timedelta(minutes=15 * i),
+                                   [b.quake(f"q{i}", 1.0, "1 km N of Town, AA", t0)]) for i in range(3)])
+    land(spark, lake, landing, polls, QUAKES)
+    run_ingest(spark, lake, landing, kinds=(QUAKES,), archive_root=archive)
+    run_ingest(spark, lake, landing, kinds=(QUAKES,), archive_root=archive)
+    assert lake.read("silver", "earthquakes_silver").count() == 3
+
+
+def test_recommended_settings_do_not_override_explicit_ones(spark):
+    from perilscope.session import apply_recommended
+
+    applied = apply_recommended(spark)
+    assert "spark.sql.session.timeZone" not in applied
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
