@@ -1,6 +1,6 @@
 """Run one job over an input folder and store its result.
 
-    spark-submit --py-files perilscope.zip -m perilscope hazard_daily_rollup s3://in s3://out/gold
+    spark-submit --py-files perilscope.zip perilscope/__main__.py hazard_daily_rollup s3://in s3://out/gold
 
 The input folder holds the input tables as ``<table>.parquet``; the result is written
 to the output path as Parquet, replacing what was there.  ``--list`` names the jobs.
