@@ -27,7 +27,8 @@ def read_storm_extracts(spark: SparkSession, folder: str, pattern: str = EXTRACT
 
     The schema is declared, so no inference pass reads the files twice.  Gzip files
     are not splittable, so each file is one task; quoted narratives may span lines.
-    ``source_file`` is the file's name.
+    An empty field reads as NULL and a quoted empty field as ''.  ``source_file`` is
+    the file's name.
     """
     raw = (
         spark.read.schema(EXTRACT_DDL)
@@ -35,6 +36,9 @@ def read_storm_extracts(spark: SparkSession, folder: str, pattern: str = EXTRACT
         .option("multiLine", True)
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        # An empty field is NULL, a quoted empty field ("") is empty text: no field is the
+        # NUL character, so it serves as the marker Spark compares fields with.
+        .option("nullValue", "\u0000")
         .csv(f"{folder.rstrip('/')}/{pattern}")
     )
     return raw.select(*EXTRACT_COLUMNS, F.col("_metadata.file_name").alias("source_file"))
