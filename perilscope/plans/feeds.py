@@ -184,3 +184,28 @@ def quake_place_state(spark: SparkSession, folder: str) -> DataFrame:
     """Region code ending each distinct quake place text ('' when none)."""
     places = quake_sightings(read_input(spark, folder, QUAKE_POLLS), keep=()).select("place").distinct()
     return places.select("place", state_from_place("place").alias("state_code"))
+
+
+def quake_revision_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per gated quake: magnitude and status at its first and latest sighting, and whether they changed.
+
+    Measures how often automatic solutions are revised after they are first
+    published.  Ties between sightings of one fetch go to the smaller values for the
+    first sighting and the larger values for the latest.  One aggregation with
+    map-side partial results, so a quake seen in many polls is reduced before the shuffle.
+    """
+    gated = gated_quakes(read_input(spark, folder, QUAKE_POLLS))
+    seen = F.struct("fetched_at", "mag", "status")
+    per_quake = gated.groupBy("id").agg(
+        F.count(F.lit(1)).alias("sightings"), F.min(seen).alias("first"), F.max(seen).alias("last")
+    )
+    return per_quake.select(
+        "id",
+        "sightings",
+        F.col("first.mag").alias("first_mag"),
+        F.col("last.mag").alias("last_mag"),
+        F.col("first.status").alias("first_status"),
+        F.col("last.status").alias("last_status"),
+        (~F.col("first.mag").eqNullSafe(F.col("last.mag"))).alias("mag_changed"),
+        (~F.col("first.status").eqNullSafe(F.col("last.status"))).alias("status_changed"),
+    )
