@@ -84,3 +84,22 @@ def test_merge_types_only_adds_fields():
     assert merged.simpleString() == (
         "struct<a:bigint,s:struct<x:double,z:string>,l:array<struct<y:string,w:int>>,n:int>"
     )
+
+
+def test_payload_schema_evolution_discovers_undeclared_fields(spark, data_root):
+    from perilscope.streaming.schema_evolution import DECLARED_FIELDS, payload_schema_evolution
+    from perilscope.sources.payloads import ALERTS
+
+    rows = payload_schema_evolution(spark, f"{data_root}/sf0.01").collect()
+    found = {(r.kind, r.field_path): (r.data_type, r.declared, r.added) for r in rows}
+    for kind in (QUAKES, ALERTS):
+        for path, _ in leaf_fields(T.StructType.fromDDL(DECLARED_FIELDS[kind])):
+            assert found[(kind, path)][1] is True
+    assert found[(QUAKES, "features[].properties.updated")] == ("bigint", False, True)
+    assert found[(QUAKES, "metadata.generated")] == ("bigint", False, True)
+    assert found[(ALERTS, "title")] == ("string", False, True)
+    # A field that is NULL in every payload is never written, so it cannot be discovered.
+    polls = spark.read.parquet(f"{data_root}/sf0.01/quake_polls.parquet")
+    felt_seen = polls.selectExpr("explode(features.properties.felt) AS felt").filter("felt IS NOT NULL").count() > 0
+    assert ((QUAKES, "features[].properties.felt") in found) == felt_seen
+    assert all(r.declared != r.added for r in rows)
