@@ -349,3 +349,27 @@ def alert_severity_mix(spark: SparkSession, folder: str) -> DataFrame:
     latest = latest_per_key(alerts.select("id", "fetched_at", "state_abbr", "severity", "effective"), ["id"], ["fetched_at"])
     regional = alerts_by_region(latest, dimension_rows(spark, folder))
     return regional.groupBy("state_abbr", "severity").agg(F.count(F.lit(1)).alias("alert_count"))
+
+
+def run_gold_etl(lake: Lake, seed: DataFrame, since: "str | None" = None) -> DataFrame:
+    """The daily gold job over a lake's own silver tables.
+
+    Replaces the dimension in silver and gold from ``seed``, then builds gold from the
+    quake, alert and storm silver tables.  With ``since`` (an instant) and a stored
+    gold table, only the region-days touched by sightings ingested after ``since``
+    are recomputed and the rest of the stored table is kept; otherwise gold is
+    recomputed in full.  Each result is committed as a new gold version.
+    """
+    from perilscope.plans.storms import SILVER as STORM_SILVER
+
+    load_state_dimension(lake, seed)
+    dimension = lake.read("gold", DIMENSION_TABLE)
+    quakes = quakes_by_region(lake.read("silver", "earthquakes_silver"), dimension)
+    alerts = alerts_by_region(lake.read("silver", "alerts_silver"), dimension)
+    storms = storms_by_region(lake.read(*STORM_SILVER), dimension)
+    stored = lake.read_current(*GOLD)
+    if since is None or stored is None:
+        return lake.commit_version(hazard_rollup(quakes, alerts, storms, dimension), *GOLD)
+    after = F.col("_ingest_timestamp") > F.lit(since).cast("timestamp")
+    refreshed = refresh_rollup(stored, quakes.filter(after), alerts.filter(after), quakes, alerts, storms, dimension)
+    return lake.commit_version(refreshed, *GOLD)
