@@ -9,7 +9,7 @@ the same because the gates guarantee non-NULL keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perilscope.functions import state_from_place, utc_date
@@ -373,3 +373,53 @@ def run_gold_etl(lake: Lake, seed: DataFrame, since: "str | None" = None) -> Dat
     after = F.col("_ingest_timestamp") > F.lit(since).cast("timestamp")
     refreshed = refresh_rollup(stored, quakes.filter(after), alerts.filter(after), quakes, alerts, storms, dimension)
     return lake.commit_version(refreshed, *GOLD)
+
+
+MICROS_PER_HOUR = 3_600_000_000
+
+
+def active_hours_by_day(intervals: DataFrame, group: str = "state_abbr") -> DataFrame:
+    """Hours per (group, UTC day) covered by at least one [effective, expires) interval.
+
+    Each interval is cut into its UTC days first, and overlaps are merged inside each
+    (group, day) with a running maximum of the end times, so the largest window
+    partition is one group's intervals of a single day.  Returns group, activity_date,
+    alert_count (intervals touching the day) and active_hours.
+    """
+    last_instant = F.col("expires") - F.expr("INTERVAL 1 MICROSECOND")
+    days = intervals.select(
+        group, "effective", "expires",
+        F.explode(F.sequence(utc_date("effective"), utc_date(last_instant))).alias("activity_date"),
+    )
+    day_start = F.timestamp_seconds(F.unix_date("activity_date").cast("long") * 86_400)
+    pieces = days.select(
+        group, "activity_date",
+        F.greatest("effective", day_start).alias("start"),
+        F.least("expires", day_start + F.expr("INTERVAL 1 DAY")).alias("end"),
+    )
+    ordered = Window.partitionBy(group, "activity_date").orderBy("start", "end")
+    reach = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(reach.isNull() | (F.col("start") > reach), 1).otherwise(0)
+    islands = pieces.withColumn("island", F.sum(opens).over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = islands.groupBy(group, "activity_date", "island").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.count(F.lit(1)).alias("n")
+    )
+    covered = F.unix_micros(F.col("end")) - F.unix_micros(F.col("start"))
+    return merged.groupBy(group, "activity_date").agg(
+        F.sum("n").alias("alert_count"), (F.sum(covered) / MICROS_PER_HOUR).alias("active_hours")
+    )
+
+
+def alert_active_hours_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours each known region spends under at least one active alert, per UTC day.
+
+    Each alert counts once, with the effective and expires times of its latest
+    sighting; alerts without a valid expiry after their start are left out.
+    """
+    alerts = gated_alerts(read_input(spark, folder, ALERT_POLLS))
+    latest = latest_per_key(
+        alerts.select("id", "fetched_at", "state_abbr", "severity", "effective", "expires"), ["id"], ["fetched_at"]
+    )
+    regional = alerts_by_region(latest, dimension_rows(spark, folder))
+    timed = regional.filter(F.col("expires").isNotNull() & (F.col("expires") > F.col("effective")))
+    return active_hours_by_day(timed)
