@@ -123,13 +123,10 @@ def gate_failures(query: StreamingQuery, metric_name: str) -> dict[str, int]:
     """Failures per expectation summed over the micro-batches of a finished run."""
     totals: dict[str, int] = {}
     for progress in query.recentProgress:
-        metrics = (progress.observedMetrics or {}).get(metric_name) if hasattr(progress, "observedMetrics") else None
-        if metrics is None and isinstance(progress, dict):
-            metrics = progress.get("observedMetrics", {}).get(metric_name)
-        if not metrics:
+        metrics = progress.observedMetrics.get(metric_name)
+        if metrics is None:
             continue
-        values = metrics.asDict() if hasattr(metrics, "asDict") else dict(metrics)
-        for name, value in values.items():
+        for name, value in metrics.asDict().items():
             totals[name] = totals.get(name, 0) + int(value or 0)
     return totals
 
