@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from perilscope.lake import Lake, path_exists
+from perilscope.lake import Lake, path_exists, read_text, write_text
 from perilscope.sources.inputs import read_input
 from perilscope.sources.payloads import ALERTS, QUAKES, feed_root, payload_schema
 
@@ -85,10 +85,11 @@ def evolve_schema(spark: SparkSession, lake: Lake, kind: str, feed_dir: str, see
     run reads files modified since then (minus an overlap).  Re-reading a file only
     finds fields that are already known.
     """
-    saved_path = f"{lake.root}/_schemas/{kind}"
+    saved_path = f"{lake.root}/_schemas/{kind}.json"
     current, since = seed, None
-    if path_exists(spark, saved_path):
-        state = json.loads(spark.read.text(saved_path).first()[0])
+    saved = read_text(spark, saved_path)
+    if saved is not None:
+        state = json.loads(saved)
         current = T.StructType.fromJson(state["schema"])
         since = (dt.datetime.fromisoformat(state["inferred_from"]) - INFERENCE_OVERLAP).strftime("%Y-%m-%dT%H:%M:%S")
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -96,14 +97,13 @@ def evolve_schema(spark: SparkSession, lake: Lake, kind: str, feed_dir: str, see
         inferred = infer_documents(spark, feed_dir, since)
         if inferred is not None:
             current = merge_types(current, inferred)
-    state = json.dumps({"schema": current.jsonValue(), "inferred_from": started.isoformat()})
-    spark.createDataFrame([(state,)], "state string").coalesce(1).write.mode("overwrite").text(saved_path)
+    write_text(spark, saved_path, json.dumps({"schema": current.jsonValue(), "inferred_from": started.isoformat()}))
     return current
 
 
 def saved_schema(spark: SparkSession, lake: Lake, kind: str) -> T.StructType:
     """The schema the last evolution of a feed saved."""
-    state = json.loads(spark.read.text(f"{lake.root}/_schemas/{kind}").first()[0])
+    state = json.loads(read_text(spark, f"{lake.root}/_schemas/{kind}.json"))
     return T.StructType.fromJson(state["schema"])
 
 

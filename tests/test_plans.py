@@ -64,3 +64,13 @@ def test_deduped_rollup_counts_each_quake_once(spark, folder):
     distinct = rollup.quake_state_filter(spark, folder).select("id").distinct().count()
     sightings = rollup.quake_state_filter(spark, folder).count()
     assert deduped <= distinct <= sightings
+
+
+def test_pricing_joins_are_broadcast_hash_joins_with_a_range_residual(spark, folder):
+    from perilscope.plans import costs
+
+    plan = _executed(costs.priced_usage(spark, folder))
+    assert plan.count("BroadcastHashJoin") == 3
+    for banned in ("SortMergeJoin", "CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert banned not in plan
+    assert re.search(r"BroadcastHashJoin \[sku_name#\d+\], \[__k_sku_name#\d+\], LeftOuter, BuildRight, \(\(__start", plan)
