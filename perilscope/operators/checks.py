@@ -110,3 +110,16 @@ def flags(quarantined: DataFrame, key_columns: Sequence[str] = ()) -> DataFrame:
     return quarantined.select(*key_columns, F.explode(tagged).alias("flag")).select(
         "flag.check_name", "flag.criticality", *key_columns
     )
+
+
+def rules_from_yaml(text: str) -> list[Rule]:
+    """Rules from a YAML list of declarations (see ``rules_from_dicts``).
+
+    Needs PyYAML; the text is read on the driver, so pass the contents of the rule
+    file (for example read with ``spark.read.text(path, wholetext=True)``).
+    """
+    try:
+        import yaml
+    except ImportError as missing:
+        raise RuntimeError("reading YAML rule files needs PyYAML") from missing
+    return rules_from_dicts(yaml.safe_load(text) or [])

@@ -155,3 +155,34 @@ def test_broadcast_only_below_the_bound(spark):
     plan = lambda df: spark.range(100).join(df, "id")._jdf.queryExecution().optimizedPlan().toString()
     assert "broadcast" in plan(broadcast_if_small(small, max_rows=10)).lower()
     assert "broadcast" not in plan(broadcast_if_small(big, max_rows=10)).lower()
+
+
+def test_rules_from_yaml_match_declared_rules():
+    from perilscope.operators.checks import rules_from_yaml
+    from perilscope.plans.storms import STORM_RULES
+
+    text = """
+- criticality: error
+  check: {function: is_not_null_and_not_empty, arguments: {column: EVENT_ID}}
+- criticality: error
+  check: {function: is_not_null_and_not_empty, arguments: {column: STATE}}
+- criticality: error
+  check: {function: is_not_null, arguments: {column: BEGIN_DATE_TIME}}
+- criticality: error
+  check: {function: is_not_null_and_not_empty, arguments: {column: EVENT_TYPE}}
+- criticality: error
+  check: {function: is_in_range, arguments: {column: STATE_FIPS, min_limit: 1, max_limit: 99}}
+- criticality: warn
+  check: {function: is_not_null, arguments: {column: CZ_FIPS}}
+- criticality: warn
+  check: {function: is_in_range, arguments: {column: MAGNITUDE, min_limit: 0, max_limit: 500}}
+- criticality: warn
+  filter: DEATHS_DIRECT IS NOT NULL
+  check: {function: is_in_range, arguments: {column: DEATHS_DIRECT, min_limit: 0, max_limit: 9999}}
+"""
+    assert rules_from_yaml(text) == STORM_RULES
+    assert [r.check_name for r in STORM_RULES] == [
+        "event_id_is_not_null_and_not_empty", "state_is_not_null_and_not_empty", "begin_date_time_is_not_null",
+        "event_type_is_not_null_and_not_empty", "state_fips_is_in_range", "cz_fips_is_not_null",
+        "magnitude_is_in_range", "deaths_direct_is_in_range",
+    ]
