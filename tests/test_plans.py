@@ -74,3 +74,11 @@ def test_pricing_joins_are_broadcast_hash_joins_with_a_range_residual(spark, fol
     for banned in ("SortMergeJoin", "CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert banned not in plan
     assert re.search(r"BroadcastHashJoin \[sku_name#\d+\], \[__k_sku_name#\d+\], LeftOuter, BuildRight, \(\(__start", plan)
+
+
+def test_latest_rows_are_reduced_before_the_shuffle(spark, folder):
+    for df in (feeds.quake_latest_sighting(spark, folder), feeds.alert_latest_sighting(spark, folder)):
+        plan = _executed(df)
+        exchange = plan.index("Exchange hashpartitioning")
+        assert "partial_max(struct(" in plan[exchange:], plan
+        assert "Window" not in plan
