@@ -118,8 +118,12 @@ def temporal_outcome(begin: Column, end: Column, now: Column) -> Column:
     )
 
 
-def silver_rows(bronze: DataFrame, now: "str | Column | None" = None, century_pivot: int | None = None) -> DataFrame:
-    """Cleaned storm rows: one per EVENT_ID (deduped before the time filters)."""
+def silver_rows(bronze: DataFrame, now: "str | Column | None" = None, century_pivot: int | None = None,
+                stamp: Column | None = None) -> DataFrame:
+    """Cleaned storm rows: one per EVENT_ID (deduped before the time filters).
+
+    ``_ingestion_timestamp`` is ``stamp`` when given, else the time of the run.
+    """
     now_col = _now(now)
     events = conform_storms(bronze.dropDuplicates(["EVENT_ID"]), century_pivot)
     scored = with_damage_scores(
@@ -127,7 +131,7 @@ def silver_rows(bronze: DataFrame, now: "str | Column | None" = None, century_pi
             {
                 "event_year": utc_year("begin_time"),
                 "event_month": utc_month("begin_time"),
-                "_ingestion_timestamp": F.current_timestamp(),
+                "_ingestion_timestamp": stamp if stamp is not None else F.current_timestamp(),
             }
         ),
         "damage_property_raw", "damage_crops_raw", "deaths_direct", "injuries_direct",

@@ -68,3 +68,29 @@ def test_silver_replaces_partitions_and_filters_times(spark):
     assert sorted(r.event_id for r in rebuilt.collect()) == [1, 2, 3]
     parts = sorted(n for n in os.listdir(lake.path(*SILVER).replace("file:", "")) if n.startswith("event_year="))
     assert parts == ["event_year=2021"]
+
+
+def test_checks_run_on_a_stream(spark):
+    lake = Lake.fresh(spark, "test_storm_stream_checks")
+    source = lake.path("landing", "storm_rows")
+    _raw(spark).write.parquet(source)
+    from perilscope.operators.checks import split_by_checks
+    from perilscope.plans.storms import STORM_RULES
+
+    stream = spark.readStream.schema(_raw(spark).schema).parquet(source)
+    _, flagged = split_by_checks(stream, STORM_RULES)
+    query = (flagged.writeStream.format("parquet").option("checkpointLocation", f"{lake.root}/_checkpoints/flags")
+             .trigger(availableNow=True).start(lake.path("quarantine", "streamed")))
+    query.awaitTermination()
+    assert lake.read("quarantine", "streamed").count() == 4
+
+
+def test_silver_stamp_can_be_injected(spark):
+    from perilscope.plans.storms import newest_valid_rows, silver_rows
+    from perilscope.operators.checks import apply_checks, valid_rows
+    from perilscope.plans.storms import STORM_RULES
+
+    stamp = F.lit("2025-01-02T03:04:05Z").cast("timestamp")
+    rows = silver_rows(newest_valid_rows(valid_rows(apply_checks(_raw(spark), STORM_RULES))), "2025-01-01T00:00:00Z",
+                       stamp=stamp)
+    assert {r._ingestion_timestamp for r in rows.collect()} == {dt.datetime(2025, 1, 2, 3, 4, 5)}
