@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from perilscope.lake import Lake
+from perilscope.lake import Lake, make_dirs
 from perilscope.operators.expectations import expect_all_or_drop, observe_failures
 from perilscope.plans.feeds import (
     ALERT_COLUMNS,
@@ -79,6 +79,7 @@ def start_bronze(spark: SparkSession, lake: Lake, landing_root: str, feed: Feed,
     source lists only the files still to read however long the feed has run.
     """
     feed_dir = feed_root(landing_root, feed.kind)
+    make_dirs(spark, feed_dir)  # a new deployment may start before its first payload lands
     payload = evolve_schema(spark, lake, feed.kind, feed_dir, payload_schema(feed.kind))
     reader = spark.readStream.schema(T.StructType(list(payload.fields) + FOLDER_COLUMNS)).option("multiLine", True)
     if max_files_per_trigger:
@@ -158,13 +159,22 @@ def land(spark: SparkSession, lake: Lake, landing_root: str, payloads: DataFrame
     return lake.append(land_payloads(payloads, landing_root, kind), "landing_log", kind)
 
 
+def read_feed_table(spark: SparkSession, lake: Lake, kind: str, layer: str) -> DataFrame:
+    """A feed's bronze or silver table under its known schema (empty when nothing was ingested)."""
+    feed = FEEDS[kind]
+    bronze = bronze_schema(saved_schema(spark, lake, kind))
+    schema = bronze if layer == "bronze" else silver_frame(spark.createDataFrame([], bronze), feed).schema
+    table = feed.bronze if layer == "bronze" else feed.silver
+    return spark.read.schema(schema).parquet(lake.path(layer, table))
+
+
 def table_sizes(lake: Lake, kinds: tuple[str, ...] = (QUAKES, ALERTS)) -> DataFrame:
     parts = []
     for kind in kinds:
         feed = FEEDS[kind]
         for layer, table in (("bronze", feed.bronze), ("silver", feed.silver)):
-            parts.append(lake.read(layer, table).agg(F.count(F.lit(1)).alias("row_count"))
-                         .select(F.lit(table).alias("table_name"), "row_count"))
+            rows = read_feed_table(lake.spark, lake, kind, layer)
+            parts.append(rows.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(table).alias("table_name"), "row_count"))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -103,3 +103,13 @@ def test_payload_schema_evolution_discovers_undeclared_fields(spark, data_root):
     felt_seen = polls.selectExpr("explode(features.properties.felt) AS felt").filter("felt IS NOT NULL").count() > 0
     assert ((QUAKES, "features[].properties.felt") in found) == felt_seen
     assert all(r.declared != r.added for r in rows)
+
+
+def test_a_run_before_any_payload_lands_reports_empty_tables(spark):
+    from perilscope.streaming.ingest import ingestion_run
+
+    lake = Lake.fresh(spark, "test_empty_ingest")
+    sizes = {r.table_name: r.row_count for r in ingestion_run(spark, lake, None, None).collect()}
+    assert sizes == {"earthquakes_bronze": 0, "earthquakes_silver": 0, "alerts_bronze": 0, "alerts_silver": 0}
+    sizes = {r.table_name: r.row_count for r in ingestion_run(spark, lake, _polls(spark, T0, 3), None).collect()}
+    assert sizes["earthquakes_bronze"] == 3 and sizes["alerts_bronze"] == 0
