@@ -361,11 +361,12 @@ def run_gold_etl(lake: Lake, seed: DataFrame, since: "str | None" = None) -> Dat
     recomputed in full.  Each result is committed as a new gold version.
     """
     from perilscope.plans.storms import SILVER as STORM_SILVER
+    from perilscope.streaming.ingest import read_feed_table
 
     load_state_dimension(lake, seed)
     dimension = lake.read("gold", DIMENSION_TABLE)
-    quakes = quakes_by_region(lake.read("silver", "earthquakes_silver"), dimension)
-    alerts = alerts_by_region(lake.read("silver", "alerts_silver"), dimension)
+    quakes = quakes_by_region(read_feed_table(lake.spark, lake, "earthquakes", "silver"), dimension)
+    alerts = alerts_by_region(read_feed_table(lake.spark, lake, "alerts", "silver"), dimension)
     storms = storms_by_region(lake.read(*STORM_SILVER), dimension)
     stored = lake.read_current(*GOLD)
     if since is None or stored is None:
