@@ -160,19 +160,21 @@ def refresh_rollup(
     alerts: DataFrame,
     storms: DataFrame,
     dimension: DataFrame,
+    new_storms: DataFrame | None = None,
 ) -> DataFrame:
-    """Stored gold with the region-days touched by new sightings recomputed.
+    """Stored gold with the region-days touched by new rows recomputed.
 
-    ``new_*`` are the region-tagged sightings that arrived since the stored refresh,
-    the other frames hold all region-tagged rows.  Only the touched (region, day) keys
-    are re-aggregated, from all sources; every other stored row is kept as it is.
-    A late quake lands on its own event day, which may be an old one.
+    ``new_*`` are the region-tagged rows that arrived since the stored refresh, the
+    other frames hold all region-tagged rows.  Only the touched (region, day) keys are
+    re-aggregated, from all sources; every other stored row is kept as it is.  A late
+    quake lands on its own event day, which may be an old one.
     """
-    touched = (
-        new_quakes.select("state_abbr", utc_date("event_time").alias("activity_date"))
-        .unionByName(new_alerts.select("state_abbr", utc_date("effective").alias("activity_date")))
-        .distinct()
+    touched = new_quakes.select("state_abbr", utc_date("event_time").alias("activity_date")).unionByName(
+        new_alerts.select("state_abbr", utc_date("effective").alias("activity_date"))
     )
+    if new_storms is not None:
+        touched = touched.unionByName(new_storms.select("state_abbr", utc_date("begin_time").alias("activity_date")))
+    touched = touched.distinct()
     touched = broadcast_if_small(touched)
 
     def only_touched(df: DataFrame, day: str) -> DataFrame:
@@ -356,9 +358,10 @@ def run_gold_etl(lake: Lake, seed: DataFrame, since: "str | None" = None) -> Dat
 
     Replaces the dimension in silver and gold from ``seed``, then builds gold from the
     quake, alert and storm silver tables.  With ``since`` (an instant) and a stored
-    gold table, only the region-days touched by sightings ingested after ``since``
-    are recomputed and the rest of the stored table is kept; otherwise gold is
-    recomputed in full.  Each result is committed as a new gold version.
+    gold table, only the region-days touched by rows ingested after ``since`` are
+    recomputed (feed sightings, and storm events if the storm table was rebuilt since)
+    and the rest of the stored table is kept; otherwise gold is recomputed in full.
+    Each result is committed as a new gold version.
     """
     from perilscope.plans.storms import SILVER as STORM_SILVER
     from perilscope.streaming.ingest import read_feed_table
@@ -371,8 +374,12 @@ def run_gold_etl(lake: Lake, seed: DataFrame, since: "str | None" = None) -> Dat
     stored = lake.read_current(*GOLD)
     if since is None or stored is None:
         return lake.commit_version(hazard_rollup(quakes, alerts, storms, dimension), *GOLD)
-    after = F.col("_ingest_timestamp") > F.lit(since).cast("timestamp")
-    refreshed = refresh_rollup(stored, quakes.filter(after), alerts.filter(after), quakes, alerts, storms, dimension)
+    since_ts = F.lit(since).cast("timestamp")
+    after = F.col("_ingest_timestamp") > since_ts
+    refreshed = refresh_rollup(
+        stored, quakes.filter(after), alerts.filter(after), quakes, alerts, storms, dimension,
+        new_storms=storms.filter(F.col("_ingestion_timestamp") > since_ts),
+    )
     return lake.commit_version(refreshed, *GOLD)
 
 
