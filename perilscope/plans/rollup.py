@@ -161,19 +161,24 @@ def refresh_rollup(
     storms: DataFrame,
     dimension: DataFrame,
     new_storms: DataFrame | None = None,
+    also_touched: DataFrame | None = None,
 ) -> DataFrame:
     """Stored gold with the region-days touched by new rows recomputed.
 
     ``new_*`` are the region-tagged rows that arrived since the stored refresh, the
     other frames hold all region-tagged rows.  Only the touched (region, day) keys are
     re-aggregated, from all sources; every other stored row is kept as it is.  A late
-    quake lands on its own event day, which may be an old one.
+    quake lands on its own event day, which may be an old one.  ``also_touched`` adds
+    (state_abbr, activity_date) keys to recompute, such as days whose rows may have
+    moved or gone.
     """
     touched = new_quakes.select("state_abbr", utc_date("event_time").alias("activity_date")).unionByName(
         new_alerts.select("state_abbr", utc_date("effective").alias("activity_date"))
     )
     if new_storms is not None:
         touched = touched.unionByName(new_storms.select("state_abbr", utc_date("begin_time").alias("activity_date")))
+    if also_touched is not None:
+        touched = touched.unionByName(also_touched.select(*KEY))
     touched = touched.distinct()
     touched = broadcast_if_small(touched)
 
@@ -376,9 +381,14 @@ def run_gold_etl(lake: Lake, seed: DataFrame, since: "str | None" = None) -> Dat
         return lake.commit_version(hazard_rollup(quakes, alerts, storms, dimension), *GOLD)
     since_ts = F.lit(since).cast("timestamp")
     after = F.col("_ingest_timestamp") > since_ts
+    new_storms = storms.filter(F.col("_ingestion_timestamp") > since_ts)
+    # The storm table is replaced whole: after a reload an event may have moved to
+    # another day or gone, so every stored day with storms is recomputed as well.
+    reloaded = new_storms.limit(1).count() > 0
     refreshed = refresh_rollup(
         stored, quakes.filter(after), alerts.filter(after), quakes, alerts, storms, dimension,
-        new_storms=storms.filter(F.col("_ingestion_timestamp") > since_ts),
+        new_storms=new_storms,
+        also_touched=stored.filter(F.col("storm_event_count") > 0) if reloaded else None,
     )
     return lake.commit_version(refreshed, *GOLD)
 
