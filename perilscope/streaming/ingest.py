@@ -71,12 +71,19 @@ def bronze_schema(payload: T.StructType) -> T.StructType:
     return T.StructType(list(payload.fields) + FOLDER_COLUMNS + LINEAGE_COLUMNS)
 
 
+def _trigger(writer, interval: str | None):
+    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+
+
 def start_bronze(spark: SparkSession, lake: Lake, landing_root: str, feed: Feed,
-                 max_files_per_trigger: int | None = None, archive_dir: str | None = None) -> StreamingQuery:
+                 max_files_per_trigger: int | None = None, archive_dir: str | None = None,
+                 interval: str | None = None) -> StreamingQuery:
     """Start the landed-files -> bronze stream of one feed (schema evolved first).
 
     With ``archive_dir`` files are moved there once a batch has committed them, so the
-    source lists only the files still to read however long the feed has run.
+    source lists only the files still to read however long the feed has run.  With
+    ``interval`` (such as ``"15 minutes"``) the stream keeps running and picks up new
+    files at that pace; without it, it reads what has landed and stops.
     """
     feed_dir = feed_root(landing_root, feed.kind)
     make_dirs(spark, feed_dir)  # a new deployment may start before its first payload lands
@@ -90,12 +97,8 @@ def start_bronze(spark: SparkSession, lake: Lake, landing_root: str, feed: Feed,
         {"_ingest_file": F.col("_metadata.file_path"), "_ingest_timestamp": F.current_timestamp()}
     )
     lake.create_namespace("bronze")
-    return (
-        stream.writeStream.format("parquet")
-        .option("checkpointLocation", _checkpoint(lake, feed.bronze))
-        .trigger(availableNow=True)
-        .start(lake.path("bronze", feed.bronze))
-    )
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", _checkpoint(lake, feed.bronze))
+    return _trigger(writer, interval).start(lake.path("bronze", feed.bronze))
 
 
 def silver_frame(bronze: DataFrame, feed: Feed, metric_name: str | None = None) -> DataFrame:
@@ -107,17 +110,16 @@ def silver_frame(bronze: DataFrame, feed: Feed, metric_name: str | None = None)
     return expect_all_or_drop(flat, feed.expectations).select(*feed.columns, "_ingest_timestamp")
 
 
-def start_silver(spark: SparkSession, lake: Lake, feed: Feed) -> StreamingQuery:
-    """Start the bronze -> silver stream of one feed."""
+def start_silver(spark: SparkSession, lake: Lake, feed: Feed, interval: str | None = None) -> StreamingQuery:
+    """Start the bronze -> silver stream of one feed (see ``start_bronze`` for ``interval``)."""
     payload = saved_schema(spark, lake, feed.kind)
     bronze = spark.readStream.schema(bronze_schema(payload)).parquet(lake.path("bronze", feed.bronze))
     lake.create_namespace("silver")
-    return (
+    writer = (
         silver_frame(bronze, feed, metric_name=f"{feed.kind}_gate").writeStream.format("parquet")
         .option("checkpointLocation", _checkpoint(lake, feed.silver))
-        .trigger(availableNow=True)
-        .start(lake.path("silver", feed.silver))
     )
+    return _trigger(writer, interval).start(lake.path("silver", feed.silver))
 
 
 def gate_failures(query: StreamingQuery, metric_name: str) -> dict[str, int]:
@@ -154,6 +156,23 @@ def run_ingest(spark: SparkSession, lake: Lake, landing_root: str, kinds: tuple[
     return failures
 
 
+def start_continuous_ingest(spark: SparkSession, lake: Lake, landing_root: str, interval: str = "15 minutes",
+                            kinds: tuple[str, ...] = (QUAKES, ALERTS)) -> list[StreamingQuery]:
+    """Start both hops of each feed as long-running streams; returns the running queries.
+
+    The bronze stream must exist before silver reads it, so each feed's bronze query
+    first handles what has landed; afterwards both hops trigger every ``interval``.
+    They use the same checkpoints as ``run_ingest``, so the two modes can alternate.
+    A payload schema that gains fields is picked up when the streams are restarted.
+    """
+    queries = []
+    for kind in kinds:
+        bronze = start_bronze(spark, lake, landing_root, FEEDS[kind], interval=interval)
+        bronze.processAllAvailable()
+        queries += [bronze, start_silver(spark, lake, FEEDS[kind], interval=interval)]
+    return queries
+
+
 def land(spark: SparkSession, lake: Lake, landing_root: str, payloads: DataFrame, kind: str) -> DataFrame:
     """Land payload rows as files and record them in the landing log; returns the log rows."""
     return lake.append(land_payloads(payloads, landing_root, kind), "landing_log", kind)

@@ -113,3 +113,26 @@ def test_a_run_before_any_payload_lands_reports_empty_tables(spark):
     assert sizes == {"earthquakes_bronze": 0, "earthquakes_silver": 0, "alerts_bronze": 0, "alerts_silver": 0}
     sizes = {r.table_name: r.row_count for r in ingestion_run(spark, lake, _polls(spark, T0, 3), None).collect()}
     assert sizes["earthquakes_bronze"] == 3 and sizes["alerts_bronze"] == 0
+
+
+def test_continuous_streams_pick_up_new_files(spark):
+    from perilscope.streaming.ingest import start_continuous_ingest
+
+    lake = Lake.fresh(spark, "test_continuous")
+    landing = f"{lake.root}/landing"
+    land(spark, lake, landing, _polls(spark, T0, 2), QUAKES)
+    queries = start_continuous_ingest(spark, lake, landing, interval="1 second", kinds=(QUAKES,))
+    try:
+        for query in queries:
+            query.processAllAvailable()
+        first = _silver(lake).count()
+        land(spark, lake, landing, _polls(spark, T0 + dt.timedelta(days=1), 3), QUAKES)
+        for query in queries:
+            query.processAllAvailable()
+        expected = gated_quakes(_polls(spark, T0, 2).unionByName(_polls(spark, T0 + dt.timedelta(days=1), 3))).count()
+        assert first < expected == _silver(lake).count()
+    finally:
+        for query in queries:
+            query.stop()
+    run_ingest(spark, lake, landing, kinds=(QUAKES,))
+    assert _silver(lake).count() == expected
