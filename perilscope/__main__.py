@@ -36,6 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("input")
     parser.add_argument("output")
     parser.add_argument("--list", action="store_true", help="name the jobs and exit")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web UI while the job runs")
     if argv is None:
         argv = sys.argv[1:]
     if "--list" in argv:
@@ -46,7 +47,10 @@ def main(argv: list[str] | None = None) -> int:
     registry = jobs()
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see --list")
-    spark = SparkSession.builder.appName(f"perilscope-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"perilscope-{args.job}")
+    if not args.ui:
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     registry[args.job](spark, args.input).write.mode("overwrite").parquet(args.output)
     return 0
 
