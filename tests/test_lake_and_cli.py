@@ -68,3 +68,13 @@ def test_recommended_settings_do_not_override_explicit_ones(spark):
     applied = apply_recommended(spark)
     assert "spark.sql.session.timeZone" not in applied
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_landing_accepts_hadoop_style_local_uris(spark, data_root, tmp_path):
+    from perilscope.sources.payloads import land_payloads
+
+    polls = spark.read.parquet(f"{data_root}/sf0.001/quake_polls.parquet")
+    written = land_payloads(polls, f"file:{tmp_path}", "earthquakes").collect()
+    files = [p for p in tmp_path.rglob("*.json")]
+    assert len(written) == len(files) == polls.count()
+    assert all(p.relative_to(tmp_path).parts[:2] == ("earthquakes", "raw") for p in files)
