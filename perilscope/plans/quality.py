@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilscope.lake import Lake
-from perilscope.operators.checks import flags
-from perilscope.plans.storms import load_storm_extracts
+from perilscope.operators.checks import apply_checks, flags
+from perilscope.plans.storms import STORM_RULES, load_storm_extracts
 from perilscope.sources.inputs import read_input
 
 
@@ -58,9 +58,6 @@ def quarantine_rate_by_file(spark: SparkSession, folder: str) -> DataFrame:
 
     Points at extract files that need a look before their rows are trusted.
     """
-    from perilscope.operators.checks import apply_checks
-    from perilscope.plans.storms import STORM_RULES
-
     checked = apply_checks(read_input(spark, folder, "storm_details"), STORM_RULES)
     errors, warnings = F.size("_errors"), F.size("_warnings")
     per_file = checked.groupBy("source_file").agg(
