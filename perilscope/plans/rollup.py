@@ -396,12 +396,33 @@ def run_gold_etl(lake: Lake, seed: DataFrame, since: "str | None" = None) -> Dat
 MICROS_PER_HOUR = 3_600_000_000
 
 
-def active_hours_by_day(intervals: DataFrame, group: str = "state_abbr") -> DataFrame:
+# Salts of the first merge pass: one hot region-day is merged by this many tasks.
+MERGE_SALTS = 32
+
+
+def merge_intervals(pieces: DataFrame, group: list[str]) -> DataFrame:
+    """Union of [start, end) intervals per group, as disjoint islands (group..., start, end).
+
+    Overlapping or touching intervals are merged with a running maximum of the end
+    times over the group's intervals in start order.
+    """
+    ordered = Window.partitionBy(*group).orderBy("start", "end")
+    reach = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(reach.isNull() | (F.col("start") > reach), 1).otherwise(0)
+    islands = pieces.withColumn("__island", F.sum(opens).over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    return islands.groupBy(*group, "__island").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop(
+        "__island"
+    )
+
+
+def active_hours_by_day(intervals: DataFrame, group: str = "state_abbr", salts: int = MERGE_SALTS) -> DataFrame:
     """Hours per (group, UTC day) covered by at least one [effective, expires) interval.
 
-    Each interval is cut into its UTC days first, and overlaps are merged inside each
-    (group, day) with a running maximum of the end times, so the largest window
-    partition is one group's intervals of a single day.  Returns group, activity_date,
+    Each interval is cut into its UTC days.  Overlaps are merged in two passes:
+    first within (group, day, salt), then the resulting islands per (group, day).
+    Merging is associative, so the result is exact.  A hot day's intervals are
+    spread over ``salts`` tasks, and heavily overlapping ones (a storm's warnings)
+    collapse to a few islands before the second pass.  Returns group, activity_date,
     alert_count (intervals touching the day) and active_hours.
     """
     last_instant = F.col("expires") - F.expr("INTERVAL 1 MICROSECOND")
@@ -414,18 +435,14 @@ def active_hours_by_day(intervals: DataFrame, group: str = "state_abbr") -> Data
         group, "activity_date",
         F.greatest("effective", day_start).alias("start"),
         F.least("expires", day_start + F.expr("INTERVAL 1 DAY")).alias("end"),
+        F.pmod(F.xxhash64("effective", "expires"), F.lit(salts)).alias("__salt"),
     )
-    ordered = Window.partitionBy(group, "activity_date").orderBy("start", "end")
-    reach = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(reach.isNull() | (F.col("start") > reach), 1).otherwise(0)
-    islands = pieces.withColumn("island", F.sum(opens).over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = islands.groupBy(group, "activity_date", "island").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.count(F.lit(1)).alias("n")
-    )
+    counts = pieces.groupBy(group, "activity_date").agg(F.count(F.lit(1)).alias("alert_count"))
+    first = merge_intervals(pieces, [group, "activity_date", "__salt"])
+    islands = merge_intervals(first.drop("__salt"), [group, "activity_date"])
     covered = F.unix_micros(F.col("end")) - F.unix_micros(F.col("start"))
-    return merged.groupBy(group, "activity_date").agg(
-        F.sum("n").alias("alert_count"), (F.sum(covered) / MICROS_PER_HOUR).alias("active_hours")
-    )
+    hours = islands.groupBy(group, "activity_date").agg((F.sum(covered) / MICROS_PER_HOUR).alias("active_hours"))
+    return counts.join(hours, [group, "activity_date"]).select(group, "activity_date", "alert_count", "active_hours")
 
 
 def alert_active_hours_daily(spark: SparkSession, folder: str) -> DataFrame:
