@@ -364,3 +364,19 @@ def storm_damage_by_event_type(spark: SparkSession, folder: str, now: str = AS_O
         F.sum("injuries_direct").cast("bigint").alias("injuries_direct"),
         F.sum("severity_score").alias("severity_score_sum"),
     )
+
+
+def storm_monthly_trend(spark: SparkSession, folder: str, now: str = AS_OF) -> DataFrame:
+    """Cleaned storm events per event year and month: count, dollar damage and direct deaths.
+
+    Shows the seasonal pattern of storm activity and how it changes across years;
+    each event counts once, in its newest revision.
+    """
+    needed = ["EVENT_ID", "BEGIN_DATE_TIME", "END_DATE_TIME", "DEATHS_DIRECT", "INJURIES_DIRECT",
+              "DAMAGE_PROPERTY", "DAMAGE_CROPS"]
+    silver = silver_rows(newest_valid_rows(valid_rows(apply_checks(_raw(spark, folder), STORM_RULES)), needed), now)
+    return silver.groupBy("event_year", "event_month").agg(
+        F.count(F.lit(1)).alias("event_count"),
+        F.sum("damage_total_usd").alias("damage_total_usd"),
+        F.sum("deaths_direct").cast("bigint").alias("deaths_direct"),
+    )
