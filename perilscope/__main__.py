@@ -24,8 +24,11 @@ def jobs() -> dict:
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params[:2] == ["spark", "folder"] and not name.startswith("_"):
+            signature = inspect.signature(fn)
+            params = list(signature.parameters)
+            optional = all(p.default is not p.empty for p in list(signature.parameters.values())[2:])
+            if (fn.__module__ == module.__name__ and params[:2] == ["spark", "folder"] and optional
+                    and not name.startswith("_")):
                 found[name] = fn
     return found
 
