@@ -56,9 +56,7 @@ def read_batches(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, lengths = [], []
         for text in texts:
             words = text.lower().split()
-            for word in set(words) - places.keys():
-                places[word] = len(places)
-            tokens.append(np.array([places[w] for w in words] + [0], np.int32))
+            tokens.append(np.array([places.setdefault(w, len(places)) for w in words] + [0], np.int32))
             lengths.append(len(words) + 1)
         held_out, flags[: len(docs)] = np.array(flags[: len(docs)], bool), []
         tokens = np.concatenate(tokens)
