@@ -7,28 +7,23 @@ from pyspark.sql import functions as F
 
 from perilscope.functions._col import as_col
 
-# Damage text is a number with a unit letter, such as "10.00K" or "1.5M".
-# The leading unsigned decimal number, and the single trailing letter:
-LEADING_NUMBER = r"^([0-9]*\.?[0-9]+)"
-TRAILING_LETTER = r"([A-Za-z])$"
-# Dollar factor of each unit letter, compared upper-cased; any other letter counts as 1.
-UNIT_FACTORS = {"K": 1_000.0, "M": 1_000_000.0, "B": 1_000_000_000.0}
+# An amount such as "10.00K" or "1.5M": dollars by the letter that ends it.
+DOLLARS = {"K": 1e3, "M": 1e6, "B": 1e9}
+AMOUNT = r"\A(\d+\.\d+|\d+|\.\d+)"
 
 
 def damage_usd(text: Column | str) -> Column:
     """Dollars of a damage text.
 
-    NULL or '' is 0.0.  Otherwise the leading number times the factor of the last
-    character; text without a leading number (``K``, ``-5K``, `` 5K``) gives NULL.
-    Nothing is trimmed, so a trailing space means "no unit".
+    The amount that opens the text counts in the unit that its very last character names, in
+    either case, or in dollars.  No text, or an empty one, is no damage; a text that opens
+    with anything but an amount (``K``, ``-5K``, a space) is unknown, NULL.
     """
     text = as_col(text)
-    number = F.regexp_extract(text, LEADING_NUMBER, 1).try_cast("double")
-    unit = F.upper(F.regexp_extract(text, TRAILING_LETTER, 1))
-    factor = F.lit(1.0)
-    for letter, value in reversed(list(UNIT_FACTORS.items())):
-        factor = F.when(unit == letter, F.lit(value)).otherwise(factor)
-    return F.when(text.isNull() | (text == ""), F.lit(0.0)).otherwise(number * factor)
+    units = F.create_map(*[F.lit(x) for pair in DOLLARS.items() for x in pair])
+    unit = F.coalesce(F.try_element_at(units, F.upper(F.right(text, F.lit(1)))), F.lit(1.0))
+    amount = F.regexp_substr(text, F.lit(AMOUNT)).try_cast("double") * unit
+    return F.when(F.coalesce(text, F.lit("")) == "", 0.0).otherwise(amount)
 
 
 def damage_total(property_usd: Column | str, crops_usd: Column | str) -> Column:

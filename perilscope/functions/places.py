@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from perilscope.functions._col import as_col
 
-# A quake place ends in ", XX": two letters after a comma and optional white space.
-PLACE_REGION_CODE = r",\s*([A-Za-z]{2})$"
-
 
 def state_from_place(place: Column | str) -> Column:
-    """Upper-cased code ending the place text; '' when it does not end that way, NULL for NULL."""
-    return F.upper(F.regexp_extract(as_col(place), PLACE_REGION_CODE, 1))
+    """Region code of a place such as ``12 km SW of Town, XY``, upper-cased.
+
+    It is what follows the last comma, if that is two letters and nothing else but white
+    space before them.  Any other place gives '', and NULL gives NULL.
+    """
+    place = as_col(place)
+    ending = F.regexp_replace(F.substring_index(place, ",", -1), r"\A\s+", "")
+    is_code = place.contains(",") & (F.length(ending) == 2) & ending.rlike("[A-Za-z]{2}")
+    return F.when(is_code, F.upper(ending)).when(place.isNotNull(), "")
 
 
 def state_from_zone(zone: Column | str) -> Column:

@@ -24,8 +24,9 @@ def storm_time(text: Column | str, century_pivot: int | None = None) -> Column:
     parsed = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(STORM_TIME_FORMAT + " Z"))
     if century_pivot is None:
         return parsed
-    two_digits = F.substring(text, 8, 2).try_cast("int")
-    return F.when(two_digits >= century_pivot, F.add_months(parsed, -1200)).otherwise(parsed)
+    earlier = F.concat(F.substring(text, 1, 7), F.lit("19"), F.substring(text, 8, 100), F.lit(" +0000"))
+    in_full = F.try_to_timestamp(earlier, F.lit(STORM_TIME_FORMAT.replace("yy", "yyyy") + " Z"))
+    return F.when(F.substring(text, 8, 2).try_cast("int") >= century_pivot, in_full).otherwise(parsed)
 
 
 def epoch_millis_to_ts(millis: Column | str) -> Column:
@@ -34,8 +35,9 @@ def epoch_millis_to_ts(millis: Column | str) -> Column:
 
 
 def iso_to_ts(text: Column | str) -> Column:
-    """Instant of ISO-8601 text, honouring its offset; NULL when invalid."""
-    return as_col(text).try_cast("timestamp")
+    """Instant of ISO-8601 text with a date and a time, honouring its offset; NULL for any other text."""
+    text = as_col(text)
+    return F.when(text.rlike(r"\A\s*\d{4}-\d{1,2}-\d{1,2}[T ]\d"), text.try_cast("timestamp"))
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -6,8 +6,14 @@ year may be republished later under a newer creation date with corrected rows.
 
 from __future__ import annotations
 
+import csv
+from fnmatch import fnmatch
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from perilscope.lake import list_names
 
 # File name pattern of the detail extracts.
 EXTRACT_GLOB = "StormEvents_details-ftp_v1.0_d*_c*.csv.gz"
@@ -23,25 +29,35 @@ EXTRACT_COLUMNS = [part.strip().split(" ")[0] for part in EXTRACT_DDL.split(",")
 
 
 def read_storm_extracts(spark: SparkSession, folder: str, pattern: str = EXTRACT_GLOB) -> DataFrame:
-    """Rows of every extract file in ``folder`` whose name matches ``pattern``.
+    """Rows of every extract file in ``folder`` whose name matches ``pattern``, with all their columns.
 
-    The schema is declared, so no inference pass reads the files twice.  Gzip files
-    are not splittable, so each file is one task; quoted narratives may span lines.
-    An empty field reads as NULL and a quoted empty field as ''.  ``source_file`` is
-    the file's name.
+    Columns are found by the names in each file's header, so their order and number may differ
+    from file to file.  The declared ones have their types and come first, NULL where a file
+    lacks them or holds no such value; the others follow as text.  Files with the same header are
+    read together, each as one task, since gzip can't be split; quoted narratives may span lines.
+    An empty field reads as NULL and a quoted empty field as ''.  ``source_file`` is the file's
+    name.  Without any file the result has no rows.
     """
-    raw = (
-        spark.read.schema(EXTRACT_DDL)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        # An empty field is NULL, a quoted empty field ("") is empty text: no field is the
-        # NUL character, so it serves as the marker Spark compares fields with.
-        .option("nullValue", "\u0000")
-        .csv(f"{folder.rstrip('/')}/{pattern}")
-    )
-    return raw.select(*EXTRACT_COLUMNS, F.col("_metadata.file_name").alias("source_file"))
+    # An empty field is NULL, a quoted empty field ("") is empty text: no field is the NUL
+    # character, so it serves as the marker Spark compares fields with.
+    options = {"header": True, "multiLine": True, "escape": '"', "mode": "PERMISSIVE", "nullValue": "\u0000"}
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for name in sorted(list_names(spark, folder)):
+        if fnmatch(name, pattern):
+            path = f"{folder.rstrip('/')}/{name}"
+            header = spark.read.text(path).first()
+            by_header.setdefault(tuple(next(csv.reader([header[0]]))) if header else (), []).append(path)
+    types = {part.split()[0]: part.split()[1] for part in EXTRACT_DDL.split(", ")}
+    found = spark.createDataFrame([], f"{EXTRACT_DDL}, source_file string")
+    for header, paths in by_header.items():
+        if not header:
+            continue
+        schema = StructType([StructField(name, StringType()) for name in header])
+        rows = spark.read.schema(schema).options(**options).csv(paths)
+        typed = [F.col(f"`{c}`").try_cast(types[c]).alias(c) if c in types else F.col(f"`{c}`") for c in header]
+        found = found.unionByName(rows.select(*typed, F.col("_metadata.file_name").alias("source_file")), True)
+    others = [c for c in found.columns if c not in types and c != "source_file"]
+    return found.select(*EXTRACT_COLUMNS, *[F.col(f"`{c}`") for c in others], "source_file")
 
 
 def creation_date(source_file: "Column | str") -> Column:

@@ -45,6 +45,7 @@ DAMAGE_CASES = [
     (" 5K", None),
     ("10.00K ", 10.0),
     ("3.25b", 3250000000.0),
+    ("10.00K\n", 10.0),
 ]
 
 
@@ -60,16 +61,16 @@ def test_damage_total_is_null_when_a_part_is(session):
 
 
 def test_severity_score(session):
-    rows = [(1, 1, 0, 0.0), (2, 0, 1, 0.0), (3, 0, 0, 1000000.0), (4, None, None, None), (5, 2, 3, 2500000.0)]
+    rows = [(1, 4, 7, 500000.0), (2, None, 6, 0.0), (3, 3, None, None), (4, None, None, None), (5, 2, 3, 2500000.0)]
     df = session.createDataFrame(rows, "id long, deaths long, injuries long, damage double")
     got = {r.id: r.s for r in df.select("id", severity_score("deaths", "injuries", "damage").alias("s")).collect()}
-    assert got == {1: 100.0, 2: 10.0, 3: 1.0, 4: 0.0, 5: 232.5}
+    assert got == {1: 470.5, 2: 60.0, 3: 300.0, 4: 0.0, 5: 232.5}
 
 
 def test_state_from_zone(session):
-    df = session.createDataFrame([(1, "DCZ001"), (2, "vaz028"), (3, None)], "id long, ugc string")
+    df = session.createDataFrame([(1, "QXC117"), (2, "mnz940"), (3, None), (4, "Z")], "id long, ugc string")
     got = {r.id: r.s for r in df.select("id", state_from_zone("ugc").alias("s")).collect()}
-    assert got == {1: "DC", 2: "VA", 3: None}
+    assert got == {1: "QX", 2: "MN", 3: None, 4: "Z"}
 
 
 def test_first_zone_state(session):
@@ -81,7 +82,9 @@ def test_first_zone_state(session):
 
 
 PLACES = [
-    ("12km SSW of Ridgecrest, CA", "CA"),
+    ("3 km N of Lower Mill, Upper Mill,  qx", "QX"),
+    ("Town, AB\n", ""),
+    ("AB", ""),
     ("12 km SSW of Town, ab", "AB"),
     ("Town,AB", "AB"),
     ("Town, AB ", ""),
@@ -112,11 +115,11 @@ def test_storm_time_parses_upper_case_months_as_utc(session):
 
 
 def test_iso_to_ts_honours_offsets(session):
-    rows = [("2024-06-01T10:00:00+02:00",), ("2024-06-01T08:00:00Z",), ("2024-13-01T00:00:00Z",), (None,)]
+    rows = [("2024-06-01T10:00:00+02:00",), ("2024-06-01T08:00:00Z",), ("2024-13-01T00:00:00Z",), (None,), ("12:30",), ("2024",)]
     df = session.createDataFrame(rows, "t string")
     got = [r.u for r in df.select(F.unix_micros(iso_to_ts("t")).alias("u")).collect()]
     instant = int(dt.datetime(2024, 6, 1, 8, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
-    assert got == [instant, instant, None, None]
+    assert got == [instant, instant, None, None, None, None]
 
 
 def test_utc_date_ignores_session_zone(session):
@@ -131,5 +134,5 @@ def test_utc_date_ignores_session_zone(session):
 
 def test_storm_time_century_pivot(session):
     df = session.createDataFrame([("30-APR-96 20:33:00",), ("01-JAN-24 00:00:00",), ("29-FEB-96 01:00:00",)], "t string")
-    got = [r.d for r in df.select(utc_date(storm_time("t", century_pivot=50)).alias("d")).collect()]
-    assert got == [dt.date(1996, 4, 30), dt.date(2024, 1, 1), dt.date(1996, 2, 29)]
+    got = [r.s for r in df.select(storm_time("t", century_pivot=50).cast("string").alias("s")).collect()]
+    assert got == ["1996-04-30 20:33:00", "2024-01-01 00:00:00", "1996-02-29 01:00:00"]
