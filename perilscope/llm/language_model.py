@@ -26,7 +26,7 @@ from perilscope.sources.inputs import read_input
 VOCABULARY = 1 << 16
 #: Counts up to this are discounted.
 DISCOUNTED = 5
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 32 << 20
 #: Stands for the end of a text; no word has this digest but by chance.
 END = xxhash.xxh64_intdigest(b"\n") - (1 << 63)
 BATCHES = (
