@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perilscope.operators.broadcast import broadcast_if_small
-
 
 def interval_join(
     facts: DataFrame,
@@ -24,7 +22,8 @@ def interval_join(
 
     A NULL ``end`` is open.  Intervals are half-open, so an instant exactly at a change
     takes the new row.  The equality keys stay in the join, so Spark plans a hash join
-    with the range as a residual (broadcast when the interval table is small).
+    with the range as a residual (broadcast when the interval table is small, else
+    a sort-merge join whose hot keys adaptive execution splits).
     """
     right = intervals.select(
         *[F.col(k).alias(f"__k_{k}") for k in on],
@@ -32,7 +31,6 @@ def interval_join(
         F.col(end).alias("__end"),
         *[F.col(src).alias(dst) for dst, src in values.items()],
     )
-    right = broadcast_if_small(right)
     cond = [facts[k] == right[f"__k_{k}"] for k in on]
     cond += [right["__start"] <= facts[at], right["__end"].isNull() | (facts[at] < right["__end"])]
     joined = facts.join(right, cond, how)

@@ -9,18 +9,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def keyed_upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def keyed_upsert(
+    target: DataFrame | None, source: DataFrame, keys: Sequence[str], version: Column | None = None
+) -> DataFrame:
     """Target rows whose key is absent from ``source``, plus every source row.
 
     ``source`` must hold one row per key (see ``latest_per_key``).  The anti join
-    shuffles only the key columns of the source.
+    shuffles only the key columns of the source.  With ``version``, an expression over the
+    columns of both, a source row older than the target's row is passed over, so the order of
+    loads doesn't matter.
     """
     if target is None:
         return source
+    if version is not None:
+        stored = target.select(*keys, version.alias("__stored"))
+        dated = source.withColumn("__version", version).join(stored, list(keys), "left")
+        current = F.col("__stored").isNull() | (F.col("__version") >= F.col("__stored"))
+        source = dated.where(current).select(*source.columns)
     untouched = target.join(source.select(*keys), list(keys), "left_anti")
     return untouched.unionByName(source, allowMissingColumns=True)
 

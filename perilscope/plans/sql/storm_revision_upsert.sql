@@ -16,7 +16,11 @@ valid AS (
            regexp_extract(source_file, '_c([0-9]{8})', 1) AS created
     FROM storm_checked WHERE NOT (e1 OR e2 OR e3 OR e4 OR e5)
 ),
-firsts AS (SELECT data_year, min(created) AS first_created FROM valid GROUP BY data_year),
+firsts AS (
+    SELECT regexp_extract(source_file, '_d([0-9]{4})', 1) AS data_year,
+           min(regexp_extract(source_file, '_c([0-9]{8})', 1)) AS first_created
+    FROM storm_details GROUP BY 1
+),
 marked AS (SELECT v.*, v.created = f.first_created AS is_first FROM valid v JOIN firsts f USING (data_year)),
 target AS (
     SELECT * FROM marked WHERE is_first

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from perilscope.functions import damage_total, damage_usd, severity_score, storm_time
 from perilscope.functions.times import utc_month, utc_year
 from perilscope.lake import Lake
-from perilscope.operators.broadcast import broadcast_if_small
 from perilscope.operators.checks import ERROR, WARN, Rule, apply_checks, flagged_rows, valid_rows
 from perilscope.operators.latest import latest_per_key
 from perilscope.operators.upsert import append_new_rows, content_hash, keyed_upsert, upsert_changes
@@ -175,7 +174,7 @@ def load_storm_extracts(
     """
     checked = lake.replace(apply_checks(raw, rules), *STAGED)
     incoming = newest_valid_rows(valid_rows(checked))
-    merged = keyed_upsert(lake.read_current(*BRONZE), incoming, ["EVENT_ID"])
+    merged = keyed_upsert(lake.read_current(*BRONZE), incoming, ["EVENT_ID"], creation_date("source_file"))
     bronze = lake.commit_version(merged.select(*EXTRACT_COLUMNS, "source_file"), *BRONZE)
     flagged = flagged_rows(checked)
     if idempotent_quarantine and lake.exists(*QUARANTINE):
@@ -300,11 +299,11 @@ def storm_revision_upsert(spark: SparkSession, folder: str) -> DataFrame:
     newest winning.  Both tables are stored; the merge is written as a new version.
     """
     lake = Lake.fresh(spark, "storm_revision_upsert")
-    checked = apply_checks(_raw(spark, folder), STORM_RULES)
-    valid = valid_rows(checked).withColumns({"__year": data_year("source_file"), "__created": creation_date("source_file")})
-    first_files = broadcast_if_small(
-        valid.groupBy("__year").agg(F.min("__created").alias("__first")), max_rows=100_000
-    )
+    raw = _raw(spark, folder)
+    dates = {"__year": data_year("source_file"), "__created": creation_date("source_file")}
+    valid = valid_rows(apply_checks(raw, STORM_RULES)).withColumns(dates)
+    # A year's oldest file is its first one even if none of its rows is valid.
+    first_files = raw.select("source_file").withColumns(dates).groupBy("__year").agg(F.min("__created").alias("__first"))
     marked = valid.join(first_files, "__year").withColumn("__is_first", F.col("__created") == F.col("__first"))
     cols = [*EXTRACT_COLUMNS, "source_file"]
     target = newest_valid_rows(marked.filter("__is_first").select(*cols))

@@ -94,3 +94,16 @@ def test_silver_stamp_can_be_injected(spark):
     rows = silver_rows(newest_valid_rows(valid_rows(apply_checks(_raw(spark), STORM_RULES))), "2025-01-01T00:00:00Z",
                        stamp=stamp)
     assert {r._ingestion_timestamp for r in rows.collect()} == {dt.datetime(2025, 1, 2, 3, 4, 5)}
+
+
+def test_an_older_file_loaded_later_does_not_win(spark):
+    def load(lake, *files):
+        raw = _raw(spark)
+        for created, state in files:
+            name = f"StormEvents_details-ftp_v1.0_d2020_c{created}.csv.gz"
+            rows = raw.limit(1).withColumns({"EVENT_ID": F.lit(990), "STATE": F.lit(state), "source_file": F.lit(name)})
+            bronze, _ = load_storm_extracts(lake, rows)
+        return bronze.where("EVENT_ID = 990").first().STATE
+
+    old, new = ("20210101", "OLD"), ("20220101", "NEW")
+    assert load(Lake.fresh(spark, "order"), old, new) == load(Lake.fresh(spark, "order"), new, old) == "NEW"
