@@ -26,7 +26,9 @@ from perilscope.sources.inputs import read_input
 VOCABULARY = 1 << 16
 #: Counts up to this are discounted.
 DISCOUNTED = 5
-BATCH_BYTES = 32 << 20
+BATCH_BYTES = 24 << 20
+#: Tokens of a batch that are worked on at once, but for a longer text; this bounds memory.
+PART = 1 << 20
 #: Stands for the end of a text; no word has this digest but by chance.
 END = xxhash.xxh64_intdigest(b"\n") - (1 << 63)
 BATCHES = (
@@ -69,6 +71,15 @@ def read_batches(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch, *columns], names)
 
 
+def in_parts(lengths: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """The texts of a batch in turn, and their tokens, about ``PART`` tokens at a time."""
+    ends = np.cumsum(lengths)
+    starts = ends - lengths
+    first = np.unique(starts // PART, return_index=True)[1].tolist()
+    for a, b in zip(first, [*first[1:], len(lengths)]):
+        yield slice(a, b), slice(starts[a], ends[b - 1])
+
+
 @dataclass(frozen=True)
 class KatzModel:
     """What every task needs to score a text, besides the counts of its own words and pairs."""
@@ -103,9 +114,9 @@ class KatzModel:
         place = np.minimum(np.searchsorted(self.classes, words), len(self.classes) - 1)
         return np.where(self.classes[place] == words, place + 1, RARE)
 
-    def pairs(self, words: np.ndarray, lengths: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """Class of each token and of the one before it, as one number."""
-        own = self.class_of(words)[tokens]
+    def pairs(self, classes: np.ndarray, lengths: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Class of each token and of the one before it, as one number; ``classes`` are those of the words."""
+        own = classes[tokens]
         before = np.concatenate([[0], own[:-1]])
         before[np.cumsum(lengths) - lengths] = self.width - 1
         return before * self.width + own
@@ -135,10 +146,15 @@ def learn(batches: DataFrame, lake: Lake) -> KatzModel:
     def count_pairs(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r.slice(i, 1) for r in rows for i in range(len(r))):
             table = pa.Table.from_batches([row])
-            lengths = _column(table, "lengths")
-            found, place = np.unique(model.pairs(_column(table, "words"), lengths, _column(table, "tokens")), return_inverse=True)
-            used = np.repeat(~_column(table, "held_out"), lengths)
-            columns = _lists(found, np.bincount(place[used], minlength=len(found)))
+            words, lengths, tokens, held_out = (_column(table, c) for c in ("words", "lengths", "tokens", "held_out"))
+            classes, found, learned = model.class_of(words), [], []
+            for docs, inside in in_parts(lengths):
+                pairs, place = np.unique(model.pairs(classes, lengths[docs], tokens[inside]), return_inverse=True)
+                used = np.repeat(~held_out[docs], lengths[docs])
+                found.append(pairs)
+                learned.append(np.bincount(place[used], minlength=len(pairs)))
+            pairs, place = np.unique(np.concatenate(found), return_inverse=True)
+            columns = _lists(pairs, np.bincount(place, np.concatenate(learned)).astype(np.int64))
             yield pa.RecordBatch.from_arrays([row.column("batch"), *columns], ["batch", "pairs", "learned"])
 
     rows = batches.select("batch", "words", "held_out", "lengths", "tokens")
@@ -183,23 +199,30 @@ def _score(model: KatzModel, batch: pa.Table, answers: pa.Table) -> pa.Table:
     own = model.class_of(words)
     seen = np.where(own > 0, np.concatenate([[0], model.counts])[own], 0)
     seen[place[~of_pair]] = count[~of_pair]
-    pairs, at = np.unique(model.pairs(words, lengths, tokens), return_inverse=True)
+    parts = list(in_parts(lengths))
+    pairs = np.unique(np.concatenate([np.unique(model.pairs(own, lengths[d], tokens[t])) for d, t in parts]))
     together = np.zeros(len(pairs), np.int64)
     together[place[of_pair]] = count[of_pair]
     first, following = pairs // model.width, pairs % model.width
     kept = together * model.discounts[np.where(together <= DISCOUNTED, together, 0)]
-    chance = np.where(together > 0, kept / model.divisor[first], model.backoff[first] * model.single[following])
+    chance = np.log10(np.where(together > 0, kept / model.divisor[first], model.backoff[first] * model.single[following]))
     rare = np.where(own == RARE, np.log10((seen + 0.5) / model.rare[1]), 0.0)
     base = np.log10((seen + 0.5) / (model.total + 0.5 * (model.distinct + 1)))
-    starts = np.cumsum(lengths) - lengths
+    known, base_score, score = [], [], []
+    for docs, inside in parts:
+        part, starts = tokens[inside], np.cumsum(lengths[docs]) - lengths[docs]
+        found, at = np.unique(model.pairs(own, lengths[docs], part), return_inverse=True)
+        known.append(np.add.reduceat((seen > 0)[part].astype(np.int64), starts))
+        base_score.append(np.add.reduceat(base[part], starts))
+        score.append(np.add.reduceat(chance[np.searchsorted(pairs, found)][at] + rare[part], starts))
     return pa.table({
         "doc_id": pa.chunked_array([batch.column("docs").combine_chunks().flatten()]),
         "held_out": _column(batch, "held_out"),
         "n_tokens": lengths.astype(np.int64),
-        "n_known": np.add.reduceat((seen > 0)[tokens].astype(np.int64), starts),
+        "n_known": np.concatenate(known),
         "train_tokens": np.full(len(lengths), model.total, np.int64),
-        "base_score": np.add.reduceat(base[tokens], starts),
-        "score": np.add.reduceat(np.log10(chance)[at] + rare[tokens], starts),
+        "base_score": np.concatenate(base_score),
+        "score": np.concatenate(score),
     })
 
 
