@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilscope.lake import Lake
-from perilscope.llm.tokens import by_bytes
 from perilscope.sources.inputs import read_input
 
 VOCABULARY = 1 << 16
@@ -44,31 +43,37 @@ def _lists(*columns: np.ndarray | pa.Array) -> list[pa.Array]:
 
 
 def read_batches(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts as places in a list of the batch's distinct words, with counts of what is learned from."""
-
-    def held(batches, flags):
-        for batch in batches:
-            flags.extend(batch.column(2).to_pylist())
-            yield batch
-
-    flags: list[bool] = []
-    names = [part.split()[0] for part in BATCHES.split(", ")]
-    for n, (docs, texts) in enumerate(by_bytes(held(rows, flags), BATCH_BYTES)):
-        places: dict[bytes, int] = {b"": 0}
-        tokens, lengths = [], []
-        for text in texts:
-            words = text.lower().split()
-            tokens.append(np.array([places.setdefault(w, len(places)) for w in words] + [0], np.int32))
-            lengths.append(len(words) + 1)
-        held_out, flags[: len(docs)] = np.array(flags[: len(docs)], bool), []
-        tokens = np.concatenate(tokens)
-        learned = np.bincount(tokens[np.repeat(~held_out, lengths)], minlength=len(places))
-        digest = xxhash.xxh64_intdigest
-        words = np.fromiter((digest(w) - (1 << 63) for w in places), np.int64, len(places))
-        words[0] = END
-        batch = pa.array([(TaskContext.get().partitionId() << 24) + n], pa.int64())
-        columns = _lists(words, learned, pa.array(docs, pa.int64()), held_out, np.array(lengths, np.int32), tokens)
-        yield pa.RecordBatch.from_arrays([batch, *columns], names)
+    """Texts as places in a list of the batch's distinct words, with counts of what is learned from.
+
+    Each text turns into numbers as it comes, so only one is in memory beside them.
+    """
+    n = size = 0
+    places, texts = {b"": 0}, []
+    for batch in rows:
+        docs, held_out = batch.column(0).to_pylist(), batch.column(2).to_pylist()
+        for doc, text, held in zip(docs, batch.column(1).cast(pa.binary()), held_out):
+            data = text.as_py() or b""
+            tokens = np.array([places.setdefault(w, len(places)) for w in data.lower().split()] + [0], np.int32)
+            texts.append((doc, held, tokens))
+            size += len(data)
+            if size >= BATCH_BYTES:
+                yield _numbered(n, places, texts)
+                n, size, places, texts = n + 1, 0, {b"": 0}, []
+    if texts:
+        yield _numbered(n, places, texts)
+
+
+def _numbered(n: int, places: dict[bytes, int], texts: list[tuple[int, bool, np.ndarray]]) -> pa.RecordBatch:
+    """The ``n``-th batch of a task as one row."""
+    docs, held_out, tokens = zip(*texts)
+    held_out, lengths, tokens = np.array(held_out, bool), np.array([*map(len, tokens)], np.int32), np.concatenate(tokens)
+    learned = np.bincount(tokens[np.repeat(~held_out, lengths)], minlength=len(places))
+    digest = xxhash.xxh64_intdigest
+    words = np.fromiter((digest(w) - (1 << 63) for w in places), np.int64, len(places))
+    words[0] = END
+    batch = pa.array([(TaskContext.get().partitionId() << 24) + n], pa.int64())
+    columns = _lists(words, learned, pa.array(docs, pa.int64()), held_out, lengths, tokens)
+    return pa.RecordBatch.from_arrays([batch, *columns], [part.split()[0] for part in BATCHES.split(", ")])
 
 
 def in_parts(lengths: np.ndarray) -> Iterator[tuple[slice, slice]]:
@@ -194,6 +199,7 @@ def learn(batches: DataFrame, lake: Lake) -> KatzModel:
 
 def _score(model: KatzModel, batch: pa.Table, answers: pa.Table) -> pa.Table:
     """Scores of one batch's texts, from the counts that it asked for."""
+    pa.default_memory_pool().release_unused()  # of the batch before, which the worker would keep
     words, lengths, tokens = (_column(batch, c) for c in ("words", "lengths", "tokens"))
     of_pair, place, count = (answers.column(c).to_numpy() for c in ("of_pair", "place", "count"))
     own = model.class_of(words)
