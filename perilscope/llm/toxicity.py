@@ -100,22 +100,37 @@ def toxic_words(documents: list[tuple[str, int]], chance: float = 0.01) -> set[s
     """Words tied to toxic documents; these label the tokens.
 
     A word counts if chance alone would hardly put so many of its documents among the toxic
-    ones: the bound on that, taken over all words together, is ``chance``.
+    ones: the bound on that, taken over all words together, is ``chance``.  Copies and near
+    copies of one toxic document would tie all its words, so a word must pass again with only
+    those documents that hold it where neither neighbour has stood beside it before.
     """
     counts, sizes = (Counter(), Counter()), Counter(label for _, label in documents)
     for text, label in documents:
         counts[label].update(set(WORD.findall(text.lower())))
     share = sizes[1] / max(1, len(documents))
     limit = math.log(max(1, len(counts[1])) / chance)
+    found = _tied(*counts, share, limit)
+    anew, before, after = (Counter(), Counter()), set(), set()
+    for text, label in documents:
+        words = ["", *WORD.findall(text.lower()), ""]
+        places = [place for place in zip(words, words[1:], words[2:]) if place[1] in found]
+        anew[label].update({w for a, w, b in places if (a, w) not in before and (w, b) not in after})
+        before.update((a, w) for a, w, _ in places)
+        after.update((w, b) for _, w, b in places)
+    return _tied(*anew, share, limit)
+
+
+def _tied(harmless: Counter, toxic: Counter, share: float, limit: float) -> set[str]:
+    """Words of which far more than ``share`` are toxic; ``limit`` is how surprising that must be."""
     found = set()
-    for word, n in counts[1].items():
-        every = n + counts[0][word]
+    for word, n in toxic.items():
+        every = n + harmless[word]
         part = n / every
-        if share < part:
+        if part > max(share, 0.8):
             surprise = n * math.log(part / share)
             if part < 1:
                 surprise += (every - n) * math.log((1 - part) / (1 - share))
-            if surprise > limit and part > 0.8:
+            if surprise > limit:
                 found.add(word)
     return found
 

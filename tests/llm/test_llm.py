@@ -204,6 +204,14 @@ def test_toxic_spans():
     assert model.score(model.spans("")) < 0.5
 
 
+def test_copies_of_a_toxic_text_tie_only_its_toxic_word():
+    # Made-up words; one toxic text has a hundred near copies.
+    clean = [(f"plain{i} text{i} of{i} no harm{i}", 0) for i in range(300)]
+    toxic = [(f"some{i} nastyword other{i}", 1) for i in range(60)]
+    copies = [(f"a nastyword stands among quite ordinary terms number{i}", 1) for i in range(100)]
+    assert toxicity.toxic_words(clean + toxic + copies) == {"nastyword"}
+
+
 def test_secrets_are_masked(spark, lake):
     rows = [(i, f'text {i} token = "{KEY[i % 30:]}{KEY[:i % 30]}" and 41228596416{i:05}') for i in range(40)]
     rows += [(50, None), (51, ""), (None, f'secret: {KEY}'), (52, "src/lib/example2/index/page/file3.html")]
