@@ -32,6 +32,12 @@ def failure_flags(expectations: Expectations) -> dict[str, Column]:
     return {name: F.when(_passes(p), F.lit(0)).otherwise(F.lit(1)) for name, p in expectations.items()}
 
 
+def failed_expectations(expectations: Expectations) -> Column:
+    """Names of the expectations that a row fails, in ascending order."""
+    names = [F.when(~_passes(p), F.lit(name)) for name, p in sorted(expectations.items())]
+    return F.array_compact(F.array(*names))
+
+
 def observe_failures(df: DataFrame, metric_name: str, expectations: Expectations) -> DataFrame:
     """Attach per-expectation failure counts as observed metrics of the query.
 

@@ -10,10 +10,11 @@ same flatten and gate incrementally over landed payload files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perilscope.functions import epoch_millis_to_ts, first_zone_state, iso_to_ts, state_from_place
+from perilscope.functions.times import utc_date
 from perilscope.operators.expectations import expect_all_or_drop, expectation_failures
 from perilscope.operators.latest import latest_per_key
 from perilscope.sources.inputs import read_input
@@ -209,3 +210,27 @@ def quake_revision_changes(spark: SparkSession, folder: str) -> DataFrame:
         (~F.col("first.mag").eqNullSafe(F.col("last.mag"))).alias("mag_changed"),
         (~F.col("first.status").eqNullSafe(F.col("last.status"))).alias("status_changed"),
     )
+
+
+def uncovered_times(fetches: DataFrame, minutes: int = 60) -> DataFrame:
+    """Times that no fetch covers, when each covers the ``minutes`` before its ``fetched_at``.
+
+    Neighbours are found within each UTC day, and across days between one row a day, so no task
+    sorts all fetches.  Returns lost_from, lost_until and lost_minutes.
+    """
+    times = fetches.select("fetched_at").where("fetched_at IS NOT NULL").distinct()
+    times = times.withColumn("day", utc_date("fetched_at"))
+    earlier = F.lag("fetched_at").over(Window.partitionBy("day").orderBy("fetched_at"))
+    within = times.select(earlier.alias("lost_from"), F.col("fetched_at").alias("next"))
+    days = times.groupBy("day").agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
+    between = days.select(F.lag("last").over(Window.orderBy("day")).alias("lost_from"), F.col("first").alias("next"))
+    lost = within.unionByName(between).withColumn("lost_until", F.col("next") - F.expr(f"INTERVAL {minutes} MINUTES"))
+    length = F.unix_micros("lost_until") - F.unix_micros("lost_from")
+    return lost.where(F.col("lost_until") > F.col("lost_from")).select(
+        "lost_from", "lost_until", (length / 60_000_000).alias("lost_minutes")
+    )
+
+
+def quake_feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Times for which quakes are missing because two fetches of the one-hour feed lay further apart."""
+    return uncovered_times(read_input(spark, folder, QUAKE_POLLS))

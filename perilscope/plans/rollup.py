@@ -458,3 +458,47 @@ def alert_active_hours_daily(spark: SparkSession, folder: str) -> DataFrame:
     regional = alerts_by_region(latest, dimension_rows(spark, folder))
     timed = regional.filter(F.col("expires").isNotNull() & (F.col("expires") > F.col("effective")))
     return active_hours_by_day(timed)
+
+
+STORM_TOTALS = ["storm_event_count", "storm_damage_total_usd", "storm_deaths_direct", "storm_severity_score_sum"]
+
+
+def with_earlier_storms(alerts: DataFrame, storms: DataFrame) -> DataFrame:
+    """Alerts with the totals of all storms of their region that began before they took effect.
+
+    Storms are summed per region and begin time first.  Running totals are then taken within
+    each region's day and over its days, so no task goes through a whole region's storms.
+    """
+    def totals(columns: list[str]) -> list[Column]:
+        return [F.coalesce(F.sum(c), F.lit(0)).alias(t) for t, c in zip(STORM_TOTALS, columns)]
+
+    storms = storms.withColumn("one", F.lit(1).cast("long"))
+    begun = storms.groupBy("state_abbr", F.col("begin_time").alias("at")).agg(
+        *totals(["one", "damage_total_usd", "deaths_direct", "severity_score"])
+    )
+    asked = alerts.select("state_abbr", F.col("effective").alias("at")).distinct()
+    times = begun.withColumn("asked", F.lit(False)).unionByName(asked.withColumn("asked", F.lit(True)), True)
+    times = times.withColumn("day", utc_date("at"))
+
+    def before(window, prefix: str = "") -> list[Column]:
+        return [F.coalesce(F.sum(t).over(window), F.lit(0)).alias(prefix + t) for t in STORM_TOTALS]
+
+    region_day = Window.partitionBy("state_abbr", "day").orderBy(F.unix_micros("at"))
+    same_day = times.select("state_abbr", "day", "at", "asked", *before(region_day.rangeBetween(Window.unboundedPreceding, -1)))
+    days = times.groupBy("state_abbr", "day").agg(*totals(STORM_TOTALS))
+    by_day = Window.partitionBy("state_abbr").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_days = days.select("state_abbr", "day", *before(by_day, "past_"))
+    found = same_day.where("asked").join(earlier_days, ["state_abbr", "day"]).select(
+        "state_abbr", F.col("at").alias("effective"), *[(F.col(t) + F.col(f"past_{t}")).alias(t) for t in STORM_TOTALS]
+    )
+    return alerts.join(found, ["state_abbr", "effective"])
+
+
+def alert_storm_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each alert, at its latest sighting, with what earlier storms did in the same region."""
+    dimension = dimension_rows(spark, folder)
+    alerts = gated_alerts(read_input(spark, folder, ALERT_POLLS))
+    columns = ["id", "fetched_at", "state_abbr", "severity", "effective", "event"]
+    latest = alerts_by_region(latest_per_key(alerts.select(*columns), ["id"], ["fetched_at"]), dimension)
+    history = with_earlier_storms(latest, storms_by_region(storm_silver_rows(spark, folder), dimension))
+    return history.select("id", "event", "severity", "state_abbr", "effective", *STORM_TOTALS)

@@ -1,28 +1,5 @@
-WITH alert_features AS (
-    SELECT landing_path, timezone('UTC', fetched_at) AS fetched_at,
-           generate_subscripts(features, 1) AS pos, unnest(features) AS feature
-    FROM alert_polls
-),
-alert_sightings AS (
-    SELECT landing_path, fetched_at, CAST(pos AS INTEGER) AS pos,
-           feature.properties.id AS id,
-           feature.properties."event" AS event,
-           feature.properties.severity AS severity,
-           feature.properties.certainty AS certainty,
-           feature.properties.urgency AS urgency,
-           feature.properties.headline AS headline,
-           feature.properties.areaDesc AS area_desc,
-           upper(substring(feature.properties.geocode.UGC[1], 1, 2)) AS state_abbr,
-           timezone('UTC', TRY_CAST(feature.properties.effective AS TIMESTAMPTZ)) AS effective,
-           timezone('UTC', TRY_CAST(feature.properties.expires AS TIMESTAMPTZ)) AS expires,
-           feature.properties.senderName AS sender_name
-    FROM alert_features
-),
-alert_silver AS (
-    SELECT * FROM alert_sightings
-    WHERE id IS NOT NULL AND event IS NOT NULL AND severity IS NOT NULL AND effective IS NOT NULL
-),
-dim AS (SELECT state_abbr FROM state_codes),
+-- continues _steps.sql
+WITH dim AS (SELECT state_abbr FROM state_codes),
 latest AS (
     SELECT * FROM alert_silver
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, state_abbr DESC NULLS LAST,

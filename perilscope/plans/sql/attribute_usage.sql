@@ -1,22 +1,2 @@
-WITH attributed AS (
-    SELECT u.*, j.name AS job_name, p.name AS pipeline_name, COALESCE(j.name, p.name) AS resource_name
-    FROM billing_usage u
-    LEFT JOIN billing_jobs j ON j.job_id = u.usage_metadata.job_id
-    LEFT JOIN billing_pipelines p ON p.pipeline_id = u.usage_metadata.pipeline_id
-),
-workload AS (
-    SELECT * FROM attributed
-    WHERE COALESCE(regexp_matches(job_name, 'hazard_ingestion_job|storm_events_etl|gold_etl'), false)
-       OR COALESCE(regexp_matches(pipeline_name, 'dlt_earthquakes_pipeline|dlt_alerts_pipeline|dlt_gold_pipeline'), false)
-),
-priced AS (
-    SELECT w.usage_date, timezone('UTC', w.usage_start_time) AS usage_start_time, w.sku_name, w.usage_quantity,
-           w.resource_name, lp.pricing."default" AS unit_price_usd,
-           w.usage_quantity * lp.pricing."default" AS cost_usd
-    FROM workload w
-    LEFT JOIN list_prices lp
-      ON lp.sku_name = w.sku_name AND lp.currency_code = 'USD'
-     AND lp.price_start_time <= w.usage_start_time
-     AND (lp.price_end_time IS NULL OR w.usage_start_time < lp.price_end_time)
-)
+-- continues _steps.sql
 SELECT record_id, job_name, pipeline_name, resource_name FROM attributed

@@ -67,7 +67,7 @@ storm_valid AS (
 ),
 storm_bronze AS (
     SELECT * FROM storm_valid
-    QUALIFY row_number() OVER (PARTITION BY EVENT_ID ORDER BY regexp_extract(source_file, '_c([0-9]{8})', 1) DESC, source_file DESC, STATE DESC NULLS LAST, STATE_FIPS DESC NULLS LAST, CZ_FIPS DESC NULLS LAST, EVENT_TYPE DESC NULLS LAST, BEGIN_DATE_TIME DESC NULLS LAST, END_DATE_TIME DESC NULLS LAST, MAGNITUDE DESC NULLS LAST, DEATHS_DIRECT DESC NULLS LAST, DEATHS_INDIRECT DESC NULLS LAST, INJURIES_DIRECT DESC NULLS LAST, INJURIES_INDIRECT DESC NULLS LAST, DAMAGE_PROPERTY DESC NULLS LAST, DAMAGE_CROPS DESC NULLS LAST, EPISODE_NARRATIVE DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY EVENT_ID ORDER BY regexp_extract(source_file, '_c([0-9]{8})', 1) DESC, STATE DESC NULLS LAST, STATE_FIPS DESC NULLS LAST, CZ_FIPS DESC NULLS LAST, EVENT_TYPE DESC NULLS LAST, BEGIN_DATE_TIME DESC NULLS LAST, END_DATE_TIME DESC NULLS LAST, MAGNITUDE DESC NULLS LAST, DEATHS_DIRECT DESC NULLS LAST, DEATHS_INDIRECT DESC NULLS LAST, INJURIES_DIRECT DESC NULLS LAST, INJURIES_INDIRECT DESC NULLS LAST, DAMAGE_PROPERTY DESC NULLS LAST, DAMAGE_CROPS DESC NULLS LAST, EPISODE_NARRATIVE DESC NULLS LAST, source_file DESC) = 1
 ),
 storm_parsed AS (
     SELECT EVENT_ID AS event_id, STATE AS state_name, STATE_FIPS AS state_fips, CZ_FIPS AS cz_fips,

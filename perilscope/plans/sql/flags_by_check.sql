@@ -1,16 +1,5 @@
-WITH storm_checked AS (
-    SELECT *,
-           EVENT_ID IS NULL AS e1,
-           STATE IS NULL OR STATE = '' AS e2,
-           BEGIN_DATE_TIME IS NULL AS e3,
-           EVENT_TYPE IS NULL OR EVENT_TYPE = '' AS e4,
-           COALESCE(NOT (STATE_FIPS BETWEEN 1 AND 99), false) AS e5,
-           CZ_FIPS IS NULL AS w1,
-           COALESCE(NOT (MAGNITUDE BETWEEN 0 AND 500), false) AS w2,
-           COALESCE(DEATHS_DIRECT IS NOT NULL AND NOT (DEATHS_DIRECT BETWEEN 0 AND 9999), false) AS w3
-    FROM storm_details
-),
-flagged AS (
+-- continues _steps.sql
+WITH flagged AS (
     SELECT list_filter([CASE WHEN e1 THEN {'name': 'event_id_is_not_null_and_not_empty'} END, CASE WHEN e2 THEN {'name': 'state_is_not_null_and_not_empty'} END, CASE WHEN e3 THEN {'name': 'begin_date_time_is_not_null'} END, CASE WHEN e4 THEN {'name': 'event_type_is_not_null_and_not_empty'} END, CASE WHEN e5 THEN {'name': 'state_fips_is_in_range'} END], lambda x: x IS NOT NULL) AS errs, list_filter([CASE WHEN w1 THEN {'name': 'cz_fips_is_not_null'} END, CASE WHEN w2 THEN {'name': 'magnitude_is_in_range'} END, CASE WHEN w3 THEN {'name': 'deaths_direct_is_in_range'} END], lambda x: x IS NOT NULL) AS warns FROM storm_checked WHERE (e1 OR e2 OR e3 OR e4 OR e5 OR w1 OR w2 OR w3)
 ),
 flags AS (

@@ -1,15 +1,4 @@
-WITH storm_checked AS (
-    SELECT *,
-           EVENT_ID IS NULL AS e1,
-           STATE IS NULL OR STATE = '' AS e2,
-           BEGIN_DATE_TIME IS NULL AS e3,
-           EVENT_TYPE IS NULL OR EVENT_TYPE = '' AS e4,
-           COALESCE(NOT (STATE_FIPS BETWEEN 1 AND 99), false) AS e5,
-           CZ_FIPS IS NULL AS w1,
-           COALESCE(NOT (MAGNITUDE BETWEEN 0 AND 500), false) AS w2,
-           COALESCE(DEATHS_DIRECT IS NOT NULL AND NOT (DEATHS_DIRECT BETWEEN 0 AND 9999), false) AS w3
-    FROM storm_details
-),
-q AS (SELECT count(*) AS n FROM storm_checked WHERE (e1 OR e2 OR e3 OR e4 OR e5 OR w1 OR w2 OR w3))
+-- continues _steps.sql
+WITH q AS (SELECT count(*) AS n FROM storm_checked WHERE (e1 OR e2 OR e3 OR e4 OR e5 OR w1 OR w2 OR w3))
 SELECT 1 AS load_no, n AS quarantine_count FROM q
 UNION ALL SELECT 2, n FROM q

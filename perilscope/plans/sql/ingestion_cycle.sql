@@ -1,51 +1,4 @@
-WITH quake_features AS (
-    SELECT landing_path, timezone('UTC', fetched_at) AS fetched_at,
-           generate_subscripts(features, 1) AS pos, unnest(features) AS feature
-    FROM quake_polls
-),
-quake_sightings AS (
-    SELECT landing_path, fetched_at, CAST(pos AS INTEGER) AS pos,
-           feature.id AS id,
-           feature.properties.mag AS mag,
-           feature.properties.place AS place,
-           feature.properties."type" AS event_type,
-           feature.properties.status AS status,
-           feature.properties.tsunami <> 0 AS tsunami_flag,
-           epoch_ms(feature.properties."time") AS event_time,
-           feature.geometry.coordinates[1] AS longitude,
-           feature.geometry.coordinates[2] AS latitude,
-           feature.geometry.coordinates[3] AS depth_km
-    FROM quake_features
-),
-quake_silver AS (
-    SELECT * FROM quake_sightings
-    WHERE id IS NOT NULL AND mag IS NOT NULL AND mag BETWEEN -2 AND 10 AND event_time IS NOT NULL
-      AND longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90
-),
-alert_features AS (
-    SELECT landing_path, timezone('UTC', fetched_at) AS fetched_at,
-           generate_subscripts(features, 1) AS pos, unnest(features) AS feature
-    FROM alert_polls
-),
-alert_sightings AS (
-    SELECT landing_path, fetched_at, CAST(pos AS INTEGER) AS pos,
-           feature.properties.id AS id,
-           feature.properties."event" AS event,
-           feature.properties.severity AS severity,
-           feature.properties.certainty AS certainty,
-           feature.properties.urgency AS urgency,
-           feature.properties.headline AS headline,
-           feature.properties.areaDesc AS area_desc,
-           upper(substring(feature.properties.geocode.UGC[1], 1, 2)) AS state_abbr,
-           timezone('UTC', TRY_CAST(feature.properties.effective AS TIMESTAMPTZ)) AS effective,
-           timezone('UTC', TRY_CAST(feature.properties.expires AS TIMESTAMPTZ)) AS expires,
-           feature.properties.senderName AS sender_name
-    FROM alert_features
-),
-alert_silver AS (
-    SELECT * FROM alert_sightings
-    WHERE id IS NOT NULL AND event IS NOT NULL AND severity IS NOT NULL AND effective IS NOT NULL
-)
+-- continues _steps.sql
 SELECT 'earthquakes_bronze' AS table_name, (SELECT count(*) FROM quake_polls) AS row_count
 UNION ALL SELECT 'earthquakes_silver', (SELECT count(*) FROM quake_silver)
 UNION ALL SELECT 'alerts_bronze', (SELECT count(*) FROM alert_polls)

@@ -1,4 +1,2 @@
-WITH dim AS (
-    SELECT TRY_CAST(state_fips AS INTEGER) AS state_fips, state_abbr, state_name FROM state_codes
-)
+-- continues _steps.sql
 SELECT state_fips, state_abbr, state_name FROM dim

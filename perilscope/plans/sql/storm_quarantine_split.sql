@@ -1,16 +1,5 @@
-WITH storm_checked AS (
-    SELECT *,
-           EVENT_ID IS NULL AS e1,
-           STATE IS NULL OR STATE = '' AS e2,
-           BEGIN_DATE_TIME IS NULL AS e3,
-           EVENT_TYPE IS NULL OR EVENT_TYPE = '' AS e4,
-           COALESCE(NOT (STATE_FIPS BETWEEN 1 AND 99), false) AS e5,
-           CZ_FIPS IS NULL AS w1,
-           COALESCE(NOT (MAGNITUDE BETWEEN 0 AND 500), false) AS w2,
-           COALESCE(DEATHS_DIRECT IS NOT NULL AND NOT (DEATHS_DIRECT BETWEEN 0 AND 9999), false) AS w3
-    FROM storm_details
-),
-counted AS (
+-- continues _steps.sql
+WITH counted AS (
     SELECT EVENT_ID, source_file,
            CAST(e1::INT + e2::INT + e3::INT + e4::INT + e5::INT AS INTEGER) AS error_count,
            CAST(w1::INT + w2::INT + w3::INT AS INTEGER) AS warning_count

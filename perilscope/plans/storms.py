@@ -9,7 +9,7 @@ text, scores severity and drops impossible or future events.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perilscope.functions import damage_total, damage_usd, severity_score, storm_time
@@ -139,26 +139,23 @@ def silver_rows(bronze: DataFrame, now: "str | Column | None" = None, century_pi
     return scored.filter(kept).select(*[c for c in SILVER_COLUMNS if c in scored.columns])
 
 
-# Ties between rows of one file that share an EVENT_ID go to the greatest values of
-# these short columns, in this order, and then of the narrative.
+# Ties between rows of one date that share an EVENT_ID go to the greatest values of these
+# short columns, in this order, then of the narrative, other columns and the file name.
 TIE_BREAK_COLUMNS = [c for c in EXTRACT_COLUMNS if c not in ("EVENT_ID", "EPISODE_NARRATIVE")]
 
 
 def newest_valid_rows(valid: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per EVENT_ID among valid rows, from the file with the newest creation date.
 
-    ``columns`` limits the extract columns returned (EVENT_ID is always kept).  The
+    ``columns`` limits the columns returned (EVENT_ID is always kept).  The
     tie-break columns are short and always carried, so a narrower result picks the
     same row as the full one; only the narrative is left out of the shuffle.
     """
     columns = columns or EXTRACT_COLUMNS
-    carried = [c for c in EXTRACT_COLUMNS if c in columns or c in TIE_BREAK_COLUMNS]
-    dated = valid.select(*carried, "source_file").withColumn("__created", creation_date("source_file"))
-    order = ["__created", "source_file", *TIE_BREAK_COLUMNS]
-    if "EPISODE_NARRATIVE" in columns:
-        order.append("EPISODE_NARRATIVE")
-    newest = latest_per_key(dated, ["EVENT_ID"], order)
-    return newest.select(*columns, "source_file")
+    long_or_other = [c for c in columns if c != "EVENT_ID" and c not in TIE_BREAK_COLUMNS]
+    order = ["__created", *TIE_BREAK_COLUMNS, *long_or_other, "source_file"]
+    dated = valid.withColumn("__created", creation_date("source_file")).select("EVENT_ID", *order)
+    return latest_per_key(dated, ["EVENT_ID"], order).select(*columns, "source_file")
 
 
 def load_storm_extracts(
@@ -168,19 +165,24 @@ def load_storm_extracts(
 
     The checked rows are staged once as Parquet: both writes read that instead of the
     unsplittable gzip input, and the staged copy cuts the lineage back to the files.
-    Bronze is committed as a new version (the upsert never writes over its input);
-    quarantine is a separate append.  With ``idempotent_quarantine`` a flagged row is
+    Bronze keeps every column of every file and is committed as a new version (the upsert
+    never writes over its input).  A stored row and a loaded one compete by the same order as
+    rows of one load, so the order in which files are loaded changes nothing.
+    Quarantine is a separate append.  With ``idempotent_quarantine`` a flagged row is
     appended only when no equal row is stored yet.  Returns (bronze, quarantine).
     """
     checked = lake.replace(apply_checks(raw, rules), *STAGED)
-    incoming = newest_valid_rows(valid_rows(checked))
-    merged = keyed_upsert(lake.read_current(*BRONZE), incoming, ["EVENT_ID"], creation_date("source_file"))
-    bronze = lake.commit_version(merged.select(*EXTRACT_COLUMNS, "source_file"), *BRONZE)
+    rows = valid_rows(checked).select(*raw.columns)
+    stored = lake.read_current(*BRONZE)
+    if stored is not None:
+        rows = stored.unionByName(rows, allowMissingColumns=True)
+    others = [c for c in rows.columns if c not in EXTRACT_COLUMNS and c != "source_file"]
+    bronze = lake.commit_version(newest_valid_rows(rows, [*EXTRACT_COLUMNS, *others]), *BRONZE)
     flagged = flagged_rows(checked)
     if idempotent_quarantine and lake.exists(*QUARANTINE):
         flagged = append_new_rows(lake.read(*QUARANTINE), flagged)
-    quarantine = lake.append(flagged, *QUARANTINE)
-    return bronze, quarantine
+    lake.append(flagged, *QUARANTINE)
+    return bronze, lake.read(*QUARANTINE, merge_schema=True)
 
 
 def build_storm_silver(lake: Lake, now: "str | Column | None" = None, century_pivot: int | None = None) -> DataFrame:
@@ -379,3 +381,31 @@ def storm_monthly_trend(spark: SparkSession, folder: str, now: str = AS_OF) -> D
         F.sum("damage_total_usd").alias("damage_total_usd"),
         F.sum("deaths_direct").cast("bigint").alias("deaths_direct"),
     )
+
+
+def version_history(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Every version of each event, with the dates between which it was the published one.
+
+    One row counts per event and creation date, picked as for a load.  A version goes on while
+    the values of ``columns`` stay the same; a file without the event doesn't end it.
+    ``valid_to`` is NULL for the current version.
+    """
+    by_date = latest_per_key(
+        rows.select("EVENT_ID", F.try_to_date(creation_date("source_file"), "yyyyMMdd").alias("valid_from"),
+                    F.struct(*columns).alias("content"), "source_file"),
+        ["EVENT_ID", "valid_from"], ["content", "source_file"],
+    )
+    in_time = Window.partitionBy("EVENT_ID").orderBy("valid_from")
+    position = F.row_number().over(in_time)
+    same = (position > 1) & F.col("content").eqNullSafe(F.lag("content").over(in_time))
+    versions = by_date.withColumn("__same", same).where(~F.col("__same"))
+    return versions.select(
+        "EVENT_ID", F.row_number().over(in_time).alias("version_no"), "valid_from",
+        F.lead("valid_from").over(in_time).alias("valid_to"), "content.*", "source_file",
+    )
+
+
+def storm_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Correction history of republished storm events, from all rows without errors."""
+    valid = valid_rows(apply_checks(_raw(spark, folder), STORM_RULES))
+    return version_history(valid, [c for c in EXTRACT_COLUMNS if c != "EVENT_ID"])

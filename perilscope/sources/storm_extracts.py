@@ -25,6 +25,8 @@ EXTRACT_DDL = (
     "DEATHS_INDIRECT int, INJURIES_DIRECT int, INJURIES_INDIRECT int, DAMAGE_PROPERTY string, "
     "DAMAGE_CROPS string, EPISODE_NARRATIVE string"
 )
+# Types of further published columns; all others are kept as text.
+OTHER_DDL = "EPISODE_ID bigint"
 EXTRACT_COLUMNS = [part.strip().split(" ")[0] for part in EXTRACT_DDL.split(",")]
 
 
@@ -47,7 +49,7 @@ def read_storm_extracts(spark: SparkSession, folder: str, pattern: str = EXTRACT
             path = f"{folder.rstrip('/')}/{name}"
             header = spark.read.text(path).first()
             by_header.setdefault(tuple(next(csv.reader([header[0]]))) if header else (), []).append(path)
-    types = {part.split()[0]: part.split()[1] for part in EXTRACT_DDL.split(", ")}
+    types = {part.split()[0]: part.split()[1] for part in f"{EXTRACT_DDL}, {OTHER_DDL}".split(", ")}
     found = spark.createDataFrame([], f"{EXTRACT_DDL}, source_file string")
     for header, paths in by_header.items():
         if not header:
@@ -56,7 +58,7 @@ def read_storm_extracts(spark: SparkSession, folder: str, pattern: str = EXTRACT
         rows = spark.read.schema(schema).options(**options).csv(paths)
         typed = [F.col(f"`{c}`").try_cast(types[c]).alias(c) if c in types else F.col(f"`{c}`") for c in header]
         found = found.unionByName(rows.select(*typed, F.col("_metadata.file_name").alias("source_file")), True)
-    others = [c for c in found.columns if c not in types and c != "source_file"]
+    others = [c for c in found.columns if c not in EXTRACT_COLUMNS and c != "source_file"]
     return found.select(*EXTRACT_COLUMNS, *[F.col(f"`{c}`") for c in others], "source_file")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from perilscope.lake import Lake, make_dirs
-from perilscope.operators.expectations import expect_all_or_drop, observe_failures
+from perilscope.operators.expectations import expect_all_or_drop, failed_expectations, observe_failures
 from perilscope.plans.feeds import (
     ALERT_COLUMNS,
     ALERT_EXPECTATIONS,
@@ -56,6 +56,10 @@ class Feed:
     def silver(self) -> str:
         return f"{self.kind}_silver"
 
+    @property
+    def quarantine(self) -> str:
+        return f"{self.kind}_quarantine"
+
 
 FEEDS = {
     QUAKES: Feed(QUAKES, flatten_quakes, QUAKE_EXPECTATIONS, QUAKE_COLUMNS),
@@ -110,6 +114,23 @@ def silver_frame(bronze: DataFrame, feed: Feed, metric_name: str | None = None)
     return expect_all_or_drop(flat, feed.expectations).select(*feed.columns, "_ingest_timestamp")
 
 
+def quarantine_frame(bronze: DataFrame, feed: Feed) -> DataFrame:
+    """Sightings that the silver gate drops, with all their columns, their place and the failed expectations."""
+    origin = ["_ingest_file", "_ingest_timestamp"]
+    flat = feed.flatten(explode_features(bronze, origin), [*origin, "pos"])
+    return flat.withColumn("failed_checks", failed_expectations(feed.expectations)).where(F.size("failed_checks") > 0)
+
+
+def start_quarantine(spark: SparkSession, lake: Lake, feed: Feed, interval: str | None = None) -> StreamingQuery:
+    """Start the stream that keeps what the silver gate of one feed drops (see ``start_bronze`` for ``interval``)."""
+    payload = saved_schema(spark, lake, feed.kind)
+    bronze = spark.readStream.schema(bronze_schema(payload)).parquet(lake.path("bronze", feed.bronze))
+    lake.create_namespace("quarantine")
+    writer = quarantine_frame(bronze, feed).writeStream.format("parquet")
+    writer = writer.option("checkpointLocation", _checkpoint(lake, feed.quarantine))
+    return _trigger(writer, interval).start(lake.path("quarantine", feed.quarantine))
+
+
 def start_silver(spark: SparkSession, lake: Lake, feed: Feed, interval: str | None = None) -> StreamingQuery:
     """Start the bronze -> silver stream of one feed (see ``start_bronze`` for ``interval``)."""
     payload = saved_schema(spark, lake, feed.kind)
@@ -135,11 +156,13 @@ def gate_failures(query: StreamingQuery, metric_name: str) -> dict[str, int]:
 
 
 def run_ingest(spark: SparkSession, lake: Lake, landing_root: str, kinds: tuple[str, ...] = (QUAKES, ALERTS),
-               max_files_per_trigger: int | None = None, archive_root: str | None = None) -> dict[str, dict[str, int]]:
+               max_files_per_trigger: int | None = None, archive_root: str | None = None,
+               quarantine: bool = False) -> dict[str, dict[str, int]]:
     """One ingestion run of the given feeds: bronze streams, then silver streams.
 
-    The feeds are independent branches: their streams run at the same time.  Returns
-    the gate failures of this run per feed.
+    The feeds are independent branches: their streams run at the same time.  With
+    ``quarantine``, sightings that the silver gate drops are kept in a table with the
+    reasons.  Returns the gate failures of this run per feed.
     """
     bronzes = [
         start_bronze(spark, lake, landing_root, FEEDS[k], max_files_per_trigger,
@@ -149,7 +172,10 @@ def run_ingest(spark: SparkSession, lake: Lake, landing_root: str, kinds: tuple[
     for query in bronzes:
         query.awaitTermination()
     silvers = {k: start_silver(spark, lake, FEEDS[k]) for k in kinds}
+    rejected = [start_quarantine(spark, lake, FEEDS[k]) for k in kinds] if quarantine else []
     failures = {}
+    for query in rejected:
+        query.awaitTermination()
     for kind, query in silvers.items():
         query.awaitTermination()
         failures[kind] = gate_failures(query, f"{kind}_gate")
@@ -179,12 +205,12 @@ def land(spark: SparkSession, lake: Lake, landing_root: str, payloads: DataFrame
 
 
 def read_feed_table(spark: SparkSession, lake: Lake, kind: str, layer: str) -> DataFrame:
-    """A feed's bronze or silver table under its known schema (empty when nothing was ingested)."""
+    """A feed's bronze, silver or quarantine table under its known schema (empty when nothing was ingested)."""
     feed = FEEDS[kind]
     bronze = bronze_schema(saved_schema(spark, lake, kind))
-    schema = bronze if layer == "bronze" else silver_frame(spark.createDataFrame([], bronze), feed).schema
-    table = feed.bronze if layer == "bronze" else feed.silver
-    return spark.read.schema(schema).parquet(lake.path(layer, table))
+    frames = {"silver": silver_frame, "quarantine": quarantine_frame}
+    schema = frames[layer](spark.createDataFrame([], bronze), feed).schema if layer in frames else bronze
+    return spark.read.schema(schema).parquet(lake.path(layer, f"{kind}_{layer}"))
 
 
 def table_sizes(lake: Lake, kinds: tuple[str, ...] = (QUAKES, ALERTS)) -> DataFrame:
@@ -233,7 +259,7 @@ def payload_stream_read(spark: SparkSession, folder: str) -> DataFrame:
     landing_root = f"{lake.root}/landing"
     land(spark, lake, landing_root, read_input(spark, folder, QUAKE_POLLS), QUAKES)
     start_bronze(spark, lake, landing_root, FEEDS[QUAKES]).awaitTermination()
-    bronze = lake.read("bronze", FEEDS[QUAKES].bronze, merge_schema=True)
+    bronze = read_feed_table(spark, lake, QUAKES, "bronze")
     return bronze.select(
         F.regexp_extract("_ingest_file", r"(earthquakes/raw/.*)$", 1).alias("landing_path"),
         "year", "month", "day",
@@ -247,8 +273,7 @@ def _ingest_one(spark: SparkSession, folder: str, kind: str, table: str) -> Data
     landing_root = f"{lake.root}/landing"
     land(spark, lake, landing_root, read_input(spark, folder, table), kind)
     run_ingest(spark, lake, landing_root, kinds=(kind,))
-    feed = FEEDS[kind]
-    return lake.read("silver", feed.silver).select(*feed.columns, "_ingest_timestamp")
+    return read_feed_table(spark, lake, kind, "silver")
 
 
 def earthquake_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,3 +290,20 @@ def ingestion_cycle(spark: SparkSession, folder: str) -> DataFrame:
     """One ingestion run over every payload of both feeds; the four table sizes."""
     lake = Lake.fresh(spark, "ingestion_cycle")
     return ingestion_run(spark, lake, read_input(spark, folder, QUAKE_POLLS), read_input(spark, folder, ALERT_POLLS))
+
+
+def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Sightings of both feeds that fail a silver gate, with the names of the failed expectations."""
+    lake = Lake.fresh(spark, "feed_quarantine")
+    landing_root = f"{lake.root}/landing"
+    for kind, table in ((QUAKES, QUAKE_POLLS), (ALERTS, ALERT_POLLS)):
+        land(spark, lake, landing_root, read_input(spark, folder, table), kind)
+    run_ingest(spark, lake, landing_root, quarantine=True)
+    parts = [
+        read_feed_table(spark, lake, kind, "quarantine").select(
+            F.lit(kind).alias("kind"), F.regexp_extract("_ingest_file", f"({kind}/raw/.*)$", 1).alias("landing_path"),
+            "pos", "id", "failed_checks",
+        )
+        for kind in FEEDS
+    ]
+    return parts[0].unionByName(parts[1])
