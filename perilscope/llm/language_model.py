@@ -126,6 +126,19 @@ class KatzModel:
         before[np.cumsum(lengths) - lengths] = self.width - 1
         return before * self.width + own
 
+    def counted_pairs(
+        self, classes: np.ndarray, lengths: np.ndarray, tokens: np.ndarray, held_out: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct pairs of a batch, sorted, and how often each is in texts that are learned from."""
+        found, learned = [], []
+        for docs, inside in in_parts(lengths):
+            pairs, place = np.unique(self.pairs(classes, lengths[docs], tokens[inside]), return_inverse=True)
+            used = np.repeat(~held_out[docs], lengths[docs])
+            found.append(pairs)
+            learned.append(np.bincount(place[used], minlength=len(pairs)))
+        pairs, place = np.unique(np.concatenate(found), return_inverse=True)
+        return pairs, np.bincount(place, np.concatenate(learned)).astype(np.int64)
+
 
 def _column(batch, name: str) -> np.ndarray:
     return batch.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
@@ -152,14 +165,7 @@ def learn(batches: DataFrame, lake: Lake) -> KatzModel:
         for row in (r.slice(i, 1) for r in rows for i in range(len(r))):
             table = pa.Table.from_batches([row])
             words, lengths, tokens, held_out = (_column(table, c) for c in ("words", "lengths", "tokens", "held_out"))
-            classes, found, learned = model.class_of(words), [], []
-            for docs, inside in in_parts(lengths):
-                pairs, place = np.unique(model.pairs(classes, lengths[docs], tokens[inside]), return_inverse=True)
-                used = np.repeat(~held_out[docs], lengths[docs])
-                found.append(pairs)
-                learned.append(np.bincount(place[used], minlength=len(pairs)))
-            pairs, place = np.unique(np.concatenate(found), return_inverse=True)
-            columns = _lists(pairs, np.bincount(place, np.concatenate(learned)).astype(np.int64))
+            columns = _lists(*model.counted_pairs(model.class_of(words), lengths, tokens, held_out))
             yield pa.RecordBatch.from_arrays([row.column("batch"), *columns], ["batch", "pairs", "learned"])
 
     rows = batches.select("batch", "words", "held_out", "lengths", "tokens")
@@ -198,16 +204,17 @@ def learn(batches: DataFrame, lake: Lake) -> KatzModel:
 
 
 def _score(model: KatzModel, batch: pa.Table, answers: pa.Table) -> pa.Table:
-    """Scores of one batch's texts, from the counts that it asked for."""
+    """Scores of one batch's texts, from its own counts and the ``answers`` where those of the corpus differ."""
     pa.default_memory_pool().release_unused()  # of the batch before, which the worker would keep
-    words, lengths, tokens = (_column(batch, c) for c in ("words", "lengths", "tokens"))
+    words, lengths, tokens, held_out = (_column(batch, c) for c in ("words", "lengths", "tokens", "held_out"))
     of_pair, place, count = (answers.column(c).to_numpy() for c in ("of_pair", "place", "count"))
     own = model.class_of(words)
-    seen = np.where(own > 0, np.concatenate([[0], model.counts])[own], 0)
+    seen = np.zeros(len(words), np.int64)
+    for docs, inside in in_parts(lengths):
+        seen += np.bincount(tokens[inside][np.repeat(~held_out[docs], lengths[docs])], minlength=len(words))
+    seen[own > 0] = model.counts[own[own > 0] - 1]
     seen[place[~of_pair]] = count[~of_pair]
-    parts = list(in_parts(lengths))
-    pairs = np.unique(np.concatenate([np.unique(model.pairs(own, lengths[d], tokens[t])) for d, t in parts]))
-    together = np.zeros(len(pairs), np.int64)
+    pairs, together = model.counted_pairs(own, lengths, tokens, held_out)
     together[place[of_pair]] = count[of_pair]
     first, following = pairs // model.width, pairs % model.width
     kept = together * model.discounts[np.where(together <= DISCOUNTED, together, 0)]
@@ -215,7 +222,7 @@ def _score(model: KatzModel, batch: pa.Table, answers: pa.Table) -> pa.Table:
     rare = np.where(own == RARE, np.log10((seen + 0.5) / model.rare[1]), 0.0)
     base = np.log10((seen + 0.5) / (model.total + 0.5 * (model.distinct + 1)))
     known, base_score, score = [], [], []
-    for docs, inside in parts:
+    for docs, inside in in_parts(lengths):
         part, starts = tokens[inside], np.cumsum(lengths[docs]) - lengths[docs]
         found, at = np.unique(model.pairs(own, lengths[docs], part), return_inverse=True)
         known.append(np.add.reduceat((seen > 0)[part].astype(np.int64), starts))
@@ -223,7 +230,7 @@ def _score(model: KatzModel, batch: pa.Table, answers: pa.Table) -> pa.Table:
         score.append(np.add.reduceat(chance[np.searchsorted(pairs, found)][at] + rare[part], starts))
     return pa.table({
         "doc_id": pa.chunked_array([batch.column("docs").combine_chunks().flatten()]),
-        "held_out": _column(batch, "held_out"),
+        "held_out": held_out,
         "n_tokens": lengths.astype(np.int64),
         "n_known": np.concatenate(known),
         "train_tokens": np.full(len(lengths), model.total, np.int64),
@@ -243,13 +250,16 @@ def score_texts(docs: DataFrame, held_out: Column, lake: Lake) -> DataFrame:
     batches = lake.replace(rows.mapInArrow(read_batches, BATCHES), "model", "batches")
     model = learn(batches, lake)
 
-    def asked(table: DataFrame, column: str, key: str, of_pair: bool) -> DataFrame:
-        places = table.select("batch", F.posexplode(column).alias("place", key))
-        counts = lake.read("model", column)
-        return places.join(counts, key).select("batch", F.lit(of_pair).alias("of_pair"), "place", "count")
+    def asked(table: DataFrame, column: str, counts: DataFrame, of_pair: bool) -> DataFrame:
+        places = table.select("batch", F.posexplode(F.arrays_zip(F.col(column).alias("key"), "learned")).alias("place", "own"))
+        places = places.select("batch", "place", "own.key", "own.learned")
+        # A batch knows its own counts, so most of what only it holds needs no answer.
+        found = places.join(counts.toDF("key", "count"), "key").where("count <> learned")
+        return found.select("batch", F.lit(of_pair).alias("of_pair"), "place", "count")
 
-    answers = asked(lake.read("model", "batches"), "words", "word", False).unionAll(
-        asked(lake.read("model", "pairs_of_batches"), "pairs", "pair", True)
+    rare = lake.read("model", "words").where(F.col("count") * VOCABULARY < model.total)
+    answers = asked(lake.read("model", "batches"), "words", rare, False).unionAll(
+        asked(lake.read("model", "pairs_of_batches"), "pairs", lake.read("model", "pairs"), True)
     )
     return (
         batches.drop("learned").groupBy("batch").cogroup(answers.groupBy("batch"))
