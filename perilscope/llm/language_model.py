@@ -32,7 +32,7 @@ PART = 1 << 20
 END = xxhash.xxh64_intdigest(b"\n") - (1 << 63)
 BATCHES = (
     "batch long, words array<long>, learned array<long>,"
-    " docs array<long>, held_out array<boolean>, lengths array<int>, tokens array<int>"
+    " docs array<long>, held_out array<boolean>, lengths array<int>, tokens binary"
 )
 RARE = 0  # class of all rare words; the last class is the start of a text
 
@@ -42,6 +42,16 @@ def _lists(*columns: np.ndarray | pa.Array) -> list[pa.Array]:
     return [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), pa.array(c)) for c in columns]
 
 
+def packed(tokens: np.ndarray) -> bytes:
+    """32-bit numbers in few bytes: their high bytes, nearly all zero, stand together."""
+    return pa.compress(np.ascontiguousarray(tokens.view(np.uint8).reshape(-1, 4).T), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * count, "zstd"), np.uint8).reshape(4, count)
+    return np.ascontiguousarray(planes.T).view(np.int32).ravel()
+
+
 def read_batches(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts as places in a list of the batch's distinct words, with counts of what is learned from.
 
@@ -72,8 +82,8 @@ def _numbered(n: int, places: dict[bytes, int], texts: list[tuple[int, bool, np.
     words = np.fromiter((digest(w) - (1 << 63) for w in places), np.int64, len(places))
     words[0] = END
     batch = pa.array([(TaskContext.get().partitionId() << 24) + n], pa.int64())
-    columns = _lists(words, learned, pa.array(docs, pa.int64()), held_out, lengths, tokens)
-    return pa.RecordBatch.from_arrays([batch, *columns], [part.split()[0] for part in BATCHES.split(", ")])
+    columns = _lists(words, learned, pa.array(docs, pa.int64()), held_out, lengths)
+    return pa.RecordBatch.from_arrays([batch, *columns, pa.array([packed(tokens)], pa.binary())], [part.split()[0] for part in BATCHES.split(", ")])
 
 
 def in_parts(lengths: np.ndarray) -> Iterator[tuple[slice, slice]]:
@@ -151,7 +161,8 @@ def learn(batches: DataFrame, lake: Lake) -> KatzModel:
     def count_pairs(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r.slice(i, 1) for r in rows for i in range(len(r))):
             table = pa.Table.from_batches([row])
-            words, lengths, tokens, held_out = (_column(table, c) for c in ("words", "lengths", "tokens", "held_out"))
+            words, lengths, held_out = (_column(table, c) for c in ("words", "lengths", "held_out"))
+            tokens = unpacked(table["tokens"][0].as_py(), lengths.sum())
             classes, found, learned = model.class_of(words), [], []
             for docs, inside in in_parts(lengths):
                 pairs, place = np.unique(model.pairs(classes, lengths[docs], tokens[inside]), return_inverse=True)
@@ -200,7 +211,8 @@ def learn(batches: DataFrame, lake: Lake) -> KatzModel:
 def _score(model: KatzModel, batch: pa.Table, answers: pa.Table) -> pa.Table:
     """Scores of one batch's texts, from the counts that it asked for."""
     pa.default_memory_pool().release_unused()  # of the batch before, which the worker would keep
-    words, lengths, tokens = (_column(batch, c) for c in ("words", "lengths", "tokens"))
+    words, lengths = _column(batch, "words"), _column(batch, "lengths")
+    tokens = unpacked(batch["tokens"][0].as_py(), lengths.sum())
     of_pair, place, count = (answers.column(c).to_numpy() for c in ("of_pair", "place", "count"))
     own = model.class_of(words)
     seen = np.where(own > 0, np.concatenate([[0], model.counts])[own], 0)
@@ -246,6 +258,8 @@ def score_texts(docs: DataFrame, held_out: Column, lake: Lake) -> DataFrame:
     def asked(table: DataFrame, column: str, key: str, of_pair: bool) -> DataFrame:
         places = table.select("batch", F.posexplode(column).alias("place", key))
         counts = lake.read("model", column)
+        if not of_pair:  # those of words with a class are part of the model
+            counts = counts.where(F.col("count") * VOCABULARY < model.total)
         return places.join(counts, key).select("batch", F.lit(of_pair).alias("of_pair"), "place", "count")
 
     answers = asked(lake.read("model", "batches"), "words", "word", False).unionAll(
