@@ -1,19 +1,21 @@
 """Katz back-off language model, learned from a corpus and used to score all its texts.
 
 Texts are scored in batches.  A batch asks once for the count of each distinct word and word
-pair that it holds, so frequent ones cost no more than others in a shuffle.  Words make up
-the classes of the pair model: each one that is at least one token in ``VOCABULARY`` is a
-class of its own, which bounds their number, and all rarer words share one, within which a
-word has its own probability.
+pair that it holds, so frequent ones cost no more than others in a shuffle.  Words and pairs
+stand as 64-bit digests.  What all batches ask for is dealt out in ranges of the digest, as many
+as the corpus needs, and added up there; no step holds the whole vocabulary.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,19 +24,24 @@ from pyspark.sql import functions as F
 from perilscope.lake import Lake
 from perilscope.sources.inputs import read_input
 
-VOCABULARY = 1 << 16
 #: Counts up to this are discounted.
 DISCOUNTED = 5
 BATCH_BYTES = 24 << 20
 #: Tokens of a batch that are worked on at once, but for a longer text; this bounds memory.
 PART = 1 << 20
-#: Stands for the end of a text; no word has this digest but by chance.
+#: Ranges of digests for each batch; a range holds about a quarter as many as a batch.
+RANGES = 4
+#: Stands for the end of a text, and before its first word; no word has this digest but by chance.
 END = xxhash.xxh64_intdigest(b"\n") - (1 << 63)
+#: Makes a pair's digest from those of its words, which are spread evenly themselves.
+FIRST = np.int64(0x1E3779B97F4A7C15)
 BATCHES = (
     "batch long, words array<long>, learned array<long>,"
     " docs array<long>, held_out array<boolean>, lengths array<int>, tokens binary"
 )
-RARE = 0  # class of all rare words; the last class is the start of a text
+ASKED = "batch long, range int, size int, keys binary, numbers binary"
+#: ``once`` counts each key in one batch only: sum, keys above 0, and keys with a sum of 1, 2 and so on.
+SUMS = "batch long, range int, size int, sums binary, once array<long>"
 
 
 def _lists(*columns: np.ndarray | pa.Array) -> list[pa.Array]:
@@ -42,14 +49,16 @@ def _lists(*columns: np.ndarray | pa.Array) -> list[pa.Array]:
     return [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), pa.array(c)) for c in columns]
 
 
-def packed(tokens: np.ndarray) -> bytes:
-    """32-bit numbers in few bytes: their high bytes, nearly all zero, stand together."""
-    return pa.compress(np.ascontiguousarray(tokens.view(np.uint8).reshape(-1, 4).T), "zstd", asbytes=True)
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers in few bytes: their high bytes, nearly all zero, stand together."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T
+    return pa.compress(np.ascontiguousarray(planes), "zstd", asbytes=True)
 
 
-def unpacked(data: bytes, count: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, 4 * count, "zstd"), np.uint8).reshape(4, count)
-    return np.ascontiguousarray(planes.T).view(np.int32).ravel()
+def unpacked(data: bytes, count: int, kind: type = np.int64) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, size * count, "zstd"), np.uint8).reshape(size, count)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def read_batches(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,155 +104,193 @@ def in_parts(lengths: np.ndarray) -> Iterator[tuple[slice, slice]]:
         yield slice(a, b), slice(starts[a], ends[b - 1])
 
 
-@dataclass(frozen=True)
-class KatzModel:
-    """What every task needs to score a text, besides the counts of its own words and pairs."""
+def _column(batch, name: str) -> np.ndarray:
+    return batch.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
-    classes: np.ndarray  # digests of the words with a class of their own, sorted
-    counts: np.ndarray  # how often each of them was seen
-    total: int  # tokens learned from
-    distinct: int  # distinct ones among them
-    discounts: np.ndarray = None  # by count, up to DISCOUNTED
-    divisor: np.ndarray = None  # of a pair's count, by the first word's class
-    backoff: np.ndarray = None  # weight of the single-word model, by the same
-
-    @property
-    def width(self) -> int:
-        return len(self.classes) + 2
-
-    @property
-    def rare(self) -> tuple[float, float]:
-        """Tokens that are rare words, and the same with half a count more for each and for a new one."""
-        tokens = self.total - int(self.counts.sum())
-        return tokens, tokens + 0.5 * (self.distinct - len(self.classes) + 1)
-
-    @property
-    def single(self) -> np.ndarray:
-        """Probability of each class by itself; the start of a text never follows anything."""
-        weights = np.array([self.rare[1], *self.counts, 0.0])
-        return weights / weights.sum()
-
-    def class_of(self, words: np.ndarray) -> np.ndarray:
-        if not len(self.classes):
-            return np.zeros(len(words), np.int64)
-        place = np.minimum(np.searchsorted(self.classes, words), len(self.classes) - 1)
-        return np.where(self.classes[place] == words, place + 1, RARE)
-
-    def pairs(self, classes: np.ndarray, lengths: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """Class of each token and of the one before it, as one number; ``classes`` are those of the words."""
-        own = classes[tokens]
-        before = np.concatenate([[0], own[:-1]])
-        before[np.cumsum(lengths) - lengths] = self.width - 1
-        return before * self.width + own
 
+class Batch:
+    """The texts of one row of ``BATCHES``."""
 
-def _column(batch, name: str) -> np.ndarray:
-    return batch.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    def __init__(self, row: pa.Table):
+        self.id = row["batch"][0].as_py()
+        self.words, self.lengths, self.held_out = (_column(row, c) for c in ("words", "lengths", "held_out"))
+        self.tokens = unpacked(row["tokens"][0].as_py(), self.lengths.sum(), np.int32)
+
+    def parts(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """Some texts at a time: place of each token's word, of the one before it, and the pair's digest."""
+        for docs, inside in in_parts(self.lengths):
+            own, lengths = self.tokens[inside], self.lengths[docs]
+            before = np.concatenate([own[:1], own[:-1]])
+            before[np.cumsum(lengths) - lengths] = 0
+            yield docs, own, before, self.words[before] * FIRST + self.words[own]
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Digests of the distinct pairs, sorted; the places of both words; how often each is learned from."""
+        found = []
+        for docs, own, before, keys in self.parts():
+            keys, index, place = np.unique(keys, return_index=True, return_inverse=True)
+            used = np.repeat(~self.held_out[docs], self.lengths[docs])
+            found.append((keys, before[index], own[index], np.bincount(place[used], minlength=len(keys))))
+        keys, first, following, learned = map(np.concatenate, zip(*found))
+        keys, index, place = np.unique(keys, return_index=True, return_inverse=True)
+        return keys, first[index], following[index], np.bincount(place, learned).astype(np.int64)
+
+
+def _asked(batch: int, keys: np.ndarray, numbers: np.ndarray, ranges: int) -> pa.RecordBatch:
+    """What a batch adds to each of its sorted ``keys``: a column of ``numbers``."""
+    edges = np.linspace(-(2.0**63), 2.0**63, ranges + 1)[1:-1].astype(np.int64)
+    cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+    rows = [
+        (batch, k, b - a, packed(np.diff(keys[a:b], prepend=np.int64(0))), packed(numbers[:, a:b]))
+        for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b
+    ]
+    return _table(ASKED, zip(*rows))
+
+
+def _table(schema: str, columns: Iterable) -> pa.RecordBatch:
+    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
+    names, types = zip(*[part.split() for part in schema.split(", ")])
+    return pa.RecordBatch.from_arrays([pa.array(c, kinds[t]) for c, t in zip(columns, types)], names)
 
 
-def _summed(table: DataFrame, key: str) -> DataFrame:
-    return table.groupBy(key).agg(F.sum("learned").alias("count")).where("count > 0")
+def _add_up(asked: pa.Table, width: int) -> pa.Table:
+    """Sums over all batches for the keys of one range, given to each batch in the order of its keys.
+
+    A last number is 1 for one of the batches that ask for a key, and 0 for the others.
+    """
+    sizes = asked["size"].to_pylist()
+    keys = np.concatenate([np.cumsum(unpacked(k.as_py(), n)) for k, n in zip(asked["keys"], sizes)])
+    numbers = np.hstack([unpacked(v.as_py(), width * n).reshape(width, n) for v, n in zip(asked["numbers"], sizes)])
+    _, index, place = np.unique(keys, return_index=True, return_inverse=True)
+    sums = np.zeros((width + 1, len(keys)), np.int64)
+    for k, added in enumerate(numbers):
+        sums[k] = np.bincount(place, added).astype(np.int64)[place]
+    sums[-1, index] = 1
+    rows = []
+    for batch, part, n, own in zip(asked["batch"].to_pylist(), asked["range"].to_pylist(), sizes, np.split(sums, np.cumsum(sizes)[:-1], axis=1)):
+        once = own[0][own[-1] == 1]
+        often = np.bincount(once[once <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)[1:]
+        rows.append((batch, part, n, packed(own), [int(once.sum()), int((once > 0).sum()), *often.tolist()]))
+    return pa.Table.from_batches([_table(SUMS, zip(*rows))])
+
+
+def _sums(answers: pa.Table, kind: str, width: int = 1) -> np.ndarray:
+    """The sums that a batch asked for, in the order of its keys."""
+    rows = answers.filter(pc.equal(answers["kind"], kind)).sort_by("range")
+    return np.hstack([unpacked(v.as_py(), (width + 1) * n).reshape(-1, n) for v, n in zip(rows["sums"], rows["size"].to_pylist())])
 
 
-def learn(batches: DataFrame, lake: Lake) -> KatzModel:
-    """Counts words and pairs into ``lake`` (tables ``words`` and ``pairs``) and fits the weights.
+@dataclass(frozen=True)
+class KatzModel:
+    """What every task needs to score a text, besides the sums for its own words and pairs.
 
     Discounts follow Good and Turing; where their counts of counts are too few to give a value
     between 0 and 1, half a count is taken off.  What a context's discounts free goes to its
     unseen successors, in proportion to the single-word model, so all its probabilities add up to one.
     """
-    asked = batches.select(F.explode(F.arrays_zip("words", "learned")).alias("w")).select("w.words", "w.learned")
-    words = lake.replace(_summed(asked.withColumnRenamed("words", "word"), "word"), "model", "words")
-    total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = words.where(F.col("count") * VOCABULARY >= total).orderBy("word").toPandas()
-    model = KatzModel(frequent["word"].to_numpy(np.int64), frequent["count"].to_numpy(np.int64), total, distinct)
-
-    def count_pairs(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r.slice(i, 1) for r in rows for i in range(len(r))):
-            table = pa.Table.from_batches([row])
-            words, lengths, held_out = (_column(table, c) for c in ("words", "lengths", "held_out"))
-            tokens = unpacked(table["tokens"][0].as_py(), lengths.sum())
-            classes, found, learned = model.class_of(words), [], []
-            for docs, inside in in_parts(lengths):
-                pairs, place = np.unique(model.pairs(classes, lengths[docs], tokens[inside]), return_inverse=True)
-                used = np.repeat(~held_out[docs], lengths[docs])
-                found.append(pairs)
-                learned.append(np.bincount(place[used], minlength=len(pairs)))
-            pairs, place = np.unique(np.concatenate(found), return_inverse=True)
-            columns = _lists(pairs, np.bincount(place, np.concatenate(learned)).astype(np.int64))
-            yield pa.RecordBatch.from_arrays([row.column("batch"), *columns], ["batch", "pairs", "learned"])
-
-    rows = batches.select("batch", "words", "held_out", "lengths", "tokens")
-    in_batches = rows.mapInArrow(count_pairs, "batch long, pairs array<long>, learned array<long>")
-    in_batches = lake.replace(in_batches, "model", "pairs_of_batches")
-    asked = in_batches.select(F.explode(F.arrays_zip("pairs", "learned")).alias("p")).select("p.pairs", "p.learned")
-    pairs = lake.replace(_summed(asked.withColumnRenamed("pairs", "pair"), "pair"), "model", "pairs")
-
-    often = {r["count"]: r["n"] for r in pairs.where(F.col("count") <= DISCOUNTED + 1).groupBy("count").agg(F.count(F.lit(1)).alias("n")).collect()}
-    discounts = np.ones(DISCOUNTED + 1)
-    spare = (DISCOUNTED + 1) * often.get(DISCOUNTED + 1, 0) / max(1, often.get(1, 0))
-    for r in range(1, DISCOUNTED + 1):
-        turing = (r + 1) * often.get(r + 1, 0) / (r * max(1, often.get(r, 0)))
-        value = (turing - spare) / (1 - spare) if spare != 1 else 0
-        discounts[r] = value if 0 < value < 1 else (r - 0.5) / r
-
-    # Sums by first word; the single-word probabilities have one row a class.
-    single = batches.sparkSession.createDataFrame(list(enumerate(model.single.tolist())), "next int, p double")
-    kept = F.coalesce(*[F.when(F.col("count") == r, float(d) * r) for r, d in enumerate(discounts) if r], F.col("count"))
-    contexts = (
-        pairs.withColumn("next", (F.col("pair") % model.width).cast("int"))
-        .join(F.broadcast(single), "next")
-        .groupBy(F.floor(F.col("pair") / model.width).cast("int").alias("first"))
-        .agg(F.sum("count").alias("count"), F.sum(kept).alias("kept"), F.sum("p").alias("seen"))
-        .toPandas()
-    )
-    count, kept, seen = (contexts[c].to_numpy(float) for c in ("count", "kept", "seen"))
-    unseen = np.maximum(1 - seen, 0)
-    # Without a discounted successor a context sets half a count aside; without an unseen one it keeps all.
-    full = unseen < 1e-9
-    divisor = np.where(full, kept, np.where(kept < count, count, count + 0.5))
-    weights = np.ones(model.width), np.ones(model.width)
-    weights[0][contexts["first"]] = divisor
-    weights[1][contexts["first"]] = np.where(full, 0, (1 - kept / divisor) / np.where(full, 1, unseen))
-    return KatzModel(model.classes, model.counts, total, distinct, discounts, *weights)
-
-
-def _score(model: KatzModel, batch: pa.Table, answers: pa.Table) -> pa.Table:
-    """Scores of one batch's texts, from the counts that it asked for."""
+
+    total: int  # tokens learned from
+    distinct: int  # distinct ones among them
+    discounts: np.ndarray  # by count, up to DISCOUNTED
+
+    @classmethod
+    def of(cls, total: int, distinct: int, often: list[int]) -> KatzModel:
+        """``often`` says how many pairs were seen once, twice and so on."""
+        discounts = np.ones(DISCOUNTED + 1)
+        spare = (DISCOUNTED + 1) * often[DISCOUNTED] / max(1, often[0])
+        for r in range(1, DISCOUNTED + 1):
+            turing = (r + 1) * often[r] / (r * max(1, often[r - 1]))
+            value = (turing - spare) / (1 - spare) if spare != 1 else 0
+            discounts[r] = value if 0 < value < 1 else (r - 0.5) / r
+        return cls(total, distinct, discounts)
+
+    def single(self, counts: np.ndarray) -> np.ndarray:
+        """Probability of words by themselves: half a count more for each, and for a new one."""
+        return (counts + 0.5) / (self.total + 0.5 * (self.distinct + 1))
+
+    def contexts(self, counts: np.ndarray, successors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Divisor of the counts of pairs that begin with each word, and weight of the single-word model.
+
+        ``successors`` are the sums of ``_successors``.  Without a discounted successor a context
+        sets half a count aside.
+        """
+        r = np.arange(1, DISCOUNTED + 1)
+        freed = (r * (1 - self.discounts[1:])) @ successors[:DISCOUNTED]
+        aside = np.where(freed > 0, freed, 0.5)
+        divisor = counts - freed + aside
+        every = 2 * self.total + self.distinct + 1
+        return divisor, aside / divisor * every / (every - successors[DISCOUNTED])
+
+    def pairs(self, together: np.ndarray, divisor: np.ndarray, backoff: np.ndarray, single: np.ndarray) -> np.ndarray:
+        """Probability of words after others, from the counts of the pairs."""
+        kept = together * self.discounts[np.where(together <= DISCOUNTED, together, 0)]
+        return np.where(together > 0, kept / divisor, backoff * single)
+
+
+def _word_counts(batch: Batch, answers: pa.Table) -> np.ndarray:
+    counts = np.empty(len(batch.words), np.int64)
+    counts[np.argsort(batch.words, kind="stable")] = _sums(answers, "words")[0]
+    return counts
+
+
+def _successors(row: pa.Table, answers: pa.Table, ranges: int) -> pa.Table:
+    """Asks for what follows each word of a batch.
+
+    That is the number of distinct successors seen once with it, twice and so on, and twice the
+    weight of all its successors in the single-word model.
+    """
+    batch = Batch(row)
+    counts, (together, once) = _word_counts(batch, answers), _sums(answers, "pairs")
+    _, first, following, _ = batch.pairs()
+    own = (once == 1) & (together > 0)
+    first, following, together = first[own], following[own], together[own]
+    numbers = [np.bincount(first[together == r], minlength=len(counts)) for r in range(1, DISCOUNTED + 1)]
+    numbers.append(np.bincount(first, 2 * counts[following] + 1, len(counts)).astype(np.int64))
+    order = np.argsort(batch.words, kind="stable")
+    return pa.Table.from_batches([_asked(batch.id, batch.words[order], np.stack(numbers)[:, order], ranges)])
+
+
+def _score(model: KatzModel, row: pa.Table, answers: pa.Table) -> pa.Table:
+    """Scores of one batch's texts, from the sums that it asked for."""
     pa.default_memory_pool().release_unused()  # of the batch before, which the worker would keep
-    words, lengths = _column(batch, "words"), _column(batch, "lengths")
-    tokens = unpacked(batch["tokens"][0].as_py(), lengths.sum())
-    of_pair, place, count = (answers.column(c).to_numpy() for c in ("of_pair", "place", "count"))
-    own = model.class_of(words)
-    seen = np.where(own > 0, np.concatenate([[0], model.counts])[own], 0)
-    seen[place[~of_pair]] = count[~of_pair]
-    parts = list(in_parts(lengths))
-    pairs = np.unique(np.concatenate([np.unique(model.pairs(own, lengths[d], tokens[t])) for d, t in parts]))
-    together = np.zeros(len(pairs), np.int64)
-    together[place[of_pair]] = count[of_pair]
-    first, following = pairs // model.width, pairs % model.width
-    kept = together * model.discounts[np.where(together <= DISCOUNTED, together, 0)]
-    chance = np.log10(np.where(together > 0, kept / model.divisor[first], model.backoff[first] * model.single[following]))
-    rare = np.where(own == RARE, np.log10((seen + 0.5) / model.rare[1]), 0.0)
-    base = np.log10((seen + 0.5) / (model.total + 0.5 * (model.distinct + 1)))
-    known, base_score, score = [], [], []
-    for docs, inside in parts:
-        part, starts = tokens[inside], np.cumsum(lengths[docs]) - lengths[docs]
-        found, at = np.unique(model.pairs(own, lengths[docs], part), return_inverse=True)
-        known.append(np.add.reduceat((seen > 0)[part].astype(np.int64), starts))
-        base_score.append(np.add.reduceat(base[part], starts))
-        score.append(np.add.reduceat(chance[np.searchsorted(pairs, found)][at] + rare[part], starts))
+    batch = Batch(row)
+    counts, together = _word_counts(batch, answers), _sums(answers, "pairs")[0]
+    successors = np.empty((DISCOUNTED + 1, len(counts)), np.int64)
+    successors[:, np.argsort(batch.words, kind="stable")] = _sums(answers, "successors", DISCOUNTED + 1)[:-1]
+    divisor, backoff = model.contexts(counts, successors)
+    single = model.single(counts)
+    pairs, first, following, _ = batch.pairs()
+    chance = np.log10(model.pairs(together, divisor[first], backoff[first], single[following]))
+    base, known, base_score, score = np.log10(single), [], [], []
+    for docs, own, _, keys in batch.parts():
+        starts = np.cumsum(batch.lengths[docs]) - batch.lengths[docs]
+        found, at = np.unique(keys, return_inverse=True)
+        known.append(np.add.reduceat((counts > 0)[own].astype(np.int64), starts))
+        base_score.append(np.add.reduceat(base[own], starts))
+        score.append(np.add.reduceat(chance[np.searchsorted(pairs, found)][at], starts))
     return pa.table({
-        "doc_id": pa.chunked_array([batch.column("docs").combine_chunks().flatten()]),
-        "held_out": _column(batch, "held_out"),
-        "n_tokens": lengths.astype(np.int64),
+        "doc_id": pa.chunked_array([row.column("docs").combine_chunks().flatten()]),
+        "held_out": batch.held_out,
+        "n_tokens": batch.lengths.astype(np.int64),
         "n_known": np.concatenate(known),
-        "train_tokens": np.full(len(lengths), model.total, np.int64),
+        "train_tokens": np.full(len(batch.lengths), model.total, np.int64),
         "base_score": np.concatenate(base_score),
         "score": np.concatenate(score),
     })
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Inside, Spark removes the shuffle files of each step as soon as its result is stored."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def score_texts(docs: DataFrame, held_out: Column, lake: Lake) -> DataFrame:
     """Log10 probability of every text by a model of those that aren't held out.
 
@@ -253,24 +300,39 @@ def score_texts(docs: DataFrame, held_out: Column, lake: Lake) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     batches = lake.replace(rows.mapInArrow(read_batches, BATCHES), "model", "batches")
-    model = learn(batches, lake)
-
-    def asked(table: DataFrame, column: str, key: str, of_pair: bool) -> DataFrame:
-        places = table.select("batch", F.posexplode(column).alias("place", key))
-        counts = lake.read("model", column)
-        if not of_pair:  # those of words with a class are part of the model
-            counts = counts.where(F.col("count") * VOCABULARY < model.total)
-        return places.join(counts, key).select("batch", F.lit(of_pair).alias("of_pair"), "place", "count")
-
-    answers = asked(lake.read("model", "batches"), "words", "word", False).unionAll(
-        asked(lake.read("model", "pairs_of_batches"), "pairs", "pair", True)
-    )
-    return (
-        batches.drop("learned").groupBy("batch").cogroup(answers.groupBy("batch"))
-        .applyInArrow(
-            lambda batch, counts: _score(model, batch, counts),
-            "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
-        )
+    ranges = RANGES * max(1, batches.count())
+
+    def words(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (pa.Table.from_batches([r.slice(i, 1)]) for r in rows for i in range(len(r))):
+            digests, learned = _column(row, "words"), _column(row, "learned")
+            order = np.argsort(digests, kind="stable")
+            yield _asked(row["batch"][0].as_py(), digests[order], learned[None, order], ranges)
+
+    def pairs(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (pa.Table.from_batches([r.slice(i, 1)]) for r in rows for i in range(len(r))):
+            batch = Batch(row)
+            keys, _, _, learned = batch.pairs()
+            yield _asked(batch.id, keys, learned[None], ranges)
+
+    def add_up(asked: DataFrame, kind: str, width: int = 1) -> DataFrame:
+        return lake.replace(asked.groupBy("range").applyInArrow(lambda rows: _add_up(rows, width), SUMS), "model", kind)
+
+    def with_answers(*kinds: str):
+        answers = [lake.read("model", k).select("batch", F.lit(k).alias("kind"), "range", "size", "sums") for k in kinds]
+        return texts.groupBy("batch").cogroup(reduce(DataFrame.unionAll, answers).groupBy("batch"))
+
+    texts = batches.drop("learned")
+    with _shuffles_removed(docs.sparkSession):
+        of_words = add_up(batches.select("batch", "words", "learned").mapInArrow(words, ASKED), "words")
+        of_pairs = add_up(texts.drop("docs").mapInArrow(pairs, ASKED), "pairs")
+        total, distinct = of_words.select(*[F.coalesce(F.sum(F.col("once")[k]), F.lit(0)) for k in range(2)]).first()
+        often = of_pairs.select(*[F.coalesce(F.sum(F.col("once")[k + 2]), F.lit(0)) for k in range(DISCOUNTED + 1)]).first()
+        successors = with_answers("words", "pairs").applyInArrow(lambda row, answers: _successors(row, answers, ranges), ASKED)
+        add_up(successors, "successors", DISCOUNTED + 1)
+    model = KatzModel.of(total, distinct, list(often))
+    return with_answers("words", "pairs", "successors").applyInArrow(
+        lambda row, answers: _score(model, row, answers),
+        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )
 
 

@@ -164,15 +164,50 @@ def test_language_model_adds_up_and_scores(spark, docs, texts, lake):
         base = sum(np.log10((counts[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in own)
         assert got[i].base_score == pytest.approx(base) and got[i].n_known == sum(counts[w] > 0 for w in own)
         assert np.isfinite(got[i].score) and got[i].score < 0
-    model = language_model.learn(lake.read("model", "batches"), lake)
-    pairs = {r.pair: r["count"] for r in lake.read("model", "pairs").collect()}
-    for first in range(1, model.width, 7):
-        chances = []
-        for following in range(model.width - 1):
-            n = pairs.get(first * model.width + following, 0)
-            kept = n * model.discounts[n if n <= language_model.DISCOUNTED else 0]
-            chances.append(kept / model.divisor[first] if n else model.backoff[first] * model.single[following])
-        assert sum(chances) == pytest.approx(1)
+    chance = katz([(text or "") for i, text in [*enumerate(texts), (None, "no id")] if i is None or i % 5 != 1])
+    for i, text in enumerate(texts):
+        own = [None, *(text or "").encode().lower().split(), None]
+        assert got[i].score == pytest.approx(sum(np.log10(chance(a, b)) for a, b in zip(own, own[1:])))
+    for first in [None, b"never seen", *list(counts)[1::7]]:
+        assert sum(chance(first, b) for b in [*counts, b"never seen"]) == pytest.approx(1)
+
+
+def katz(texts):
+    """Probability of a word after another, counted in plain Python."""
+    chains = [[None, *text.encode().lower().split(), None] for text in texts]
+    pairs = Counter(pair for chain in chains for pair in zip(chain, chain[1:]))
+    words, contexts, after = Counter(), Counter(), {}
+    for (a, b), n in pairs.items():
+        words[b] += n
+        contexts[a] += n
+        after.setdefault(a, {})[b] = n
+    often = Counter(pairs.values())
+    discounts, spare = {}, 6 * often[6] / often[1]
+    for r in range(1, 6):
+        value = ((r + 1) * often[r + 1] / (r * max(1, often[r])) - spare) / (1 - spare)
+        discounts[r] = value if 0 < value < 1 else (r - 0.5) / r
+
+    def single(b):
+        return (words[b] + 0.5) / (sum(words.values()) + 0.5 * (len(words) + 1))
+
+    left = {}
+    for a, seen in after.items():
+        kept = sum(n * discounts.get(n, 1) for n in seen.values())
+        divisor = contexts[a] if kept < contexts[a] else contexts[a] + 0.5
+        left[a] = divisor, (1 - kept / divisor) / (1 - sum(map(single, seen)))
+
+    def chance(a, b):
+        n, (divisor, backoff) = pairs[a, b], left.get(a, (1, 1))
+        return n * discounts.get(n, 1) / divisor if n else backoff * single(b)
+
+    return chance
+
+
+def test_pairs_of_rare_words_count(spark, lake):
+    rows = [(0, "often " * 150_000), (1, "amber birch"), (2, "cedar dune"), (3, "amber birch"), (4, "amber dune")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.score for r in language_model.score_texts(docs, docs.doc_id >= 3, lake).collect()}
+    assert got[3] > got[4] + 1
 
 
 def test_pieces_match_the_library(docs, texts):
