@@ -140,6 +140,13 @@ def test_repeated_passages(spark, lake):
     assert cut[2] == text[: found[0].start] and cut[1] == rows[0][1] and cut[4] is None
 
 
+def test_short_lines_seen_before_go(spark, lake):
+    rows = [(1, "Read more\nIt rained. The sun came out.\n!!!"), (2, "New here.\n read  MORE\n!!!\nIt rained. Then it froze.\nRead more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = passage_dedup.repeated_passages(docs, lake).orderBy("start").collect()
+    assert [(rows[1][1][r.start : r.end], r.n_words, r.first_doc_id) for r in found] == [(" read  MORE\n!!!", 3, 1), ("Read more", 2, 1)]
+
+
 def test_quality_counts(docs, texts, lake):
     got = {r.doc_id: r for r in text_quality.judge(docs, lake).collect()}
     for i, text in enumerate(texts):
