@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perilscope.lake import Lake
@@ -33,16 +33,27 @@ SAMPLE = 20_000
 def candidates(docs: DataFrame) -> DataFrame:
     """Possible secrets of every text: ``doc_key, doc_id, start, value`` and the features.
 
-    A value that a text repeats is one candidate, at its first place (``start``, from 0).  Null
-    and empty texts have none.  ``doc_key`` is the id, or a hash of the text where it is missing.
+    Every place of a value is a candidate of its own (``start``, from 0).  Null and empty texts
+    have none.  ``doc_key`` is the id, or a hash of the text where it is missing.
     """
+    # What stands between the values gives their places: each starts where the one before and that text end.
+    places = F.aggregate(
+        F.arrays_zip(
+            F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("value"),
+            F.split("text", CANDIDATE, -1).alias("between"),
+        ),
+        F.struct(F.lit(0).alias("end"), F.expr("cast(array() as array<struct<start: int, value: string>>)").alias("found")),
+        lambda so_far, part: F.struct(
+            (so_far["end"] + F.length(part["between"]) + F.coalesce(F.length(part["value"]), F.lit(0))).alias("end"),
+            F.when(part["value"].isNull(), so_far["found"]).otherwise(
+                F.array_append(so_far["found"], F.struct((so_far["end"] + F.length(part["between"])).alias("start"), part["value"].alias("value")))
+            ).alias("found"),
+        ),
+        lambda so_far: so_far["found"],
+    )
     found = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("doc_key"),
-        "doc_id",
-        "text",
-        F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))).alias("value"),
+        F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("doc_key"), "doc_id", "text", F.inline(places)
     )
-    found = found.withColumn("start", F.expr("locate(value, text) - 1"))
     found = found.select(
         "doc_key", "doc_id", "start", "value",
         F.expr("substring(text, greatest(start - 39, 1), least(start, 40))").alias("before"),
@@ -102,9 +113,15 @@ def judge(findings: DataFrame, forest: RandomForestClassificationModel | None) -
 
 
 def scan(docs: DataFrame, lake: Lake) -> DataFrame:
-    """Every candidate of ``docs`` with the forest's verdict, learned from assumed labels."""
+    """Every candidate of ``docs`` with the forest's verdict, learned from assumed labels.
+
+    A value that is a secret at one place of a text is one at all its places there, so each has
+    the highest probability among them.
+    """
     findings = lake.replace(with_assumed_labels(candidates(docs)), "secrets", "candidates")
-    return judge(findings, grow(findings))
+    same = Window.partitionBy("doc_key", "value")
+    judged = judge(findings, grow(findings))
+    return judged.withColumns({c: F.max(c).over(same) for c in ("probability", "is_secret")})
 
 
 def mask_secrets(docs: DataFrame, lake: Lake, mask: str = "<secret>") -> DataFrame:

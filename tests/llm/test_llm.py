@@ -263,6 +263,18 @@ def test_secrets_are_masked(spark, lake):
     assert masked[50] is None and masked[52] == rows[-1][1] and KEY not in masked[None]
 
 
+def test_every_place_of_a_secret_counts(spark, lake):
+    # Made-up keys; in the last text one stands in plain prose and in a path first.
+    rows = [(i, f'text {i} token = "{KEY[i % 30:]}{KEY[:i % 30]}" and 41228596416{i:05}') for i in range(40)]
+    text = f'{KEY} é 日本 and /{KEY}/ then token = "{KEY}" 4122859641600003'
+    docs = spark.createDataFrame([*rows, (50, text)], "doc_id long, text string")
+    places = [m.start() for m in re.finditer(KEY, text)]
+    found = secret_scan.candidates(docs).where("doc_id = 50").orderBy("start").collect()
+    assert [(r.start, r.value) for r in found] == [(m.start(), m[0]) for m in re.finditer(r"[0-9a-z/]{16,}", text)]
+    secrets = secret_scan.scan(docs, lake).where("doc_id = 50 and is_secret").collect()
+    assert places[-1] in {r.start for r in secrets} and places[0] in {r.start for r in secrets}
+
+
 def test_empty_tables(spark, docs, lake):
     none = docs.limit(0)
     assert exact_dedup.copies_of(none, exact_dedup.new_index(spark, lake), lake).count() == 0
