@@ -26,7 +26,7 @@ DICTIONARY = (
     "version|release|build|example|sample|model|table|report|block|class|node|path|home|lib|src|doc|img"
 )
 FEATURES = ("length", "digits", "letters", "variety", "changes", "in_dictionary", "slashes", "in_path", "named", "assigned", "quoted")
-#: Labelled findings that the forest is grown from, at most.
+#: Labelled findings of each label that the forest is grown from, at most.
 SAMPLE = 20_000
 
 
@@ -90,12 +90,16 @@ def with_assumed_labels(findings: DataFrame) -> DataFrame:
 
 
 def grow(labelled: DataFrame, sample: int = SAMPLE, trees: int = 20) -> RandomForestClassificationModel | None:
-    """A forest from findings with a ``label``, up to ``sample`` of them; None without both labels.
+    """A forest from findings with a ``label``, up to ``sample`` of each; None without both labels.
 
-    They are taken in the order of a hash of their value, so copies of one finding stay together.
+    They are taken in the order of a hash of their value.  Copies of a finding count once, so
+    a value that stands in many texts doesn't crowd out the others.
     """
-    known = labelled.where("label is not null").select("value", "label", *FEATURES)
-    chosen = known.orderBy(F.xxhash64("value"), *FEATURES).limit(sample)
+    known = labelled.where("label is not null").select("value", "label", *FEATURES).distinct()
+    harmless, secret = (
+        known.where(F.col("label") == label).orderBy(F.xxhash64("value"), *FEATURES).limit(sample) for label in (0, 1)
+    )
+    chosen = harmless.unionAll(secret)
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(chosen).select("label", "features")
     if rows.select("label").distinct().count() < 2:
         return None

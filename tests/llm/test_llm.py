@@ -275,6 +275,13 @@ def test_every_place_of_a_secret_counts(spark, lake):
     assert places[-1] in {r.start for r in secrets} and places[0] in {r.start for r in secrets}
 
 
+def test_copies_leave_room_for_other_findings(spark):
+    # Made-up keys, each found many times.
+    rows = [(value, float(label), *[float(label)] * len(secret_scan.FEATURES)) for label, value in enumerate([KEY, KEY[::-1]]) for _ in range(20)]
+    labelled = spark.createDataFrame(rows, ["value", "label", *secret_scan.FEATURES])
+    assert secret_scan.grow(labelled, sample=10, trees=2) is not None
+
+
 def test_empty_tables(spark, docs, lake):
     none = docs.limit(0)
     assert exact_dedup.copies_of(none, exact_dedup.new_index(spark, lake), lake).count() == 0
