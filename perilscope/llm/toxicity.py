@@ -25,7 +25,9 @@ WORD = re.compile(r"\w[\w'-]*")
 SENTENCE = re.compile(r"[^.!?\n]+")
 #: Toxic documents that the model learns from, at most; of harmless ones it takes up to three times as many.
 SAMPLE = 1500
-#: Sentences without a toxic word that it learns from, at most.
+#: Words of a chain that it learns from, at most; longer sentences make several chains.
+CHAIN = 200
+#: Chains without a toxic word that it learns from, at most.
 PLAIN_SENTENCES = 20_000
 
 VERDICT = StructType([
@@ -144,9 +146,10 @@ def fit(documents: list[tuple[str, int]], toxic_share: float, passes: int = 60)
     marked, plain = [], []
     for text, _ in documents:
         for sentence in SENTENCE.findall(text.lower()):
-            words = WORD.findall(sentence)[:200]
-            if words:
-                (plain if lexicon.isdisjoint(words) else marked).append(words)
+            words = WORD.findall(sentence)
+            for k in range(0, len(words), CHAIN):
+                chain = words[k : k + CHAIN]
+                (plain if lexicon.isdisjoint(chain) else marked).append(chain)
     sentences = sorted(marked + plain[:: max(1, len(plain) // PLAIN_SENTENCES)], key=len)
     seen = Counter(w for words in sentences for w in words)
     ids = {w: i + 1 for i, w in enumerate(w for w, n in seen.items() if n >= 4)}

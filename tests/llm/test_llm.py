@@ -246,6 +246,15 @@ def test_toxic_spans():
     assert model.score(model.spans("")) < 0.5
 
 
+def test_toxic_words_late_in_a_long_sentence_are_learned():
+    # Made-up words; texts without a stop.
+    rng = random.Random(6)
+    words = ["tree", "house", "river", "walks", "slowly", "green", "stone", "bird"]
+    texts = [(" ".join(rng.choices(words, k=250) + ["blorp"] * (k % 4 == 0) + rng.choices(words, k=5)), int(k % 4 == 0)) for k in range(200)]
+    model = toxicity.fit(texts, 0.25)
+    assert [(a, b) for a, b, _ in model.spans("green blorp river")] == [(6, 11)]
+
+
 def test_copies_of_a_toxic_text_tie_only_its_toxic_word():
     # Made-up words; one toxic text has a hundred near copies.
     clean = [(f"plain{i} text{i} of{i} no harm{i}", 0) for i in range(300)]
