@@ -10,7 +10,7 @@ strings are neighbours.
 
 from __future__ import annotations
 
-import hashlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -33,7 +33,7 @@ CORE = 200
 #: Symbols sorted in one suffix array, and pieces of one core that are sorted together.
 SYMBOLS, TOGETHER = 1 << 18, 1 << 10
 
-ANCHORS = "doc_id long, first int, last int, at int, core long, around long"
+ANCHORS = "doc_id long, first int, last int, at int, core long, around long, times int"
 PIECES = "core long, part int, parts int, doc_id long, first int, starts int, before binary, after binary"
 FOUND = "doc_id long, start int, end int, window binary"
 
@@ -57,25 +57,47 @@ def _signed(digest: int) -> int:
     return digest - (1 << 63)
 
 
-def _string_starts(text: bytes) -> Iterator[tuple[int, int, int, int, int]]:
-    """Ranges of string starts with one anchor: ``first, last, at, core, around``.
+def _string_starts(text: bytes) -> Iterator[tuple[int, int, int, int, int, int]]:
+    """Ranges of string starts with one anchor: ``first, last, at, core, around, times``.
 
     ``core`` is the digest of the text at the anchor, ``around`` of all strings that start in the
-    range together.  A start whose string holds no anchor's core stands alone, with the digest of
-    its string as both.
+    range together.  Starts whose strings hold no anchor's core, as in text that repeats itself at
+    short distance, have the digest of their string as both.
     """
     final, start = len(text) - LENGTH, 0
+    alone: list[int] = []
     for at in [*anchors(text).tolist(), final + LENGTH]:
         first, last = max(start, at + CORE - LENGTH), min(at, final)
-        for alone in range(start, min(first, final + 1)):
-            digest = _signed(xxhash.xxh3_64_intdigest(text[alone:alone + LENGTH]))
-            yield alone, alone, alone, digest, digest
+        alone += range(start, min(first, final + 1))
         if first <= last:
-            core = xxhash.xxh3_64_intdigest(text[at:at + CORE])
-            yield first, last, at, _signed(core), _signed(xxhash.xxh3_64_intdigest(text[first:last + LENGTH]))
+            core, around = text[at:at + CORE], text[first:last + LENGTH]
+            yield first, last, at, *(_signed(xxhash.xxh3_64_intdigest(part)) for part in (core, around)), 1
         start = last + 1
         if start > final:
-            return
+            break
+    yield from _without_anchor(text, alone)
+
+
+def _without_anchor(text: bytes, starts: list[int]) -> Iterator[tuple[int, int, int, int, int, int]]:
+    """Each distinct string that begins at ``starts`` once, and ranges of starts whose strings the text repeats."""
+    digests = [_signed(xxhash.xxh3_64_intdigest(text[at:at + LENGTH])) for at in starts]
+    times = Counter(digests)
+    for digest, at in dict(zip(reversed(digests), reversed(starts))).items():
+        yield at, at, at, digest, digest, times[digest]
+    for first, last in _runs(at for at, digest in zip(starts, digests) if times[digest] > 1):
+        digest = _signed(xxhash.xxh3_64_intdigest(text[first:last + LENGTH], 1))
+        yield first, last, first, digest, digest, 2
+
+
+def _runs(places: Iterable[int]) -> list[list[int]]:
+    """First and last of each run of consecutive numbers in ascending ``places``."""
+    runs: list[list[int]] = []
+    for at in places:
+        if runs and at == runs[-1][1] + 1:
+            runs[-1][1] = at
+        else:
+            runs.append([at, at])
+    return runs
 
 
 def _batches(rows: Iterable[tuple], schema: pa.Schema, size: int = 50_000) -> Iterator[pa.RecordBatch]:
@@ -129,24 +151,24 @@ def _equal_strings(pieces: list[tuple]) -> Iterator[tuple]:
         owner.update((len(text) + k, (doc, first + k, core, parts)) for k in range(starts))
         text += [*before, 256 + cores.setdefault(core, len(cores)), *after]
     symbols = np.array(text, np.uint32).tobytes()
-    previous, fresh = None, True
+    repeated: dict[int, list[int]] = {}
+    previous = held = None
     for at in suffix_array(text):
         if at not in owner:
             continue
         doc, start, core, parts = owner[at]
-        window = symbols[4 * at:4 * (at + size)]
-        if window == previous:
-            if fresh:
-                yield (*held, None)
-            yield doc, start, start + LENGTH, None
-            fresh = False
-        else:
-            previous, fresh, held = window, True, (doc, start, start + LENGTH)
-            if parts > 1:
-                own = np.frombuffer(window, np.uint32)
-                digest = xxhash.xxh3_128(np.minimum(own, 256).astype(np.uint16).tobytes())
-                digest.update(core.to_bytes(8, "little", signed=True))
-                yield *held, digest.digest()
+        string = symbols[4 * at:4 * (at + size)]
+        if string == previous:
+            for same_doc, same_start in filter(None, (held, (doc, start))):
+                repeated.setdefault(same_doc, []).append(same_start)
+            held = None
+            continue
+        previous, held = string, (doc, start)
+        if parts > 1:
+            own = np.minimum(np.frombuffer(string, np.uint32), 256).astype(np.uint16).tobytes()
+            yield doc, start, start + LENGTH, xxhash.xxh3_128_digest(own + core.to_bytes(8, "little", signed=True))
+    for doc, starts in repeated.items():
+        yield from ((doc, first, last + LENGTH, None) for first, last in _runs(sorted(starts)))
 
 
 def equal_strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,13 +194,13 @@ def repeated_strings(docs: DataFrame, lake: Lake) -> DataFrame:
     ``docs`` has ``doc_id`` and binary ``text``.  Ranges may overlap.
     """
     starts = lake.replace(docs.where("doc_id is not null").mapInArrow(anchored_starts, ANCHORS), "repeats", "starts")
-    often = starts.groupBy("core").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    shared = lake.replace(look_up(starts, often, ["core"], "times"), "repeats", "shared")
+    often = starts.groupBy("core").agg(F.sum("times").alias("times")).where("times > 1")
+    shared = lake.replace(look_up(starts, often.withColumnRenamed("times", "rows"), ["core"], "rows"), "repeats", "shared")
 
     one = F.min(F.struct("doc_id", "first", "last", "at")).alias("one")
-    kinds = lake.replace(shared.groupBy("core", "around").agg(F.count(F.lit(1)).alias("times"), one), "repeats", "kinds")
-    alike = kinds.where("times > 1").select("core", "around", "times")
-    whole = look_up(shared, alike, ["core", "around"], "times").selectExpr("doc_id", "first start", f"last + {LENGTH} end")
+    kinds = lake.replace(shared.groupBy("core", "around").agg(F.sum("times").alias("times"), one), "repeats", "kinds")
+    alike = kinds.where("times > 1").selectExpr("core", "around", "times rows")
+    whole = look_up(shared, alike, ["core", "around"], "rows").selectExpr("doc_id", "first start", f"last + {LENGTH} end")
 
     # One of each kind is enough to compare with the other kinds of its core.
     several = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
