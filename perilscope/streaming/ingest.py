@@ -1,13 +1,14 @@
 """Feed ingestion with Structured Streaming: landed files -> bronze -> silver.
 
-Bronze reads only new payload files (one multi-line JSON document each) with a
-declared schema that may gain fields, and appends one row per file with its lineage
-(``_ingest_file``, ``_ingest_timestamp``) and the ``year``/``month``/``day`` of its
-folder.  Silver reads new bronze rows as a second stream, explodes the features,
-flattens them and drops rows failing the quality gate, counting the failures per
-expectation as observed metrics.  Each hop has its own checkpoint, so a stopped job
-resumes where it left off and never reads a file twice.  Runs use
-``trigger(availableNow=True)``: process what has arrived, then stop.
+Bronze reads only new payload files (one JSON document each) and appends one row per
+file: the whole document as a variant, its lineage (``_ingest_file``,
+``_ingest_timestamp``) and the ``year``/``month``/``day`` of its folder.  A second
+stream adds the documents' fields to the feed's saved schema, by which bronze is read.
+Silver reads new bronze rows as a third stream, explodes the features, flattens them and
+drops rows failing the quality gate, counting the failures per expectation as observed
+metrics.  Each stream has its own checkpoint, so a stopped job resumes where it left off
+and never reads a file twice.  Runs use ``trigger(availableNow=True)``: process what has
+arrived, then stop.
 """
 
 from __future__ import annotations
@@ -35,10 +36,12 @@ from perilscope.plans.feeds import (
 )
 from perilscope.sources.inputs import read_input
 from perilscope.sources.payloads import ALERTS, QUAKES, feed_root, land_payloads, payload_schema
-from perilscope.streaming.schema_evolution import evolve_schema, saved_schema
+from perilscope.streaming.schema_evolution import leaf_fields, read_documents, saved_schema, start_schema
 
-FOLDER_COLUMNS = [T.StructField(name, T.IntegerType()) for name in ("year", "month", "day")]
-LINEAGE_COLUMNS = [T.StructField("_ingest_file", T.StringType()), T.StructField("_ingest_timestamp", T.TimestampType())]
+FOLDER_COLUMNS = "year int, month int, day int"
+BRONZE_COLUMNS = f"document variant, {FOLDER_COLUMNS}, _ingest_file string, _ingest_timestamp timestamp"
+# Files are found by their names however old they are: one copied in late keeps its old date.
+MAX_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -71,43 +74,60 @@ def _checkpoint(lake: Lake, name: str) -> str:
     return f"{lake.root}/_checkpoints/{name}"
 
 
-def bronze_schema(payload: T.StructType) -> T.StructType:
-    return T.StructType(list(payload.fields) + FOLDER_COLUMNS + LINEAGE_COLUMNS)
+def _trigger(interval: str | None) -> dict:
+    return {"processingTime": interval} if interval else {"availableNow": True}
 
 
-def _trigger(writer, interval: str | None):
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+def _bronze_stream(spark: SparkSession, lake: Lake, feed: Feed) -> DataFrame:
+    return spark.readStream.schema(BRONZE_COLUMNS).parquet(lake.path("bronze", feed.bronze))
 
 
 def start_bronze(spark: SparkSession, lake: Lake, landing_root: str, feed: Feed,
                  max_files_per_trigger: int | None = None, archive_dir: str | None = None,
                  interval: str | None = None) -> StreamingQuery:
-    """Start the landed-files -> bronze stream of one feed (schema evolved first).
+    """Start the landed-files -> bronze stream of one feed.
 
-    With ``archive_dir`` files are moved there once a batch has committed them, so the
+    A file that holds no JSON document gives a row with a NULL one.  With
+    ``archive_dir`` files are moved there once a batch has committed them, so the
     source lists only the files still to read however long the feed has run.  With
     ``interval`` (such as ``"15 minutes"``) the stream keeps running and picks up new
     files at that pace; without it, it reads what has landed and stops.
     """
     feed_dir = feed_root(landing_root, feed.kind)
     make_dirs(spark, feed_dir)  # a new deployment may start before its first payload lands
-    payload = evolve_schema(spark, lake, feed.kind, feed_dir, payload_schema(feed.kind))
-    reader = spark.readStream.schema(T.StructType(list(payload.fields) + FOLDER_COLUMNS)).option("multiLine", True)
+    reader = spark.readStream.schema(f"value string, {FOLDER_COLUMNS}").option("wholetext", True)
+    reader = reader.option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    stream = reader.json(feed_dir).withColumns(
-        {"_ingest_file": F.col("_metadata.file_path"), "_ingest_timestamp": F.current_timestamp()}
+    stream = reader.format("text").load(feed_dir).select(
+        F.try_parse_json("value").alias("document"), "year", "month", "day",
+        F.col("_metadata.file_path").alias("_ingest_file"), F.current_timestamp().alias("_ingest_timestamp"),
     )
     lake.create_namespace("bronze")
     writer = stream.writeStream.format("parquet").option("checkpointLocation", _checkpoint(lake, feed.bronze))
-    return _trigger(writer, interval).start(lake.path("bronze", feed.bronze))
+    return writer.trigger(**_trigger(interval)).start(lake.path("bronze", feed.bronze))
+
+
+def start_feed_schema(spark: SparkSession, lake: Lake, feed: Feed, interval: str | None = None,
+                      seed: T.StructType | None = None) -> StreamingQuery:
+    """Start the stream that grows one feed's saved schema by what bronze stores (see ``start_bronze`` for ``interval``)."""
+    checkpoint = _checkpoint(lake, f"{feed.kind}_schema")
+    stored = _bronze_stream(spark, lake, feed)
+    return start_schema(stored, lake, feed.kind, checkpoint, seed or payload_schema(feed.kind), _trigger(interval))
+
+
+def bronze_table(bronze: DataFrame, payload: T.StructType) -> DataFrame:
+    """Bronze rows with the fields of ``payload`` as columns in place of the stored document."""
+    typed = bronze.withColumn("document", read_documents("document", payload))
+    fields = [F.col("document").getField(name).alias(name) for name in payload.fieldNames()]
+    return typed.select(*fields, *[c for c in bronze.columns if c != "document"])
 
 
 def silver_frame(bronze: DataFrame, feed: Feed, metric_name: str | None = None) -> DataFrame:
     """Gated silver rows of bronze rows (batch or stream), with ``_ingest_timestamp``."""
-    exploded = explode_features(bronze, ["_ingest_timestamp"])
+    exploded = explode_features(bronze_table(bronze, payload_schema(feed.kind)), ["_ingest_timestamp"])
     flat = feed.flatten(exploded, ["_ingest_timestamp"])
     if metric_name:
         flat = observe_failures(flat, metric_name, feed.expectations)
@@ -117,30 +137,29 @@ def silver_frame(bronze: DataFrame, feed: Feed, metric_name: str | None = None)
 def quarantine_frame(bronze: DataFrame, feed: Feed) -> DataFrame:
     """Sightings that the silver gate drops, with all their columns, their place and the failed expectations."""
     origin = ["_ingest_file", "_ingest_timestamp"]
-    flat = feed.flatten(explode_features(bronze, origin), [*origin, "pos"])
+    features = explode_features(bronze_table(bronze, payload_schema(feed.kind)), origin)
+    flat = feed.flatten(features, [*origin, "pos"])
     return flat.withColumn("failed_checks", failed_expectations(feed.expectations)).where(F.size("failed_checks") > 0)
 
 
 def start_quarantine(spark: SparkSession, lake: Lake, feed: Feed, interval: str | None = None) -> StreamingQuery:
     """Start the stream that keeps what the silver gate of one feed drops (see ``start_bronze`` for ``interval``)."""
-    payload = saved_schema(spark, lake, feed.kind)
-    bronze = spark.readStream.schema(bronze_schema(payload)).parquet(lake.path("bronze", feed.bronze))
+    bronze = _bronze_stream(spark, lake, feed)
     lake.create_namespace("quarantine")
     writer = quarantine_frame(bronze, feed).writeStream.format("parquet")
     writer = writer.option("checkpointLocation", _checkpoint(lake, feed.quarantine))
-    return _trigger(writer, interval).start(lake.path("quarantine", feed.quarantine))
+    return writer.trigger(**_trigger(interval)).start(lake.path("quarantine", feed.quarantine))
 
 
 def start_silver(spark: SparkSession, lake: Lake, feed: Feed, interval: str | None = None) -> StreamingQuery:
     """Start the bronze -> silver stream of one feed (see ``start_bronze`` for ``interval``)."""
-    payload = saved_schema(spark, lake, feed.kind)
-    bronze = spark.readStream.schema(bronze_schema(payload)).parquet(lake.path("bronze", feed.bronze))
+    bronze = _bronze_stream(spark, lake, feed)
     lake.create_namespace("silver")
     writer = (
         silver_frame(bronze, feed, metric_name=f"{feed.kind}_gate").writeStream.format("parquet")
         .option("checkpointLocation", _checkpoint(lake, feed.silver))
     )
-    return _trigger(writer, interval).start(lake.path("silver", feed.silver))
+    return writer.trigger(**_trigger(interval)).start(lake.path("silver", feed.silver))
 
 
 def gate_failures(query: StreamingQuery, metric_name: str) -> dict[str, int]:
@@ -155,6 +174,21 @@ def gate_failures(query: StreamingQuery, metric_name: str) -> dict[str, int]:
     return totals
 
 
+def run_bronze(spark: SparkSession, lake: Lake, landing_root: str, kinds: tuple[str, ...] = (QUAKES, ALERTS),
+               max_files_per_trigger: int | None = None, archive_root: str | None = None,
+               seeds: dict[str, T.StructType] | None = None) -> None:
+    """Store what has landed of the given feeds in bronze, and add its fields to their saved schemas."""
+    bronzes = [
+        start_bronze(spark, lake, landing_root, FEEDS[k], max_files_per_trigger,
+                     f"{archive_root.rstrip('/')}/{k}" if archive_root else None)
+        for k in kinds
+    ]
+    for query in bronzes:
+        query.awaitTermination()
+    for query in [start_feed_schema(spark, lake, FEEDS[k], seed=(seeds or {}).get(k)) for k in kinds]:
+        query.awaitTermination()
+
+
 def run_ingest(spark: SparkSession, lake: Lake, landing_root: str, kinds: tuple[str, ...] = (QUAKES, ALERTS),
                max_files_per_trigger: int | None = None, archive_root: str | None = None,
                quarantine: bool = False) -> dict[str, dict[str, int]]:
@@ -164,13 +198,7 @@ def run_ingest(spark: SparkSession, lake: Lake, landing_root: str, kinds: tuple[
     ``quarantine``, sightings that the silver gate drops are kept in a table with the
     reasons.  Returns the gate failures of this run per feed.
     """
-    bronzes = [
-        start_bronze(spark, lake, landing_root, FEEDS[k], max_files_per_trigger,
-                     f"{archive_root.rstrip('/')}/{k}" if archive_root else None)
-        for k in kinds
-    ]
-    for query in bronzes:
-        query.awaitTermination()
+    run_bronze(spark, lake, landing_root, kinds, max_files_per_trigger, archive_root)
     silvers = {k: start_silver(spark, lake, FEEDS[k]) for k in kinds}
     rejected = [start_quarantine(spark, lake, FEEDS[k]) for k in kinds] if quarantine else []
     failures = {}
@@ -184,18 +212,20 @@ def run_ingest(spark: SparkSession, lake: Lake, landing_root: str, kinds: tuple[
 
 def start_continuous_ingest(spark: SparkSession, lake: Lake, landing_root: str, interval: str = "15 minutes",
                             kinds: tuple[str, ...] = (QUAKES, ALERTS)) -> list[StreamingQuery]:
-    """Start both hops of each feed as long-running streams; returns the running queries.
+    """Start all streams of each feed as long-running ones; returns the running queries.
 
-    The bronze stream must exist before silver reads it, so each feed's bronze query
-    first handles what has landed; afterwards both hops trigger every ``interval``.
+    The bronze stream must exist before others read it, so each feed's bronze query
+    first handles what has landed; afterwards all trigger every ``interval``.
     They use the same checkpoints as ``run_ingest``, so the two modes can alternate.
-    A payload schema that gains fields is picked up when the streams are restarted.
+    Fields that appear while the streams run are in bronze at once, and in its columns
+    from the next trigger on.
     """
     queries = []
     for kind in kinds:
         bronze = start_bronze(spark, lake, landing_root, FEEDS[kind], interval=interval)
         bronze.processAllAvailable()
-        queries += [bronze, start_silver(spark, lake, FEEDS[kind], interval=interval)]
+        others = [start(spark, lake, FEEDS[kind], interval=interval) for start in (start_feed_schema, start_silver)]
+        queries += [bronze, *others]
     return queries
 
 
@@ -205,12 +235,15 @@ def land(spark: SparkSession, lake: Lake, landing_root: str, payloads: DataFrame
 
 
 def read_feed_table(spark: SparkSession, lake: Lake, kind: str, layer: str) -> DataFrame:
-    """A feed's bronze, silver or quarantine table under its known schema (empty when nothing was ingested)."""
-    feed = FEEDS[kind]
-    bronze = bronze_schema(saved_schema(spark, lake, kind))
-    frames = {"silver": silver_frame, "quarantine": quarantine_frame}
-    schema = frames[layer](spark.createDataFrame([], bronze), feed).schema if layer in frames else bronze
-    return spark.read.schema(schema).parquet(lake.path(layer, f"{kind}_{layer}"))
+    """A feed's bronze, silver or quarantine table (empty when nothing was ingested).
+
+    Bronze has a column for every field that any of its documents is known to have.
+    """
+    feed, path = FEEDS[kind], lake.path(layer, f"{kind}_{layer}")
+    if layer == "bronze":
+        return bronze_table(spark.read.schema(BRONZE_COLUMNS).parquet(path), saved_schema(spark, lake, kind))
+    frame = {"silver": silver_frame, "quarantine": quarantine_frame}[layer]
+    return spark.read.schema(frame(spark.createDataFrame([], BRONZE_COLUMNS), feed).schema).parquet(path)
 
 
 def table_sizes(lake: Lake, kinds: tuple[str, ...] = (QUAKES, ALERTS)) -> DataFrame:
@@ -241,6 +274,19 @@ def ingestion_run(spark: SparkSession, lake: Lake, quake_payloads: DataFrame | N
     return table_sizes(lake)
 
 
+def feature_fields(bronze: DataFrame, fields: dict[str, str], *columns: str) -> DataFrame:
+    """One row per feature with ``landing_path``, ``pos`` and ``columns`` of bronze, and ``fields`` by name.
+
+    ``fields`` gives the place of each within the feature.  One that no document has yet is NULL.
+    """
+    path = F.regexp_extract("_ingest_file", "([^/]+/raw/.*)$", 1).alias("landing_path")
+    present = [F.col(c) if c in bronze.columns else F.lit(None).cast("string").alias(c) for c in columns]
+    features = explode_features(bronze.select(path, "features", *present), ["landing_path", *columns])
+    known = {path for path, _ in leaf_fields(features.schema["feature"].dataType)}
+    found = [F.col(f"feature.{place}") if place in known else F.lit(None) for place in fields.values()]
+    return features.select("landing_path", "pos", *[c.alias(name) for c, name in zip(found, fields)], *columns)
+
+
 # Jobs over an input folder.
 
 

@@ -1,40 +1,76 @@
-"""Payload schemas that grow as new fields appear in landed files.
+"""Payload schemas that grow as new fields appear in ingested documents.
 
-Before each stream run the files landed since the previous run are read once in
-batch to infer their schema; fields missing from the saved schema are added
-(top-level or nested, also inside arrays of structs).  Known fields keep their declared types, so a file
-whose list is empty or whose numbers happen to be whole cannot change them.
+Bronze keeps every landed document whole, as a variant, so it holds fields before anyone knows
+them.  A schema of their fields is saved beside it: each stored document adds to it once, fields
+that are new (top-level or nested, also inside arrays of structs) and wider types of known ones.
+Reading bronze by the saved schema then fills in a field for all documents that ever had it.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import json
+import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
+from pyspark.sql.streaming import StreamingQuery
 
-from perilscope.lake import Lake, path_exists, read_text, write_text
+from perilscope.lake import Lake, read_text, write_text
 from perilscope.sources.inputs import read_input
-from perilscope.sources.payloads import ALERTS, QUAKES, feed_root, payload_schema
+from perilscope.sources.payloads import ALERTS, QUAKES, payload_schema
 
 
 def merge_types(known: T.DataType, seen: T.DataType) -> T.DataType:
-    """``known`` with the fields of ``seen`` that it lacks added; existing types win."""
+    """The type that holds the values of both; ``known`` names and orders the fields it has.
+
+    Whole and fractional numbers make a double.  Types that have nothing in common make text.
+    """
     if isinstance(known, T.StructType) and isinstance(seen, T.StructType):
-        fields = list(known.fields)
-        index = {f.name: i for i, f in enumerate(fields)}
+        types = {f.name: f.dataType for f in known.fields}
         for field in seen.fields:
-            if field.name in index:
-                old = fields[index[field.name]]
-                fields[index[field.name]] = T.StructField(old.name, merge_types(old.dataType, field.dataType), True)
-            else:
-                fields.append(T.StructField(field.name, field.dataType, True))
-        return T.StructType(fields)
+            old = types.get(field.name)
+            types[field.name] = field.dataType if old is None else merge_types(old, field.dataType)
+        return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
     if isinstance(known, T.ArrayType) and isinstance(seen, T.ArrayType):
-        return T.ArrayType(merge_types(known.elementType, seen.elementType), True)
-    return known
+        return T.ArrayType(merge_types(known.elementType, seen.elementType))
+    if known == seen or isinstance(seen, T.NullType):
+        return known
+    if isinstance(known, T.NullType):
+        return seen
+    if isinstance(known, T.NumericType) and isinstance(seen, T.NumericType):
+        return T.LongType() if isinstance(known, T.IntegralType) and isinstance(seen, T.IntegralType) else T.DoubleType()
+    return T.StringType()
+
+
+def _readable(kind: T.DataType) -> T.DataType | None:
+    """A type found in documents as one to read them by; None if no value of it was seen."""
+    if isinstance(kind, T.StructType):
+        fields = [(f.name, _readable(f.dataType)) for f in kind.fields]
+        return T.StructType([T.StructField(name, part) for name, part in fields if part]) if any(p for _, p in fields) else None
+    if isinstance(kind, T.ArrayType):
+        element = _readable(kind.elementType)
+        return T.ArrayType(element) if element else None
+    if isinstance(kind, T.NullType):
+        return None
+    return {"decimal": T.DoubleType(), "variant": T.StringType()}.get(kind.typeName(), kind)
+
+
+def documents_schema(documents: DataFrame, column: str = "document") -> T.StructType:
+    """Fields of all JSON objects in a variant column, found in one distributed pass.
+
+    Fields that are NULL or empty everywhere are left out, as their type isn't known yet.
+    """
+    objects = documents.where(F.schema_of_variant(column).startswith("OBJECT<"))
+    found = objects.agg(F.schema_of_variant_agg(column)).first()[0]
+    # Field names with special characters stand in backticks and are left as they are.
+    ddl = re.sub(r"`(?:[^`]|``)*`|OBJECT<", lambda m: "STRUCT<" if m[0] == "OBJECT<" else m[0], found)
+    return _readable(T.StructType.fromDDL(f"document {ddl}")[0].dataType) or T.StructType([])
+
+
+def read_documents(document: Column | str, schema: T.StructType) -> Column:
+    """A variant document as a struct of ``schema``; fields that it lacks, or that don't fit, are NULL."""
+    return (F.col(document) if isinstance(document, str) else document).try_cast(schema)
 
 
 def leaf_fields(schema: T.DataType, prefix: str = "") -> list[tuple[str, str]]:
@@ -49,62 +85,31 @@ def leaf_fields(schema: T.DataType, prefix: str = "") -> list[tuple[str, str]]:
     return [(prefix, schema.simpleString())]
 
 
-def infer_documents(spark: SparkSession, feed_dir: str, modified_after: str | None) -> T.StructType | None:
-    """Schema of the JSON documents (one per file) under ``feed_dir``; None when there are none.
+def _schema_path(lake: Lake, kind: str) -> str:
+    return f"{lake.root}/_schemas/{kind}.json"
 
-    Only files modified after ``modified_after`` (UTC, ``YYYY-MM-DDTHH:mm:ss``) are read,
-    so a run infers from its own arrivals; Spark lists the folders in parallel and no
-    file list passes through the driver.  Documents written on one line are inferred
-    line by line, which packs many files into one task; only when some file does not
-    parse that way (a pretty-printed document) are the files read as whole documents.
-    """
-    def read(multi_line: bool) -> T.StructType:
-        reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
-        if modified_after:
-            reader = reader.option("modifiedAfter", modified_after).option("timeZone", "UTC")
-        return reader.option("multiLine", multi_line).json(feed_dir).schema
-
-    try:
-        inferred = read(False)
-        if "_corrupt_record" in inferred.fieldNames():
-            inferred = read(True)
-    except AnalysisException:
-        return None
-    return inferred
 
+def start_schema(documents: DataFrame, lake: Lake, kind: str, checkpoint: str, seed: T.StructType, trigger: dict) -> StreamingQuery:
+    """Start the stream that adds the fields of newly stored documents to the saved schema of a feed.
 
-# Files modified this long before the previous inference started are inferred again,
-# which covers clock differences between the writers and the storage.
-INFERENCE_OVERLAP = dt.timedelta(hours=1)
+    Its checkpoint records which documents have been looked at, however old their files are.  A
+    batch that is repeated after a failure only finds fields that are already known.
+    """
+    spark = lake.spark
+    write_text(spark, _schema_path(lake, kind), json.dumps(merge_types(saved_schema(spark, lake, kind, seed), seed).jsonValue()))
 
+    def add(batch: DataFrame, _: int) -> None:
+        grown = merge_types(saved_schema(spark, lake, kind, seed), documents_schema(batch))
+        write_text(spark, _schema_path(lake, kind), json.dumps(grown.jsonValue()))
 
-def evolve_schema(spark: SparkSession, lake: Lake, kind: str, feed_dir: str, seed: T.StructType) -> T.StructType:
-    """The saved schema of a feed (or ``seed``), grown by the fields of newly landed files.
+    writer = documents.select("document").writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+    return writer.trigger(**trigger).start()
 
-    The saved state is the schema and the time its last inference started; the next
-    run reads files modified since then (minus an overlap).  Re-reading a file only
-    finds fields that are already known.
-    """
-    saved_path = f"{lake.root}/_schemas/{kind}.json"
-    current, since = seed, None
-    saved = read_text(spark, saved_path)
-    if saved is not None:
-        state = json.loads(saved)
-        current = T.StructType.fromJson(state["schema"])
-        since = (dt.datetime.fromisoformat(state["inferred_from"]) - INFERENCE_OVERLAP).strftime("%Y-%m-%dT%H:%M:%S")
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    if path_exists(spark, feed_dir):
-        inferred = infer_documents(spark, feed_dir, since)
-        if inferred is not None:
-            current = merge_types(current, inferred)
-    write_text(spark, saved_path, json.dumps({"schema": current.jsonValue(), "inferred_from": started.isoformat()}))
-    return current
-
-
-def saved_schema(spark: SparkSession, lake: Lake, kind: str) -> T.StructType:
-    """The schema the last evolution of a feed saved."""
-    state = json.loads(read_text(spark, f"{lake.root}/_schemas/{kind}.json"))
-    return T.StructType.fromJson(state["schema"])
+
+def saved_schema(spark: SparkSession, lake: Lake, kind: str, seed: T.StructType | None = None) -> T.StructType:
+    """All fields known of a feed's documents; ``seed``, or the declared ones, before any was stored."""
+    saved = read_text(spark, _schema_path(lake, kind))
+    return T.StructType.fromJson(json.loads(saved)) if saved else seed or payload_schema(kind)
 
 
 # Fields each feed's silver tables read; everything else is discovered from the files.
@@ -122,27 +127,25 @@ DECLARED_FIELDS = {
 
 
 def payload_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
-    """Fields of both feeds' bronze schemas after landing every payload and evolving.
+    """Fields of both feeds' bronze schemas after ingesting every payload.
 
     Starts from the fields silver reads and adds what the landed files carry.
     One row per leaf field: kind, field_path, data_type, declared (in the starting
     schema) and added (found only in the files).
     """
-    from perilscope.sources.payloads import land_payloads
+    from perilscope.streaming.ingest import FEEDS, land, run_bronze
 
     lake = Lake.fresh(spark, "payload_schema_evolution")
     landing = f"{lake.root}/landing"
-    rows = []
     for kind, table in ((QUAKES, "quake_polls"), (ALERTS, "alert_polls")):
-        lake.replace(land_payloads(read_input(spark, folder, table), landing, kind), "landing_log", kind)
-        seed = T.StructType.fromDDL(DECLARED_FIELDS[kind])
-        evolved = evolve_schema(spark, lake, kind, feed_root(landing, kind), seed)
+        land(spark, lake, landing, read_input(spark, folder, table), kind)
+    seeds = {kind: T.StructType.fromDDL(ddl) for kind, ddl in DECLARED_FIELDS.items()}
+    run_bronze(spark, lake, landing, tuple(FEEDS), seeds=seeds)
+    rows = []
+    for kind, seed in seeds.items():
         declared = dict(leaf_fields(seed))
-        for path, kind_name in leaf_fields(evolved):
+        for path, kind_name in leaf_fields(saved_schema(spark, lake, kind)):
             rows.append((kind, path, kind_name, path in declared, path not in declared))
     schema = "kind string, field_path string, data_type string, declared boolean, added boolean"
     # The listing is schema metadata of the landed files (a few dozen fields), not data.
     return spark.createDataFrame(rows, schema)
-
-
-__all__ = ["evolve_schema", "leaf_fields", "merge_types", "payload_schema", "payload_schema_evolution", "saved_schema"]

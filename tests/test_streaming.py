@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+import os
+import time
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,7 +14,7 @@ from perilscope.lake import Lake
 from perilscope.operators.expectations import expectation_failures
 from perilscope.plans.feeds import QUAKE_COLUMNS, QUAKE_EXPECTATIONS, gated_quakes, quake_sightings
 from perilscope.sources.payloads import QUAKES
-from perilscope.streaming.ingest import FEEDS, land, run_ingest, table_sizes
+from perilscope.streaming.ingest import FEEDS, land, read_feed_table, run_bronze, run_ingest, table_sizes
 from perilscope.streaming.schema_evolution import leaf_fields, merge_types
 from tests import builders as b
 
@@ -67,7 +70,7 @@ def test_new_nested_and_top_level_fields_are_added(spark):
     )
     land(spark, lake, landing, richer, QUAKES)
     run_ingest(spark, lake, landing, kinds=(QUAKES,))
-    bronze = lake.read("bronze", FEEDS[QUAKES].bronze, merge_schema=True)
+    bronze = read_feed_table(spark, lake, QUAKES, "bronze")
     fields = dict(leaf_fields(bronze.schema))
     assert fields["bbox"] == "array<double>"
     assert fields["features[].properties.magType"] == "string"
@@ -77,13 +80,46 @@ def test_new_nested_and_top_level_fields_are_added(spark):
         _polls(spark, T0 + dt.timedelta(days=1), 2))).count()
 
 
-def test_merge_types_only_adds_fields():
-    known = T.StructType.fromDDL("a bigint, s struct<x: double>, l array<struct<y: string>>")
-    seen = T.StructType.fromDDL("a string, s struct<x: bigint, z: string>, l array<struct<y: bigint, w: int>>, n int")
-    merged = merge_types(known, seen)
-    assert merged.simpleString() == (
-        "struct<a:bigint,s:struct<x:double,z:string>,l:array<struct<y:string,w:int>>,n:int>"
+def test_merged_types_hold_the_values_of_both():
+    known = T.StructType.fromDDL("a bigint, s struct<x: double>, l array<struct<y: string>>, i int, v void, o bigint")
+    seen = T.StructType.fromDDL(
+        "a string, s struct<x: bigint, z: string>, l array<struct<y: bigint, w: int>>, n int, i double, v boolean, o struct<p: int>"
     )
+    assert merge_types(known, seen).simpleString() == (
+        "struct<a:string,s:struct<x:double,z:string>,l:array<struct<y:string,w:int>>,i:double,v:boolean,o:string,n:int>"
+    )
+
+
+def _document(folder, name, document, age_days=0):
+    """Writes a made-up payload file, if asked with an old modification time."""
+    folder.mkdir(parents=True, exist_ok=True)
+    path = folder / f"{name}.json"
+    path.write_text(document if isinstance(document, str) else json.dumps(document, indent=2))
+    stamp = time.time() - age_days * 86_400
+    os.utime(path, (stamp, stamp))
+
+
+def test_no_value_of_a_growing_feed_is_lost(spark, tmp_path):
+    """Whole numbers turn into fractions, types clash, and a file copied in late has an old date."""
+    lake = Lake.fresh(spark, "test_growth")
+    day = tmp_path / QUAKES / "raw" / "year=2024" / "month=07" / "day=01"
+
+    def features(*values):
+        return {"features": [{"id": f"q{i}", "properties": {"cdi": v}} for i, v in enumerate(values)]}
+
+    _document(day, "a", features(5, None))
+    _document(day, "broken", '{"features": [')
+    run_bronze(spark, lake, str(tmp_path), kinds=(QUAKES,))
+    _document(day, "b", features(5.5) | {"odd name": {"x.y": 1}, "mixed": 7})
+    run_bronze(spark, lake, str(tmp_path), kinds=(QUAKES,))
+    _document(day, "c", {"late": "kept", "mixed": {"k": [1]}}, age_days=400)
+    run_bronze(spark, lake, str(tmp_path), kinds=(QUAKES,))
+    bronze = read_feed_table(spark, lake, QUAKES, "bronze")
+    rows = {r._ingest_file[-6:-5]: r for r in bronze.collect()}
+    assert len(rows) == 4 and rows["n"].features is None
+    assert [f.properties.cdi for f in rows["a"].features] == [5.0, None] and rows["b"].features[0].properties.cdi == 5.5
+    assert rows["b"]["odd name"]["x.y"] == 1 and (rows["b"].mixed, rows["c"].mixed, rows["c"].late) == ("7", '{"k":[1]}', "kept")
+    assert (rows["a"].year, rows["a"].month, rows["a"].day) == (2024, 7, 1)
 
 
 def test_payload_schema_evolution_discovers_undeclared_fields(spark, data_root):
