@@ -8,12 +8,14 @@ folder and never over the files it reads.
 
 from __future__ import annotations
 
+import json
 import re
 import time
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^v(\d{6})$")
 
@@ -113,6 +115,9 @@ class Lake:
             # Static mode: every partition is replaced, including ones the new rows lack.
             writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
         writer.parquet(self.path(layer, table))
+        if partition_by:
+            # A partitioned write of no rows leaves no file to read the columns from.
+            write_text(self.spark, f"{self.path(layer, table)}/_schema.json", df.schema.json())
         return self.read(layer, table)
 
     def append(self, df: DataFrame, layer: str, table: str) -> DataFrame:
@@ -123,7 +128,8 @@ class Lake:
     def read(self, layer: str, table: str, merge_schema: bool = False) -> DataFrame:
         """A stored table; ``merge_schema`` unites the schemas of files written as it grew."""
         reader = self.spark.read.option("mergeSchema", "true") if merge_schema else self.spark.read
-        return reader.parquet(self.path(layer, table))
+        schema = read_text(self.spark, f"{self.path(layer, table)}/_schema.json")
+        return (reader.schema(_schema(schema)) if schema else reader).parquet(self.path(layer, table))
 
     # Versioned tables: every commit is a new folder, the greatest one is current.
 
@@ -149,9 +155,41 @@ class Lake:
 
     def commit_version(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Write ``df`` as the next version of a table and return it read back."""
+        target = self._next_version(layer, table)
+        df.write.mode("errorifexists").parquet(target)
+        return self.spark.read.parquet(target)
+
+    def _next_version(self, layer: str, table: str) -> str:
         self.create_namespace(layer)
         # Number past any folder a failed write left behind; readers skip those.
         versions = self.versions(layer, table, committed_only=False)
-        target = f"{self.path(layer, table)}/v{(versions[-1] + 1) if versions else 1:06d}"
-        df.write.mode("errorifexists").parquet(target)
-        return self.spark.read.parquet(target)
+        return f"{self.path(layer, table)}/v{(versions[-1] + 1) if versions else 1:06d}"
+
+    # Tables in parts: a version holds only the parts that it changed, the others are those of earlier ones.
+
+    def commit_parts(self, df: DataFrame, layer: str, table: str, part: str) -> None:
+        """Write ``df`` as new contents of the parts that its column ``part`` names.
+
+        Files of other parts stay as they are, and so do the ones replaced, for readers that still use them.
+        """
+        target = self._next_version(layer, table)
+        write_text(self.spark, f"{target}.schema.json", df.drop(part).schema.json())
+        df.hint("rebalance", part).write.mode("errorifexists").partitionBy(part).parquet(target)
+
+    def read_parts(self, layer: str, table: str, parts: list[int] | None = None) -> DataFrame | None:
+        """Current rows of a table in parts, or of some of its ``parts``; None before its first version."""
+        root, current, schema = self.path(layer, table), {}, None
+        for version in self.versions(layer, table):
+            folder = f"{root}/v{version:06d}"
+            schema = read_text(self.spark, f"{folder}.schema.json")
+            for name in list_names(self.spark, folder):
+                if "=" in name and (parts is None or int(name.split("=")[1]) in parts):
+                    current[name] = f"{folder}/{name}"
+        if schema is None:
+            return None
+        rows = self.spark.read.schema(_schema(schema))
+        return rows.parquet(*current.values()) if current else self.spark.createDataFrame([], _schema(schema))
+
+
+def _schema(text: str) -> StructType:
+    return StructType.fromJson(json.loads(text))

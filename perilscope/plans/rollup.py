@@ -152,49 +152,6 @@ def hazard_rollup(
     return named.withColumn("_refreshed_at", stamp).select(*GOLD_COLUMNS)
 
 
-def refresh_rollup(
-    stored: DataFrame,
-    new_quakes: DataFrame,
-    new_alerts: DataFrame,
-    quakes: DataFrame,
-    alerts: DataFrame,
-    storms: DataFrame,
-    dimension: DataFrame,
-    new_storms: DataFrame | None = None,
-    also_touched: DataFrame | None = None,
-) -> DataFrame:
-    """Stored gold with the region-days touched by new rows recomputed.
-
-    ``new_*`` are the region-tagged rows that arrived since the stored refresh, the
-    other frames hold all region-tagged rows.  Only the touched (region, day) keys are
-    re-aggregated, from all sources; every other stored row is kept as it is.  A late
-    quake lands on its own event day, which may be an old one.  ``also_touched`` adds
-    (state_abbr, activity_date) keys to recompute, such as days whose rows may have
-    moved or gone.
-    """
-    touched = new_quakes.select("state_abbr", utc_date("event_time").alias("activity_date")).unionByName(
-        new_alerts.select("state_abbr", utc_date("effective").alias("activity_date"))
-    )
-    if new_storms is not None:
-        touched = touched.unionByName(new_storms.select("state_abbr", utc_date("begin_time").alias("activity_date")))
-    if also_touched is not None:
-        touched = touched.unionByName(also_touched.select(*KEY))
-    touched = touched.distinct()
-    touched = broadcast_if_small(touched)
-
-    def only_touched(df: DataFrame, day: str) -> DataFrame:
-        return df.withColumn("__day", utc_date(day)).join(
-            touched.withColumnRenamed("activity_date", "__day"), ["state_abbr", "__day"], "left_semi"
-        ).drop("__day")
-
-    recomputed = hazard_rollup(
-        only_touched(quakes, "event_time"), only_touched(alerts, "effective"), only_touched(storms, "begin_time"),
-        dimension,
-    )
-    kept = stored.join(touched, KEY, "left_anti")
-    return kept.unionByName(recomputed).select(*GOLD_COLUMNS)
-
-
 def top_states(gold: DataFrame, count_column: str, k: int = 10) -> DataFrame:
     """The k regions with the largest summed count over all days, ties by code."""
     return top_k_by_sum(gold, ["state_abbr", "state_name"], count_column, k, ["state_abbr"])
@@ -358,41 +315,6 @@ def alert_severity_mix(spark: SparkSession, folder: str) -> DataFrame:
     return regional.groupBy("state_abbr", "severity").agg(F.count(F.lit(1)).alias("alert_count"))
 
 
-def run_gold_etl(lake: Lake, seed: DataFrame, since: "str | None" = None) -> DataFrame:
-    """The daily gold job over a lake's own silver tables.
-
-    Replaces the dimension in silver and gold from ``seed``, then builds gold from the
-    quake, alert and storm silver tables.  With ``since`` (an instant) and a stored
-    gold table, only the region-days touched by rows ingested after ``since`` are
-    recomputed (feed sightings, and storm events if the storm table was rebuilt since)
-    and the rest of the stored table is kept; otherwise gold is recomputed in full.
-    Each result is committed as a new gold version.
-    """
-    from perilscope.plans.storms import SILVER as STORM_SILVER
-    from perilscope.streaming.ingest import read_feed_table
-
-    load_state_dimension(lake, seed)
-    dimension = lake.read("gold", DIMENSION_TABLE)
-    quakes = quakes_by_region(read_feed_table(lake.spark, lake, "earthquakes", "silver"), dimension)
-    alerts = alerts_by_region(read_feed_table(lake.spark, lake, "alerts", "silver"), dimension)
-    storms = storms_by_region(lake.read(*STORM_SILVER), dimension)
-    stored = lake.read_current(*GOLD)
-    if since is None or stored is None:
-        return lake.commit_version(hazard_rollup(quakes, alerts, storms, dimension), *GOLD)
-    since_ts = F.lit(since).cast("timestamp")
-    after = F.col("_ingest_timestamp") > since_ts
-    new_storms = storms.filter(F.col("_ingestion_timestamp") > since_ts)
-    # The storm table is replaced whole: after a reload an event may have moved to
-    # another day or gone, so every stored day with storms is recomputed as well.
-    reloaded = new_storms.limit(1).count() > 0
-    refreshed = refresh_rollup(
-        stored, quakes.filter(after), alerts.filter(after), quakes, alerts, storms, dimension,
-        new_storms=new_storms,
-        also_touched=stored.filter(F.col("storm_event_count") > 0) if reloaded else None,
-    )
-    return lake.commit_version(refreshed, *GOLD)
-
-
 MICROS_PER_HOUR = 3_600_000_000
 
 

@@ -1,163 +1,27 @@
-WITH quake_features AS (
-    SELECT landing_path, timezone('UTC', fetched_at) AS fetched_at,
-           generate_subscripts(features, 1) AS pos, unnest(features) AS feature
-    FROM quake_polls
-),
-quake_sightings AS (
-    SELECT landing_path, fetched_at, CAST(pos AS INTEGER) AS pos,
-           feature.id AS id,
-           feature.properties.mag AS mag,
-           feature.properties.place AS place,
-           feature.properties."type" AS event_type,
-           feature.properties.status AS status,
-           feature.properties.tsunami <> 0 AS tsunami_flag,
-           epoch_ms(feature.properties."time") AS event_time,
-           feature.geometry.coordinates[1] AS longitude,
-           feature.geometry.coordinates[2] AS latitude,
-           feature.geometry.coordinates[3] AS depth_km
-    FROM quake_features
-),
-quake_silver AS (
-    SELECT * FROM quake_sightings
-    WHERE id IS NOT NULL AND mag IS NOT NULL AND mag BETWEEN -2 AND 10 AND event_time IS NOT NULL
-      AND longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90
-),
-alert_features AS (
-    SELECT landing_path, timezone('UTC', fetched_at) AS fetched_at,
-           generate_subscripts(features, 1) AS pos, unnest(features) AS feature
-    FROM alert_polls
-),
-alert_sightings AS (
-    SELECT landing_path, fetched_at, CAST(pos AS INTEGER) AS pos,
-           feature.properties.id AS id,
-           feature.properties."event" AS event,
-           feature.properties.severity AS severity,
-           feature.properties.certainty AS certainty,
-           feature.properties.urgency AS urgency,
-           feature.properties.headline AS headline,
-           feature.properties.areaDesc AS area_desc,
-           upper(substring(feature.properties.geocode.UGC[1], 1, 2)) AS state_abbr,
-           timezone('UTC', TRY_CAST(feature.properties.effective AS TIMESTAMPTZ)) AS effective,
-           timezone('UTC', TRY_CAST(feature.properties.expires AS TIMESTAMPTZ)) AS expires,
-           feature.properties.senderName AS sender_name
-    FROM alert_features
-),
-alert_silver AS (
-    SELECT * FROM alert_sightings
-    WHERE id IS NOT NULL AND event IS NOT NULL AND severity IS NOT NULL AND effective IS NOT NULL
-),
-dim AS (
-    SELECT TRY_CAST(state_fips AS INTEGER) AS state_fips, state_abbr, state_name FROM state_codes
-),
-storm_checked AS (
-    SELECT *,
-           EVENT_ID IS NULL AS e1,
-           STATE IS NULL OR STATE = '' AS e2,
-           BEGIN_DATE_TIME IS NULL AS e3,
-           EVENT_TYPE IS NULL OR EVENT_TYPE = '' AS e4,
-           COALESCE(NOT (STATE_FIPS BETWEEN 1 AND 99), false) AS e5,
-           CZ_FIPS IS NULL AS w1,
-           COALESCE(NOT (MAGNITUDE BETWEEN 0 AND 500), false) AS w2,
-           COALESCE(DEATHS_DIRECT IS NOT NULL AND NOT (DEATHS_DIRECT BETWEEN 0 AND 9999), false) AS w3
-    FROM storm_details
-),
-storm_valid AS (
-    SELECT * EXCLUDE (e1, e2, e3, e4, e5, w1, w2, w3) FROM storm_checked
-    WHERE NOT (e1 OR e2 OR e3 OR e4 OR e5)
-),
-storm_bronze AS (
-    SELECT * FROM storm_valid
-    QUALIFY row_number() OVER (PARTITION BY EVENT_ID ORDER BY regexp_extract(source_file, '_c([0-9]{8})', 1) DESC, STATE DESC NULLS LAST, STATE_FIPS DESC NULLS LAST, CZ_FIPS DESC NULLS LAST, EVENT_TYPE DESC NULLS LAST, BEGIN_DATE_TIME DESC NULLS LAST, END_DATE_TIME DESC NULLS LAST, MAGNITUDE DESC NULLS LAST, DEATHS_DIRECT DESC NULLS LAST, DEATHS_INDIRECT DESC NULLS LAST, INJURIES_DIRECT DESC NULLS LAST, INJURIES_INDIRECT DESC NULLS LAST, DAMAGE_PROPERTY DESC NULLS LAST, DAMAGE_CROPS DESC NULLS LAST, EPISODE_NARRATIVE DESC NULLS LAST, source_file DESC) = 1
-),
-storm_parsed AS (
-    SELECT EVENT_ID AS event_id, STATE AS state_name, STATE_FIPS AS state_fips, CZ_FIPS AS cz_fips,
-           EVENT_TYPE AS event_type,
-           CASE WHEN regexp_full_match(BEGIN_DATE_TIME, '[0-9]{2}-[A-Za-z]{3}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN try_strptime(substr(BEGIN_DATE_TIME, 1, 7) || '20' || substr(BEGIN_DATE_TIME, 8), '%d-%b-%Y %H:%M:%S') END AS begin_time,
-           CASE WHEN regexp_full_match(END_DATE_TIME, '[0-9]{2}-[A-Za-z]{3}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN try_strptime(substr(END_DATE_TIME, 1, 7) || '20' || substr(END_DATE_TIME, 8), '%d-%b-%Y %H:%M:%S') END AS end_time,
-           MAGNITUDE AS magnitude, DEATHS_DIRECT AS deaths_direct, DEATHS_INDIRECT AS deaths_indirect,
-           INJURIES_DIRECT AS injuries_direct, INJURIES_INDIRECT AS injuries_indirect,
-           DAMAGE_PROPERTY AS damage_property_raw, DAMAGE_CROPS AS damage_crops_raw,
-           EPISODE_NARRATIVE AS episode_narrative
-    FROM storm_bronze
-),
-storm_scored AS (
-    SELECT *, CASE WHEN damage_property_raw IS NULL OR damage_property_raw = '' THEN 0.0 ELSE TRY_CAST(regexp_extract(damage_property_raw, '^([0-9]*\.?[0-9]+)', 1) AS DOUBLE) * CASE upper(regexp_extract(damage_property_raw, '([A-Za-z])$', 1)) WHEN 'K' THEN 1000.0 WHEN 'M' THEN 1000000.0 WHEN 'B' THEN 1000000000.0 ELSE 1.0 END END AS damage_property_usd,
-           CASE WHEN damage_crops_raw IS NULL OR damage_crops_raw = '' THEN 0.0 ELSE TRY_CAST(regexp_extract(damage_crops_raw, '^([0-9]*\.?[0-9]+)', 1) AS DOUBLE) * CASE upper(regexp_extract(damage_crops_raw, '([A-Za-z])$', 1)) WHEN 'K' THEN 1000.0 WHEN 'M' THEN 1000000.0 WHEN 'B' THEN 1000000000.0 ELSE 1.0 END END AS damage_crops_usd
-    FROM storm_parsed
-),
-storm_silver AS (
-    SELECT event_id, state_name, state_fips, cz_fips, event_type, begin_time, end_time, magnitude,
-           deaths_direct, deaths_indirect, injuries_direct, injuries_indirect, damage_property_raw,
-           damage_crops_raw, episode_narrative, damage_property_usd, damage_crops_usd,
-           damage_property_usd + damage_crops_usd AS damage_total_usd,
-           COALESCE(deaths_direct, 0) * 100 + COALESCE(injuries_direct, 0) * 10
-             + COALESCE(damage_property_usd + damage_crops_usd, 0.0) / 1000000.0 AS severity_score,
-           CAST(year(begin_time) AS INTEGER) AS event_year,
-           CAST(month(begin_time) AS INTEGER) AS event_month,
-           timezone('UTC', now()) AS _ingestion_timestamp
-    FROM storm_scored
-    WHERE begin_time IS NOT NULL AND begin_time <= TIMESTAMP '2025-01-01 00:00:00'
-      AND (end_time IS NULL OR end_time >= begin_time)
-),
-quake_latest AS (
-    SELECT * FROM quake_silver
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, place DESC NULLS LAST,
-                                mag DESC NULLS LAST, event_time DESC NULLS LAST) = 1
-),
-alert_latest AS (
-    SELECT * FROM alert_silver
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, state_abbr DESC NULLS LAST,
-                                severity DESC NULLS LAST, effective DESC NULLS LAST) = 1
-),
-quake_region AS (
-    SELECT * FROM (SELECT *, upper(regexp_extract(place, ',\s*([A-Za-z]{2})$', 1)) AS state_abbr FROM quake_latest)
-    WHERE state_abbr <> '' AND state_abbr IN (SELECT state_abbr FROM dim)
-),
-alert_region AS (
-    SELECT * FROM alert_latest WHERE state_abbr IS NOT NULL AND state_abbr IN (SELECT state_abbr FROM dim)
-),
-storm_region AS (
-    SELECT s.*, d.state_abbr FROM storm_silver s JOIN dim d ON s.state_name = upper(d.state_name)
-),
-quakes_daily AS (
-    SELECT state_abbr, CAST(event_time AS DATE) AS activity_date, count(*) AS earthquake_count,
-           CAST(round(CAST(avg(mag) AS DECIMAL(18, 9)), 2) AS DOUBLE) AS avg_magnitude,
-           max(mag) AS max_magnitude
-    FROM quake_region GROUP BY ALL
-),
-alerts_daily AS (
-    SELECT state_abbr, CAST(effective AS DATE) AS activity_date, count(*) AS alert_count,
-           count(*) FILTER (WHERE severity IN ('Extreme', 'Severe')) AS severe_alert_count
-    FROM alert_region GROUP BY ALL
-),
-storms_daily AS (
-    SELECT state_abbr, CAST(begin_time AS DATE) AS activity_date, count(*) AS storm_event_count,
-           sum(damage_total_usd) AS storm_damage_total_usd,
-           CAST(sum(deaths_direct) AS BIGINT) AS storm_deaths_direct,
-           sum(severity_score) AS storm_severity_score_sum
-    FROM storm_region GROUP BY ALL
-),
-spine AS (
-    SELECT state_abbr, activity_date FROM quakes_daily
-    UNION SELECT state_abbr, activity_date FROM alerts_daily
-    UNION SELECT state_abbr, activity_date FROM storms_daily
-),
-gold AS (
-    SELECT k.state_abbr, k.activity_date,
-           CAST(COALESCE(q.earthquake_count, 0) AS BIGINT) AS earthquake_count,
-           q.avg_magnitude, q.max_magnitude,
-           CAST(COALESCE(a.alert_count, 0) AS BIGINT) AS alert_count,
-           CAST(COALESCE(a.severe_alert_count, 0) AS BIGINT) AS severe_alert_count,
-           CAST(COALESCE(s.storm_event_count, 0) AS BIGINT) AS storm_event_count,
-           COALESCE(s.storm_damage_total_usd, 0.0) AS storm_damage_total_usd,
-           CAST(COALESCE(s.storm_deaths_direct, 0) AS BIGINT) AS storm_deaths_direct,
-           COALESCE(s.storm_severity_score_sum, 0.0) AS storm_severity_score_sum,
-           d.state_name,
-           timezone('UTC', now()) AS _refreshed_at
-    FROM spine k
-    LEFT JOIN quakes_daily q ON q.state_abbr = k.state_abbr AND q.activity_date = k.activity_date
-    LEFT JOIN alerts_daily a ON a.state_abbr = k.state_abbr AND a.activity_date = k.activity_date
-    LEFT JOIN storms_daily s ON s.state_abbr = k.state_abbr AND s.activity_date = k.activity_date
-    LEFT JOIN dim d ON d.state_abbr = k.state_abbr
+-- continues _steps.sql
+WITH quakes AS (
+    SELECT * FROM quake_silver QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC,
+        place DESC NULLS LAST, mag DESC NULLS LAST, event_time DESC NULLS LAST) = 1
+),
+alerts AS (
+    SELECT * FROM alert_silver QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC,
+        state_abbr DESC NULLS LAST, severity DESC NULLS LAST, effective DESC NULLS LAST) = 1
+),
+activity AS (
+    SELECT state_code AS state_abbr, event_time::DATE AS activity_date, mag, NULL AS severe, 'quake' AS kind
+    FROM quakes JOIN place_codes USING (place)
+    UNION ALL
+    SELECT state_abbr, effective::DATE, NULL, severity IN ('Extreme', 'Severe'), 'alert' FROM alerts
+),
+feeds AS (
+    SELECT state_abbr, activity_date, count(*) FILTER (kind = 'quake') AS earthquake_count,
+           round(avg(mag)::DECIMAL(18, 9), 2)::DOUBLE AS avg_magnitude, max(mag) AS max_magnitude,
+           count(*) FILTER (kind = 'alert') AS alert_count, count(*) FILTER (severe) AS severe_alert_count
+    FROM activity SEMI JOIN dim USING (state_abbr) GROUP BY ALL
 )
-SELECT state_abbr, activity_date, earthquake_count, avg_magnitude, max_magnitude, alert_count, severe_alert_count, storm_event_count, storm_damage_total_usd, storm_deaths_direct, storm_severity_score_sum, state_name, _refreshed_at FROM gold
+SELECT state_abbr, activity_date, coalesce(earthquake_count, 0) AS earthquake_count, avg_magnitude, max_magnitude,
+       coalesce(alert_count, 0) AS alert_count, coalesce(severe_alert_count, 0) AS severe_alert_count,
+       coalesce(storm_event_count, 0) AS storm_event_count, coalesce(storm_damage_total_usd, 0) AS storm_damage_total_usd,
+       coalesce(storm_deaths_direct, 0) AS storm_deaths_direct,
+       coalesce(storm_severity_score_sum, 0) AS storm_severity_score_sum, state_name, now() AS _refreshed_at
+FROM feeds FULL JOIN storms_daily USING (state_abbr, activity_date) JOIN dim USING (state_abbr)

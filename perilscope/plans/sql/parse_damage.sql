@@ -1,5 +1,2 @@
-WITH texts AS (
-    SELECT DAMAGE_PROPERTY AS damage_text FROM storm_details
-    UNION SELECT DAMAGE_CROPS FROM storm_details
-)
-SELECT damage_text, CASE WHEN damage_text IS NULL OR damage_text = '' THEN 0.0 ELSE TRY_CAST(regexp_extract(damage_text, '^([0-9]*\.?[0-9]+)', 1) AS DOUBLE) * CASE upper(regexp_extract(damage_text, '([A-Za-z])$', 1)) WHEN 'K' THEN 1000.0 WHEN 'M' THEN 1000000.0 WHEN 'B' THEN 1000000000.0 ELSE 1.0 END END AS damage_usd FROM texts
+-- continues _steps.sql
+SELECT damage_text, damage_usd FROM dollars

@@ -1,11 +1,8 @@
-WITH d AS (
-    SELECT EVENT_ID, source_file, DEATHS_DIRECT, INJURIES_DIRECT,
-           CASE WHEN DAMAGE_PROPERTY IS NULL OR DAMAGE_PROPERTY = '' THEN 0.0 ELSE TRY_CAST(regexp_extract(DAMAGE_PROPERTY, '^([0-9]*\.?[0-9]+)', 1) AS DOUBLE) * CASE upper(regexp_extract(DAMAGE_PROPERTY, '([A-Za-z])$', 1)) WHEN 'K' THEN 1000.0 WHEN 'M' THEN 1000000.0 WHEN 'B' THEN 1000000000.0 ELSE 1.0 END END AS damage_property_usd,
-           CASE WHEN DAMAGE_CROPS IS NULL OR DAMAGE_CROPS = '' THEN 0.0 ELSE TRY_CAST(regexp_extract(DAMAGE_CROPS, '^([0-9]*\.?[0-9]+)', 1) AS DOUBLE) * CASE upper(regexp_extract(DAMAGE_CROPS, '([A-Za-z])$', 1)) WHEN 'K' THEN 1000.0 WHEN 'M' THEN 1000000.0 WHEN 'B' THEN 1000000000.0 ELSE 1.0 END END AS damage_crops_usd
-    FROM storm_details
-)
-SELECT EVENT_ID, source_file, damage_property_usd, damage_crops_usd,
-       damage_property_usd + damage_crops_usd AS damage_total_usd,
-       COALESCE(DEATHS_DIRECT, 0) * 100 + COALESCE(INJURIES_DIRECT, 0) * 10
-         + COALESCE(damage_property_usd + damage_crops_usd, 0.0) / 1000000.0 AS severity_score
-FROM d
+-- continues _steps.sql
+SELECT EVENT_ID, source_file, p.damage_usd AS damage_property_usd, c.damage_usd AS damage_crops_usd,
+       p.damage_usd + c.damage_usd AS damage_total_usd,
+       100 * coalesce(DEATHS_DIRECT, 0) + 10 * coalesce(INJURIES_DIRECT, 0)
+           + coalesce(p.damage_usd + c.damage_usd, 0) / 1e6 AS severity_score
+FROM storm_details
+JOIN dollars p ON p.damage_text IS NOT DISTINCT FROM DAMAGE_PROPERTY
+JOIN dollars c ON c.damage_text IS NOT DISTINCT FROM DAMAGE_CROPS

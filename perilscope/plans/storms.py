@@ -19,7 +19,9 @@ from perilscope.operators.checks import ERROR, WARN, Rule, apply_checks, flagged
 from perilscope.operators.latest import latest_per_key
 from perilscope.operators.upsert import append_new_rows, content_hash, keyed_upsert, upsert_changes
 from perilscope.sources.inputs import read_input
-from perilscope.sources.storm_extracts import EXTRACT_COLUMNS, creation_date, data_year
+from perilscope.sources.storm_extracts import (
+    EXTRACT_COLUMNS, creation_date, data_year, extract_names, name_date, read_storm_extracts,
+)
 
 BRONZE = ("bronze", "storm_events_bt")
 QUARANTINE = ("quarantine", "storm_events_quarantined")
@@ -158,6 +160,29 @@ def newest_valid_rows(valid: DataFrame, columns: list[str] | None = None) -> Dat
     return latest_per_key(dated, ["EVENT_ID"], order).select(*columns, "source_file")
 
 
+# Parts that bronze is split into by EVENT_ID; a table keeps the number it was created with.
+BRONZE_PARTS = 16
+
+
+def merge_into_bronze(lake: Lake, rows: DataFrame, parts: int = BRONZE_PARTS) -> tuple[DataFrame, DataFrame]:
+    """Upsert valid extract rows into bronze; returns the parts they touch as before and after.
+
+    Only the parts that hold an EVENT_ID of ``rows`` are read and written.  A stored row and
+    a loaded one compete by the same order as rows of one load, so the order in which files
+    are loaded changes nothing.
+    """
+    part = F.pmod(F.xxhash64("EVENT_ID"), F.lit(parts)).cast("int")
+    touched = [r[0] for r in rows.select(part).distinct().collect()]  # at most ``parts`` numbers
+    before = lake.read_parts(*BRONZE, touched)
+    if before is None:
+        before = rows.sparkSession.createDataFrame([], rows.schema)
+    both = before.unionByName(rows, allowMissingColumns=True)
+    others = [c for c in both.columns if c not in EXTRACT_COLUMNS and c != "source_file"]
+    newest = newest_valid_rows(both, [*EXTRACT_COLUMNS, *others])
+    lake.commit_parts(newest.withColumn("part", part), *BRONZE, "part")
+    return before, lake.read_parts(*BRONZE, touched)
+
+
 def load_storm_extracts(
     lake: Lake, raw: DataFrame, rules: list[Rule] = STORM_RULES, idempotent_quarantine: bool = False
 ) -> tuple[DataFrame, DataFrame]:
@@ -165,29 +190,62 @@ def load_storm_extracts(
 
     The checked rows are staged once as Parquet: both writes read that instead of the
     unsplittable gzip input, and the staged copy cuts the lineage back to the files.
-    Bronze keeps every column of every file and is committed as a new version (the upsert
-    never writes over its input).  A stored row and a loaded one compete by the same order as
-    rows of one load, so the order in which files are loaded changes nothing.
+    Bronze keeps every column of every file (see ``merge_into_bronze``).
     Quarantine is a separate append.  With ``idempotent_quarantine`` a flagged row is
     appended only when no equal row is stored yet.  Returns (bronze, quarantine).
     """
     checked = lake.replace(apply_checks(raw, rules), *STAGED)
-    rows = valid_rows(checked).select(*raw.columns)
-    stored = lake.read_current(*BRONZE)
-    if stored is not None:
-        rows = stored.unionByName(rows, allowMissingColumns=True)
-    others = [c for c in rows.columns if c not in EXTRACT_COLUMNS and c != "source_file"]
-    bronze = lake.commit_version(newest_valid_rows(rows, [*EXTRACT_COLUMNS, *others]), *BRONZE)
+    merge_into_bronze(lake, valid_rows(checked).select(*raw.columns))
     flagged = flagged_rows(checked)
     if idempotent_quarantine and lake.exists(*QUARANTINE):
         flagged = append_new_rows(lake.read(*QUARANTINE), flagged)
     lake.append(flagged, *QUARANTINE)
-    return bronze, lake.read(*QUARANTINE, merge_schema=True)
+    return lake.read_parts(*BRONZE), lake.read(*QUARANTINE, merge_schema=True)
+
+
+LOADS = ("bronze", "storm_loads")
+LOAD_COLUMNS = (
+    "created date, file_count bigint, row_count bigint, flagged_count bigint, keys_inserted bigint, "
+    "keys_updated bigint, keys_unchanged bigint, bronze_count bigint, files array<string>"
+)
+
+
+def load_new_extracts(lake: Lake, folder: str) -> DataFrame:
+    """Load the extract files in ``folder`` that no earlier run has loaded; returns the log of all loads.
+
+    Files of one creation date form a load, and loads run in order of date.  The log has one
+    row a load, with the files and what they changed; it is what tells which files are new.
+    A load that failed before it was logged runs again, which leaves no row twice.
+    """
+    spark = lake.spark
+    if not lake.exists(*LOADS):
+        lake.replace(spark.createDataFrame([], LOAD_COLUMNS), *LOADS)
+    loaded = {name for row in lake.read(*LOADS).select("files").collect() for name in row.files}
+    by_date: dict[str, list[str]] = {}
+    for name in extract_names(spark, folder):
+        if name not in loaded:
+            by_date.setdefault(name_date(name), []).append(name)
+    for created, names in sorted(by_date.items()):
+        raw = read_storm_extracts(spark, folder, names=names)
+        checked = lake.replace(apply_checks(raw, STORM_RULES), *STAGED)
+        rows = valid_rows(checked).select(*raw.columns)
+        before, after = merge_into_bronze(lake, rows)
+        changes = upsert_changes(before, after.join(rows.select("EVENT_ID"), "EVENT_ID", "left_semi"), ["EVENT_ID"], EXTRACT_COLUMNS)
+        flagged = flagged_rows(checked)
+        lake.append(append_new_rows(lake.read(*QUARANTINE) if lake.exists(*QUARANTINE) else None, flagged), *QUARANTINE)
+        counts = checked.agg(F.count(F.lit(1)).alias("row_count")).crossJoin(flagged.agg(F.count(F.lit(1)).alias("flagged_count")))
+        total = lake.read_parts(*BRONZE).agg(F.count(F.lit(1)).alias("bronze_count"))
+        row = counts.crossJoin(changes).crossJoin(total).withColumns({
+            "created": F.to_date(F.lit(created), "yyyyMMdd"), "files": F.array(*map(F.lit, names)),
+            "file_count": F.lit(len(names)).cast("bigint"),
+        })
+        lake.append(row.select(*spark.createDataFrame([], LOAD_COLUMNS).columns), *LOADS)
+    return lake.read(*LOADS)
 
 
 def build_storm_silver(lake: Lake, now: "str | Column | None" = None, century_pivot: int | None = None) -> DataFrame:
     """Replace the whole silver table from current bronze, partitioned by event_year."""
-    bronze = lake.read_current(*BRONZE)
+    bronze = lake.read_parts(*BRONZE)
     if bronze is None:
         raise RuntimeError("storm bronze is empty; load extract files first")
     stored = lake.replace(silver_rows(bronze, now, century_pivot), *SILVER, partition_by=["event_year"])

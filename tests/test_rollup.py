@@ -15,7 +15,6 @@ from perilscope.plans.rollup import (
     hazard_rollup,
     quakes_by_region,
     quakes_daily_rows,
-    refresh_rollup,
     storms_by_region,
     storms_daily_rows,
 )
@@ -107,23 +106,6 @@ def test_single_pass_equals_spine_and_joins(spark):
     assert sorted(map(tuple, single.collect())) == sorted(map(tuple, joined.select(*cols).collect()))
 
 
-def test_refresh_equals_full_recompute_with_a_late_quake(spark):
-    quakes, alerts, storms, dim = _inputs(spark)
-    q, a, s = quakes_by_region(quakes, dim), alerts_by_region(alerts, dim), storms_by_region(storms, dim)
-    cut = F.lit("2024-06-02T00:00:00Z").cast("timestamp")
-    stored = hazard_rollup(q.filter(F.col("fetched_at") < cut), a.filter(F.col("fetched_at") < cut), s, dim)
-    stored = spark.createDataFrame(stored.collect(), stored.schema)
-    late = b.quake_polls(spark, [("late", D2, [b.quake("q9", 4.0, "9 km S of Town, AA", D1)])])
-    q_all = q.unionByName(quakes_by_region(gated_quakes(late), dim))
-    new_q = q_all.filter(F.col("fetched_at") >= cut)
-    refreshed = refresh_rollup(stored, new_q, a.filter(F.col("fetched_at") >= cut), q_all, a, s, dim)
-    full = hazard_rollup(q_all, a, s, dim)
-    cols = [c for c in GOLD_COLUMNS if c != "_refreshed_at"]
-    assert sorted(map(tuple, refreshed.select(*cols).collect())) == sorted(map(tuple, full.select(*cols).collect()))
-    aa = _by_key(refreshed)[("AA", dt.date(2024, 6, 1))]
-    assert aa["earthquake_count"] == 3 and aa["max_magnitude"] == 4.0
-
-
 def test_active_hours_merge_overlaps_per_day(spark):
     from perilscope.plans.rollup import active_hours_by_day
 

@@ -172,3 +172,16 @@ def test_continuous_streams_pick_up_new_files(spark):
             query.stop()
     run_ingest(spark, lake, landing, kinds=(QUAKES,))
     assert _silver(lake).count() == expected
+
+
+def test_equal_payloads_land_as_files_of_their_own(spark):
+    """Three payloads of one second, two of them identical, and one that has a name."""
+    lake = Lake.fresh(spark, "test_names")
+    landing = f"{lake.root}/landing"
+    polls = b.quake_polls(spark, [("named", T0, []), ("x", T0, [b.quake("q", 1.0, "a", T0)]), ("y", T0, []), ("y", T0, [])])
+    polls = polls.withColumn("landing_path", F.when(F.col("landing_path").contains("named"), F.col("landing_path")))
+    paths = [r.path for r in land(spark, lake, landing, polls, QUAKES).collect()]
+    assert len(set(paths)) == 4 and sum(path.endswith("/named.json") for path in paths) == 1
+    again = land(spark, Lake.fresh(spark, "test_names"), landing, polls, QUAKES)
+    assert sorted(r.path for r in again.collect()) == sorted(paths)
+    assert spark.read.option("recursiveFileLookup", True).format("binaryFile").load(f"{landing}/{QUAKES}").count() == 4
