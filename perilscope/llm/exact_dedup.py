@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perilscope.lake import Lake
+from perilscope.lake import Lake, path_exists
 from perilscope.sources.inputs import read_input
 
 WHITE_SPACE = "[\\x20\\x09-\\x0D]+"
@@ -35,7 +35,16 @@ class DigestIndex:
         self.spark, self.table, self.path, self.buckets = spark, table, path, buckets
 
     def read(self) -> DataFrame | None:
-        return self.spark.table(self.table) if self.spark.catalog.tableExists(self.table) else None
+        """The index as stored; None before anything was added.  Files of an earlier session are entered in the catalog."""
+        if not self.spark.catalog.tableExists(self.table):
+            if not path_exists(self.spark, self.path):
+                return None
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.spark.read.parquet(self.path).schema)
+            self.spark.sql(
+                f"CREATE TABLE {self.table} ({columns}) USING parquet LOCATION '{self.path}' "
+                f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS"
+            )
+        return self.spark.table(self.table)
 
     def add(self, rows: DataFrame, staging: Lake, name: str = "accepted") -> DataFrame:
         """First row of every digest that the index lacks; their digests join the index.

@@ -59,6 +59,9 @@ def test_index_remembers_earlier_loads(spark, docs, lake):
     first = exact_dedup.drop_copies(docs, index, lake)
     assert first.columns == docs.columns and first.count() == docs.select("text").distinct().count() - 1  # null is empty
     assert exact_dedup.drop_copies(docs, index, Lake.fresh(spark, "test")).count() == 0
+    spark.sql(f"DROP TABLE {index.table}")  # a new session has the files, but no catalog entry
+    reopened = exact_dedup.DigestIndex(spark, "reopened_index", index.path)
+    assert exact_dedup.drop_copies(docs, reopened, Lake.fresh(spark, "test")).count() == 0
 
 
 def test_token_counts_and_packing(docs, texts, lake):
