@@ -8,11 +8,11 @@ dimensions.  Costs are exact decimals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perilscope.operators.broadcast import broadcast_if_small
-from perilscope.operators.intervals import interval_join
+from perilscope.operators.intervals import interval_join, latest_start_wins
 from perilscope.operators.measures import measure_query
 from perilscope.sources.inputs import read_input
 
@@ -88,6 +88,42 @@ def priced_usage_rows(usage: DataFrame, jobs: DataFrame, pipelines: DataFrame, p
     return price_usage(workload, prices).select(*PRICED_COLUMNS)
 
 
+def names_over_time(versions: DataFrame, key: str) -> DataFrame:
+    """``key, name, since, until``: when each name of a job or pipeline was valid.
+
+    A name holds from its ``change_time`` to the next one; the first one also before that.
+    """
+    changes = versions.where(F.col(key).isNotNull()).groupBy(key, "change_time").agg(F.max("name").alias("name"))
+    in_order = Window.partitionBy(key).orderBy("change_time")
+    return changes.select(
+        key, "name",
+        F.when(F.row_number().over(in_order) > 1, F.col("change_time")).alias("since"),
+        F.lead("change_time").over(in_order).alias("until"),
+    )
+
+
+def budget_days(usage: DataFrame, jobs: DataFrame, pipelines: DataFrame, prices: DataFrame, cap: float = BUDGET_CAP_USD) -> DataFrame:
+    """Cost of this workload per day, in all up to that day, and as a share of ``cap`` in percent.
+
+    Every usage record counts once, under the names that were valid when it started; one
+    without a price costs nothing, and corrections are negative.
+    """
+    named = usage.select(
+        "usage_date", "usage_start_time", "sku_name", "usage_quantity", "usage_metadata.job_id", "usage_metadata.pipeline_id"
+    )
+    for kind, versions in (("job", jobs), ("pipeline", pipelines)):
+        names = names_over_time(versions, f"{kind}_id")
+        named = interval_join(named, names, [f"{kind}_id"], "usage_start_time", "since", "until", {f"{kind}_name": "name"})
+    local = prices.where(F.col("currency_code") == PRICE_CURRENCY)
+    single = latest_start_wins(local, ["sku_name"], "price_start_time", "price_end_time", "pricing.default")
+    priced = interval_join(workload_filter(named), single, ["sku_name"], "usage_start_time", "start", "end", {"price": "value"})
+    cost = F.coalesce(F.col("usage_quantity") * F.col("price"), F.lit(0))
+    days = priced.groupBy("usage_date").agg(F.sum(cost).cast("decimal(38,12)").alias("cost_usd"))
+    # One row a day, so this window stays small however much usage there is.
+    so_far = F.sum("cost_usd").over(Window.orderBy("usage_date")).cast("decimal(38,12)")
+    return days.withColumn("running_cost_usd", so_far).withColumn("pct_of_cap", F.col("running_cost_usd").cast("double") / cap * 100)
+
+
 def _billing(spark: SparkSession, folder: str):
     return tuple(read_input(spark, folder, t) for t in ("billing_usage", "billing_jobs", "billing_pipelines",
                                                         "list_prices"))
@@ -170,3 +206,8 @@ def unpriced_usage(spark: SparkSession, folder: str) -> DataFrame:
         F.min("usage_start_time").alias("first_start"),
         F.max("usage_start_time").alias("last_start"),
     )
+
+
+def budget_burn(spark: SparkSession, folder: str) -> DataFrame:
+    """How this workload uses up its budget day by day, each usage record charged once."""
+    return budget_days(*_billing(spark, folder))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from perilscope.plans.costs import attribute_usage_rows, cost_measures, priced_usage_rows, workload_filter
+from perilscope.plans.costs import attribute_usage_rows, budget_days, cost_measures, priced_usage_rows, workload_filter
 from perilscope.operators.measures import measure_query
 
 CHANGE = dt.datetime(2024, 9, 1)
@@ -72,3 +72,18 @@ def test_measures_add_up(spark):
     assert total.record_count == 6 == sum(r.record_count for r in by_all)
     assert total.total_cost_usd == sum(r.total_cost_usd for r in by_all if r.total_cost_usd is not None)
     assert abs(total.pct_of_cap - float(total.total_cost_usd) / 400 * 100) < 1e-12
+
+
+def test_a_renamed_job_is_charged_once(spark):
+    usage, _, pipelines, prices = _tables(spark)
+    jobs = spark.createDataFrame(
+        [("j1", "gold_etl_prod", dt.datetime(2024, 8, 31, 23, 30)), ("j1", "other", CHANGE), ("j2", "other", CHANGE)],
+        "job_id string, name string, change_time timestamp",
+    )
+    pipelines = pipelines.selectExpr("*", "timestamp'2025-01-01' change_time")
+    days = budget_days(usage, jobs, pipelines, prices, cap=10).orderBy("usage_date").collect()
+    # r1 ran before the first known name; r2 under a name that doesn't count; r3 has no price; r6 is a correction.
+    assert [(r.usage_date.day, r.cost_usd, r.running_cost_usd) for r in days] == [
+        (31, Decimal("0.2"), Decimal("0.2")), (1, 0, Decimal("0.2")), (2, Decimal("-0.2"), 0),
+    ]
+    assert [round(r.pct_of_cap, 9) for r in days] == [2, 2, 0]
