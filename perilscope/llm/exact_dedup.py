@@ -8,14 +8,21 @@ to it.  The index side of that join is read as stored, without a shuffle.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilscope.lake import Lake, path_exists
+from perilscope.llm.hot_keys import look_up
 from perilscope.sources.inputs import read_input
 
 WHITE_SPACE = "[\\x20\\x09-\\x0D]+"
+#: Digests of a bucket, about 256 MB; a small index has a few buckets all the same.
+BUCKET_ROWS = 2_500_000
+MIN_BUCKETS = 8
+#: Parts that a corpus is added to the index in.
+LOADS = 3
 
 
 def text_digest(text: Column) -> Column:
@@ -73,29 +80,48 @@ class DigestIndex:
         return accepted
 
 
-def new_index(spark: SparkSession, lake: Lake) -> DigestIndex:
-    """An empty index among the files of ``lake``."""
-    return DigestIndex(spark, f"digest_index_{uuid.uuid4().hex[:12]}", lake.path("dedup", "index"))
+def new_index(spark: SparkSession, lake: Lake, rows: int) -> DigestIndex:
+    """An empty index among the files of ``lake``, with buckets for about ``rows`` digests."""
+    name = f"digest_index_{uuid.uuid4().hex[:12]}"
+    return DigestIndex(spark, name, lake.path("dedup", "index"), max(MIN_BUCKETS, rows // BUCKET_ROWS))
 
 
-def drop_copies(docs: DataFrame, index: DigestIndex, staging: Lake) -> DataFrame:
-    """The documents whose text the index did not hold, one for each text, all columns kept."""
+def in_loads(rows: DataFrame, loads: int) -> list[DataFrame]:
+    """``rows`` in up to ``loads`` parts of about equal size and rising ``doc_id``; rows without an id come last."""
+    shares = [k / loads for k in range(1, loads)]
+    cuts = sorted({int(cut) for cut in rows.approxQuantile("doc_id", shares, 0.01)}) if shares else []
+    load = sum([(F.col("doc_id") > cut).cast("int") for cut in cuts], F.lit(0))
+    return [rows.where(F.coalesce(load, F.lit(len(cuts))) == k) for k in range(len(cuts) + 1)]
+
+
+def drop_copies(docs: DataFrame, index: DigestIndex, staging: Lake, loads: int = 1) -> DataFrame:
+    """The documents whose text the index did not hold, one for each text, all columns kept.
+
+    A large corpus is added in several ``loads`` by rising id, so a failed load is repeated
+    alone, and the smallest id of equal texts stays whatever load its copies are in.
+    """
     fields = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
     rows = docs.select("doc_id", text_digest(F.col("text")).alias("digest"), fields)
-    return index.add(rows, staging).select("row.document.*")
+    added = [index.add(part, staging, f"accepted_{k}") for k, part in enumerate(in_loads(rows, loads))]
+    return reduce(DataFrame.unionAll, added).select("row.document.*")
 
 
-def copies_of(docs: DataFrame, index: DigestIndex, staging: Lake) -> DataFrame:
+def copies_of(docs: DataFrame, index: DigestIndex, staging: Lake, loads: int = 1) -> DataFrame:
     """For each document the one that stays in its place.
 
     Columns: ``doc_id, keep_id, group_size, kept, text_sha256``.  Null text equals empty
-    text.  ``docs`` is one load into an empty ``index``; the smallest id of equal texts stays.
-    Only ids and digests are shuffled; a text with very many copies is one row a task in the
-    grouping, and its rows are split by adaptive skew handling in the join.
+    text.  A text that the index held before keeps the document that it was accepted with;
+    else the smallest id of equal texts stays.  ``group_size`` counts the rows of ``docs``.
+    Only ids and digests are shuffled, and the rows of a text with very many copies stay
+    where they are.
     """
     digests = staging.replace(docs.select("doc_id", text_digest(F.col("text")).alias("digest")), "dedup", "digests")
-    groups = index.add(digests, staging).select("row.digest", F.col("row.doc_id").alias("keep_id"), "group_size")
-    return digests.join(groups, "digest").select(
+    for k, part in enumerate(in_loads(digests, loads)):
+        index.add(part, staging, f"accepted_{k}")
+    sizes = digests.groupBy("digest").agg(F.count(F.lit(1)).alias("group_size"))
+    groups = sizes.join(index.read().hint("merge"), "digest").withColumn("rows", F.col("group_size"))
+    groups = staging.replace(groups, "dedup", "groups")
+    return look_up(digests, groups, ["digest"], "rows").select(
         "doc_id",
         "keep_id",
         "group_size",
@@ -108,4 +134,4 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays for each text of ``documents``, and how many share the text."""
     lake = Lake.fresh(spark, "exact-dedup")
     docs = read_input(spark, folder, "documents").select("doc_id", "text")
-    return copies_of(docs, new_index(spark, lake), lake)
+    return copies_of(docs, new_index(spark, lake, docs.count()), lake, LOADS)

@@ -3,6 +3,7 @@
 Tokens that look like credentials, and the insults, are made up for these tests.
 """
 
+import hashlib
 import os
 import random
 import re
@@ -43,24 +44,34 @@ def lake(spark):
     return Lake.fresh(spark, "test")
 
 
-def test_exact_copies(spark, docs, texts, lake):
-    got = {r.doc_id: r for r in exact_dedup.copies_of(docs, exact_dedup.new_index(spark, lake), lake).collect()}
+@pytest.mark.parametrize("loads", [1, 4])
+def test_exact_copies(spark, docs, texts, lake, loads):
+    got = {r.doc_id: r for r in exact_dedup.copies_of(docs, exact_dedup.new_index(spark, lake, len(texts)), lake, loads).collect()}
     groups = {}
     for i, t in enumerate(texts):
         groups.setdefault(re.sub(r"[ \t-\r]+", " ", t or ""), []).append(i)
     for members in groups.values():
         assert {(got[i].keep_id, got[i].group_size) for i in members} == {(members[0], len(members))}
         assert [got[i].kept for i in members] == [i == members[0] for i in members]
+        assert {got[i].text_sha256 for i in members} == {hashlib.sha256(re.sub(r"[ \t-\r]+", " ", texts[members[0]] or "").encode()).hexdigest()}
     assert len(got) == len(texts) + 1
 
 
+def test_later_loads_meet_the_texts_of_earlier_ones(docs, texts, spark, lake):
+    index = exact_dedup.new_index(spark, lake, len(texts))
+    kept = exact_dedup.drop_copies(docs, index, lake, loads=4).collect()
+    ids = [lake.read("dedup", f"accepted_{k}").select("row.doc_id").collect() for k in range(4)]
+    assert sum(map(len, ids)) == len(kept) == index.read().count() == len({re.sub(r"[ \t-\r]+", " ", t or "") for t in texts}) + 1
+    assert max(r.doc_id or 0 for r in ids[3]) == len(texts) - 6  # the last five are copies of earlier ones
+
+
 def test_index_remembers_earlier_loads(spark, docs, lake):
-    index = exact_dedup.new_index(spark, lake)
+    index = exact_dedup.new_index(spark, lake, 100)
     first = exact_dedup.drop_copies(docs, index, lake)
     assert first.columns == docs.columns and first.count() == docs.select("text").distinct().count() - 1  # null is empty
     assert exact_dedup.drop_copies(docs, index, Lake.fresh(spark, "test")).count() == 0
     spark.sql(f"DROP TABLE {index.table}")  # a new session has the files, but no catalog entry
-    reopened = exact_dedup.DigestIndex(spark, "reopened_index", index.path)
+    reopened = exact_dedup.DigestIndex(spark, "reopened_index", index.path, index.buckets)
     assert exact_dedup.drop_copies(docs, reopened, Lake.fresh(spark, "test")).count() == 0
 
 
@@ -296,7 +307,7 @@ def test_copies_leave_room_for_other_findings(spark):
 
 def test_empty_tables(spark, docs, lake):
     none = docs.limit(0)
-    assert exact_dedup.copies_of(none, exact_dedup.new_index(spark, lake), lake).count() == 0
+    assert exact_dedup.copies_of(none, exact_dedup.new_index(spark, lake, 0), lake, 3).count() == 0
     assert packing.pack(none, tokens.tokenizer_path(), lake).count() == 0
     assert simhash.drop_near_copies(none, lake).count() == 0
     assert text_quality.judge(none, lake).count() == 0
