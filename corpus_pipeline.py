@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from perilscope.lake import Lake
-from perilscope.llm.exact_dedup import drop_copies, new_index
+from perilscope.llm.exact_dedup import LOADS, drop_copies, new_index
 from perilscope.llm.packing import pack
 from perilscope.llm.secret_scan import mask_secrets
 from perilscope.llm.simhash import drop_near_copies
@@ -27,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document for each text."""
     lake = Lake.fresh(spark, "pipeline-exact")
-    return drop_copies(docs, new_index(spark, lake), lake)
+    return drop_copies(docs, new_index(spark, lake, docs.count()), lake, LOADS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
