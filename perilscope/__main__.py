@@ -14,10 +14,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from perilscope.plans import costs, feeds, quality, rollup, storms, verification
+from perilscope.plans import costs, feeds, nearest_region, quality, rollup, storms, verification
 from perilscope.streaming import ingest, schema_evolution
 
-MODULES = [feeds, storms, rollup, quality, costs, verification, ingest, schema_evolution]
+MODULES = [feeds, storms, rollup, quality, costs, verification, nearest_region, ingest, schema_evolution]
 
 
 def jobs() -> dict:
