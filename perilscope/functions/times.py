@@ -35,9 +35,9 @@ def epoch_millis_to_ts(millis: Column | str) -> Column:
 
 
 def iso_to_ts(text: Column | str) -> Column:
-    """Instant of ISO-8601 text with a date and a time, honouring its offset; NULL for any other text."""
+    """Instant of ISO-8601 text, honouring its offset; a date alone is its midnight, a time alone or other text is NULL."""
     text = as_col(text)
-    return F.when(text.rlike(r"\A\s*\d{4}-\d{1,2}-\d{1,2}[T ]\d"), text.try_cast("timestamp"))
+    return F.when(text.rlike(r"\A\s*\d{4}-\d{1,2}-\d{1,2}([T ]\d|\s*\z)"), text.try_cast("timestamp"))
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -80,6 +80,19 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """First line of a text file, unpacked if its name says that it is compressed; None when the file is empty."""
+    jpath, fs = _hadoop_fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(fs.getConf()).getCodec(jpath)
+    stream = fs.open(jpath)
+    try:
+        text = codec.createInputStream(stream) if codec else stream
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(text, "UTF-8")).readLine()
+    finally:
+        stream.close()
+
+
 @dataclass(frozen=True)
 class Lake:
     """A root folder holding the layer namespaces of one deployment."""

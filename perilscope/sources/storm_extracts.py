@@ -8,17 +8,21 @@ from __future__ import annotations
 
 import csv
 import re
+from concurrent.futures import ThreadPoolExecutor
 from fnmatch import fnmatch
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from perilscope.lake import list_names
+from perilscope.lake import first_line, list_names
 
 # File name pattern of the detail extracts.
 EXTRACT_GLOB = "StormEvents_details-ftp_v1.0_d*_c*.csv.gz"
 
+# Files whose first lines are read at the same time; no Spark job is needed for them.
+HEADER_READERS = 16
+
 # The creation date in a file name.
 CREATED = "_c([0-9]{8})"
 
@@ -55,10 +59,11 @@ def read_storm_extracts(spark: SparkSession, folder: str, pattern: str = EXTRACT
     # character, so it serves as the marker Spark compares fields with.
     options = {"header": True, "multiLine": True, "escape": '"', "mode": "PERMISSIVE", "nullValue": "\u0000"}
     by_header: dict[tuple[str, ...], list[str]] = {}
-    for name in extract_names(spark, folder, pattern) if names is None else names:
-        path = f"{folder.rstrip('/')}/{name}"
-        header = spark.read.text(path).first()
-        by_header.setdefault(tuple(next(csv.reader([header[0]]))) if header else (), []).append(path)
+    paths = [f"{folder.rstrip('/')}/{name}" for name in (extract_names(spark, folder, pattern) if names is None else names)]
+    with ThreadPoolExecutor(HEADER_READERS) as readers:
+        headers = list(readers.map(lambda path: first_line(spark, path), paths))
+    for path, header in zip(paths, headers):
+        by_header.setdefault(tuple(next(csv.reader([header]))) if header else (), []).append(path)
     types = {part.split()[0]: part.split()[1] for part in f"{EXTRACT_DDL}, {OTHER_DDL}".split(", ")}
     found = spark.createDataFrame([], f"{EXTRACT_DDL}, source_file string")
     for header, paths in by_header.items():

@@ -115,11 +115,11 @@ def test_storm_time_parses_upper_case_months_as_utc(session):
 
 
 def test_iso_to_ts_honours_offsets(session):
-    rows = [("2024-06-01T10:00:00+02:00",), ("2024-06-01T08:00:00Z",), ("2024-13-01T00:00:00Z",), (None,), ("12:30",), ("2024",)]
+    rows = [("2024-06-01T10:00:00+02:00",), ("2024-06-01T08:00:00Z",), ("2024-13-01T00:00:00Z",), (None,), ("12:30",), ("2024",), ("2024-06-01",)]
     df = session.createDataFrame(rows, "t string")
     got = [r.u for r in df.select(F.unix_micros(iso_to_ts("t")).alias("u")).collect()]
     instant = int(dt.datetime(2024, 6, 1, 8, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
-    assert got == [instant, instant, None, None, None, None]
+    assert got == [instant, instant, None, None, None, None, instant - 8 * 3_600_000_000]
 
 
 def test_utc_date_ignores_session_zone(session):

@@ -1,14 +1,17 @@
-"""Alerts checked against storms, and joins by time, against plain Python on made-up rows."""
+"""Alerts checked against storms, joins by time and nearest regions, against plain Python on made-up rows."""
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from perilscope.lake import Lake
 from perilscope.operators.intervals import interval_join, latest_start_wins
+from perilscope.plans.nearest_region import nearest_regions
 from perilscope.plans.verification import alert_hazard, verify_alerts
 
 START = dt.datetime(2024, 5, 1)
@@ -64,3 +67,32 @@ def test_of_overlapping_intervals_the_latest_start_holds(spark):
     assert [(r.start, r.end, r.value) for r in got] == [
         (hours(0), hours(5), 1), (hours(5), hours(6), 2), (hours(6), hours(7), 3), (hours(7), hours(9), 2), (hours(9), None, 1),
     ]
+
+
+def test_nearest_region_everywhere_on_the_sphere(spark):
+    rng = random.Random(8)
+
+    def points(n):
+        spread = [(rng.uniform(-180, 180), rng.uniform(-90, 90)) for _ in range(n)]
+        crowd = [(round(10 + rng.uniform(0, 0.02), 4), round(50 + rng.uniform(0, 0.02), 4)) for _ in range(n)]
+        return spread + crowd + [(rng.choice([-180.0, 179.99, 180.0]), rng.uniform(-60, 60)) for _ in range(5)] + [(0.0, 90.0), (33.0, -90.0)]
+
+    def km(a, b):
+        (x, y), (u, v) = (map(math.radians, p) for p in (a, b))
+        half = math.sin((y - v) / 2) ** 2 + math.cos(y) * math.cos(v) * math.sin((x - u) / 2) ** 2
+        return 2 * 6371 * math.asin(math.sqrt(min(1, half)))
+
+    asked = [(str(k), *p) for k, p in enumerate(points(60) * 2)]
+    placed = [(*p, rng.choice(["AA", "BB", "CC"])) for p in points(25)]
+    placed += [(*p[:2], "AB") for p in placed[:20]]
+    quakes = spark.createDataFrame(asked, "id string, longitude double, latitude double")
+    known = spark.createDataFrame(placed, "longitude double, latitude double, state_abbr string")
+    got = {r.id: r for r in nearest_regions(quakes, known, Lake.fresh(spark, "test")).collect()}
+    assert len(got) == len(asked)
+    for id_, *p in asked:
+        distances = [(km(p, q[:2]), q[2]) for q in placed]
+        least = min(distances)[0]
+        assert got[id_].distance_km == pytest.approx(least, abs=0.0011)
+        assert got[id_].state_abbr in {region for d, region in distances if d <= least + 0.0011}
+    none = nearest_regions(quakes, known.limit(0), Lake.fresh(spark, "test"))
+    assert none.where("state_abbr IS NULL AND distance_km IS NULL").count() == len(asked)
