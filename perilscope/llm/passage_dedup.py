@@ -105,7 +105,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
         " - if(i = 0, 0, __cuts[greatest(i - 1, 0)].end))), '')"
     )
     joined = docs.join(cuts, "doc_id", "left")
-    return joined.withColumn("text", F.when(F.col("__cuts").isNull(), F.col("text")).otherwise(kept)).select(docs.columns)
+    return joined.withColumn("text", F.when(F.col("__cuts").isNull(), F.col("text")).otherwise(kept)).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def passages_seen_before(spark: SparkSession, folder: str) -> DataFrame:

@@ -119,10 +119,11 @@ def drop_near_copies(docs: DataFrame, lake: Lake, max_distance: int = 2) -> Data
     prints = lake.replace(docs.select("doc_id", fingerprint("text").alias("fp")), "simhash", "fingerprints")
     groups = near_copies(prints.where("doc_id is not null"), lake, max_distance)
     extra = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(extra, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    kept = docs.join(extra, "doc_id", "left_anti").select(*columns)
     repeated = prints.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(
-        kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").select(*columns).unionAll(
+        kept.join(repeated, "doc_id", "left_semi").select(*columns).dropDuplicates(["doc_id"])
     )
 
 

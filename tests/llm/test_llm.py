@@ -19,7 +19,7 @@ from perilscope.llm import (
 from perilscope.llm.components import connected_components
 
 KEY = "9f2c41d07ab35e8d6610c4f7be2a935d08e1f6ac"
-SCHEMA = "doc_id long, text string, lang string, keep_id string, fp string, digest string"
+SCHEMA = "doc_id long, text string, lang string, keep_id string, fp string, digest string, `meta.url` string"
 ODD = [None, "", "  \n ", "one", "one", "a\tb  c", "A b C", "é ß 日本語 <|endoftext|> don't", "x" * 5000, "word " * 9000]
 
 
@@ -35,8 +35,8 @@ def texts():
 @pytest.fixture(scope="module")
 def docs(spark, texts):
     """With columns whose names the operators use themselves, and a row without an id."""
-    rows = [(i, t, "en" if i % 3 else None, "k", "f", None) for i, t in enumerate(texts)]
-    return spark.createDataFrame(rows + [(None, "no id", None, None, None, None)], SCHEMA).repartition(3)
+    rows = [(i, t, "en" if i % 3 else None, "k", "f", None, "u") for i, t in enumerate(texts)]
+    return spark.createDataFrame(rows + [(None, "no id", None, None, None, None, None)], SCHEMA).repartition(3)
 
 
 @pytest.fixture
@@ -150,7 +150,7 @@ def test_repeated_passages(spark, lake):
     assert [(r.doc_id, r.first_doc_id, r.n_words) for r in found] == [(2, 1, 8)]
     text = rows[1][1]
     assert text[found[0].start : found[0].end].strip() == "The river rose over both of its banks."
-    cut = {r.doc_id: r.text for r in passage_dedup.remove_passages(docs, spark.createDataFrame(found)).collect()}
+    cut = {r.doc_id: r.text for r in passage_dedup.remove_passages(docs.withColumn("meta.url", docs.text), spark.createDataFrame(found)).collect()}
     assert cut[2] == text[: found[0].start] and cut[1] == rows[0][1] and cut[4] is None
 
 
