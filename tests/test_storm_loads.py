@@ -28,6 +28,16 @@ def test_a_small_load_leaves_other_parts_alone(spark):
     assert earlier.where("STATE = 'BETA'").count() == 0  # a reader keeps the version it began with
 
 
+def test_parts_are_written_without_a_shuffle(spark):
+    lake = Lake.fresh(spark, "test_parts_shuffle")
+    spark.sparkContext.setJobGroup("parts", "parts")
+    lake.commit_parts(spark.range(1000).selectExpr("id", "id % 4 as part"), "bronze", "numbers", "part")
+    spark.sparkContext.setJobGroup("", "")
+    tracker = spark.sparkContext.statusTracker()
+    assert sum(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("parts")) == 1
+    assert lake.read_parts("bronze", "numbers", [1, 2]).count() == 500
+
+
 def test_new_extract_files_are_loaded_once(spark, tmp_path):
     lake = Lake.fresh(spark, "test_new_files")
 
