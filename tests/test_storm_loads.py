@@ -38,15 +38,38 @@ def test_parts_are_written_without_a_shuffle(spark):
     assert lake.read_parts("bronze", "numbers", [1, 2]).count() == 500
 
 
+def _write(folder, name, *events):
+    """Made-up events: id, state and damage."""
+    lines = [",".join(EXTRACT_COLUMNS)]
+    for event, state, damage in events:
+        lines.append(f"{event},{state},1,3,Hail,03-JUN-24 05:00:00,,1.0,0,0,0,0,{damage},0.00K,text")
+    (folder / name).write_bytes(gzip.compress("\n".join(lines).encode()))
+
+
+def test_a_backlog_of_loads_is_merged_once(spark, tmp_path):
+    names = [f"StormEvents_details-ftp_v1.0_d{year}_c{created}.csv.gz" for year, created in
+             ((2024, "20240601"), (2024, "20240701"), (2023, "20240701"), (2024, "20240801"))]
+    lake = Lake.fresh(spark, "test_backlog")
+    _write(tmp_path, names[1], (1, "ALPHA", "1K"), (2, "ALPHA", "2K"), (3, "ALPHA", "3K"))
+    load_new_extracts(lake, str(tmp_path))
+    _write(tmp_path, names[0], (1, "ALPHA", "9K"), (5, "ALPHA", "1K"))  # older than what is stored
+    _write(tmp_path, names[2], (2, "ALPHA", "1K"), (3, "ALPHA", "4K"), (3, "ALPHA", "2K"), (6, "", "1K"))  # of the same date
+    _write(tmp_path, names[3], (1, "ALPHA", "1K"), (2, "ALPHA", "5K"), (5, "ALPHA", "2K"), (7, "ALPHA", "1K"))
+    log = load_new_extracts(lake, str(tmp_path)).orderBy("created", "row_count").drop("files")
+    assert [tuple(r) for r in log.collect()] == [
+        (dt.date(2024, 6, 1), 1, 2, 0, 1, 0, 1, 4), (dt.date(2024, 7, 1), 1, 3, 0, 3, 0, 0, 3),
+        (dt.date(2024, 7, 1), 1, 4, 1, 0, 1, 1, 4), (dt.date(2024, 8, 1), 1, 4, 0, 1, 2, 1, 5),
+    ]
+    assert len(lake.versions(*BRONZE)) == 2
+    damages = {r.EVENT_ID: r.DAMAGE_PROPERTY for r in lake.read_parts(*BRONZE).collect()}
+    assert damages == {1: "1K", 2: "5K", 3: "4K", 5: "2K", 7: "1K"}
+
+
 def test_new_extract_files_are_loaded_once(spark, tmp_path):
     lake = Lake.fresh(spark, "test_new_files")
 
     def write(name, *events):
-        """Made-up events: id, state and damage."""
-        lines = [",".join(EXTRACT_COLUMNS)]
-        for event, state, damage in events:
-            lines.append(f"{event},{state},1,3,Hail,03-JUN-24 05:00:00,,1.0,0,0,0,0,{damage},0.00K,text")
-        (tmp_path / name).write_bytes(gzip.compress("\n".join(lines).encode()))
+        _write(tmp_path, name, *events)
 
     write(OLD, (1, "ALPHA", "1K"), (2, "ALPHA", "1K"), (3, "", "1K"))
     assert load_new_extracts(lake, str(tmp_path)).count() == 1
