@@ -13,6 +13,8 @@ arrived, then stop.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Callable
 
@@ -42,6 +44,8 @@ FOLDER_COLUMNS = "year int, month int, day int"
 BRONZE_COLUMNS = f"document variant, {FOLDER_COLUMNS}, _ingest_file string, _ingest_timestamp timestamp"
 # Files are found by their names however old they are: one copied in late keeps its old date.
 MAX_FILE_AGE = "36500d"
+# Tasks for each core that list the files of a batch.
+LISTING_TASKS = 2
 
 
 @dataclass(frozen=True)
@@ -78,6 +82,22 @@ def _trigger(interval: str | None) -> dict:
     return {"processingTime": interval} if interval else {"availableNow": True}
 
 
+@contextmanager
+def _listed_in_few_tasks(spark: SparkSession) -> Iterator[None]:
+    """Streams that run inside list their new files in a few tasks for each core.
+
+    Spark's default is a task for each file, and what a task reports to the driver is many times
+    the entry of its one file.
+    """
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), LISTING_TASKS * spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _bronze_stream(spark: SparkSession, lake: Lake, feed: Feed) -> DataFrame:
     return spark.readStream.schema(BRONZE_COLUMNS).parquet(lake.path("bronze", feed.bronze))
 
@@ -178,15 +198,16 @@ def run_bronze(spark: SparkSession, lake: Lake, landing_root: str, kinds: tuple[
                max_files_per_trigger: int | None = None, archive_root: str | None = None,
                seeds: dict[str, T.StructType] | None = None) -> None:
     """Store what has landed of the given feeds in bronze, and add its fields to their saved schemas."""
-    bronzes = [
-        start_bronze(spark, lake, landing_root, FEEDS[k], max_files_per_trigger,
-                     f"{archive_root.rstrip('/')}/{k}" if archive_root else None)
-        for k in kinds
-    ]
-    for query in bronzes:
-        query.awaitTermination()
-    for query in [start_feed_schema(spark, lake, FEEDS[k], seed=(seeds or {}).get(k)) for k in kinds]:
-        query.awaitTermination()
+    with _listed_in_few_tasks(spark):
+        bronzes = [
+            start_bronze(spark, lake, landing_root, FEEDS[k], max_files_per_trigger,
+                         f"{archive_root.rstrip('/')}/{k}" if archive_root else None)
+            for k in kinds
+        ]
+        for query in bronzes:
+            query.awaitTermination()
+        for query in [start_feed_schema(spark, lake, FEEDS[k], seed=(seeds or {}).get(k)) for k in kinds]:
+            query.awaitTermination()
 
 
 def run_ingest(spark: SparkSession, lake: Lake, landing_root: str, kinds: tuple[str, ...] = (QUAKES, ALERTS),
@@ -199,14 +220,15 @@ def run_ingest(spark: SparkSession, lake: Lake, landing_root: str, kinds: tuple[
     reasons.  Returns the gate failures of this run per feed.
     """
     run_bronze(spark, lake, landing_root, kinds, max_files_per_trigger, archive_root)
-    silvers = {k: start_silver(spark, lake, FEEDS[k]) for k in kinds}
-    rejected = [start_quarantine(spark, lake, FEEDS[k]) for k in kinds] if quarantine else []
     failures = {}
-    for query in rejected:
-        query.awaitTermination()
-    for kind, query in silvers.items():
-        query.awaitTermination()
-        failures[kind] = gate_failures(query, f"{kind}_gate")
+    with _listed_in_few_tasks(spark):
+        silvers = {k: start_silver(spark, lake, FEEDS[k]) for k in kinds}
+        rejected = [start_quarantine(spark, lake, FEEDS[k]) for k in kinds] if quarantine else []
+        for query in rejected:
+            query.awaitTermination()
+        for kind, query in silvers.items():
+            query.awaitTermination()
+            failures[kind] = gate_failures(query, f"{kind}_gate")
     return failures
 
 
@@ -304,7 +326,8 @@ def payload_stream_read(spark: SparkSession, folder: str) -> DataFrame:
     lake = Lake.fresh(spark, "payload_stream_read")
     landing_root = f"{lake.root}/landing"
     land(spark, lake, landing_root, read_input(spark, folder, QUAKE_POLLS), QUAKES)
-    start_bronze(spark, lake, landing_root, FEEDS[QUAKES]).awaitTermination()
+    with _listed_in_few_tasks(spark):
+        start_bronze(spark, lake, landing_root, FEEDS[QUAKES]).awaitTermination()
     bronze = read_feed_table(spark, lake, QUAKES, "bronze")
     return bronze.select(
         F.regexp_extract("_ingest_file", r"(earthquakes/raw/.*)$", 1).alias("landing_path"),

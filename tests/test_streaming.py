@@ -14,6 +14,7 @@ from perilscope.lake import Lake
 from perilscope.operators.expectations import expectation_failures
 from perilscope.plans.feeds import QUAKE_COLUMNS, QUAKE_EXPECTATIONS, gated_quakes, quake_sightings
 from perilscope.sources.payloads import QUAKES
+from perilscope.streaming import ingest
 from perilscope.streaming.ingest import FEEDS, land, read_feed_table, run_bronze, run_ingest, table_sizes
 from perilscope.streaming.schema_evolution import leaf_fields, merge_types
 from tests import builders as b
@@ -58,6 +59,21 @@ def test_restart_reads_each_file_once_and_equals_batch(spark):
     assert {k: failures[k] for k in expected} == expected
 
 
+def test_files_of_a_batch_are_listed_in_few_tasks(spark, monkeypatch):
+    lake, started, start = Lake.fresh(spark, "test_listing"), [], ingest.start_bronze
+    monkeypatch.setattr(ingest, "start_bronze", lambda *args: started.append(start(*args)) or started[-1])
+    limit = ingest.LISTING_TASKS * spark.sparkContext.defaultParallelism
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    land(spark, lake, f"{lake.root}/landing", _polls(spark, T0, limit + 40), QUAKES)
+    run_bronze(spark, lake, f"{lake.root}/landing", kinds=(QUAKES,))
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(started[0].runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= limit
+    assert read_feed_table(spark, lake, QUAKES, "bronze").count() == limit + 40
+    assert spark.conf.get(setting) == before
+
+
 def test_new_nested_and_top_level_fields_are_added(spark):
     lake = Lake.fresh(spark, "test_evolution")
     landing = f"{lake.root}/landing"
