@@ -132,6 +132,7 @@ class Batch:
             used = np.repeat(~self.held_out[docs], self.lengths[docs])
             found.append((keys, before[index], own[index], np.bincount(place[used], minlength=len(keys))))
         keys, first, following, learned = map(np.concatenate, zip(*found))
+        del found  # as large as all of these; sorting them takes as much again
         keys, index, place = np.unique(keys, return_index=True, return_inverse=True)
         return keys, first[index], following[index], np.bincount(place, learned).astype(np.int64)
 
@@ -254,13 +255,16 @@ def _score(model: KatzModel, row: pa.Table, answers: pa.Table) -> pa.Table:
     """Scores of one batch's texts, from the sums that it asked for."""
     pa.default_memory_pool().release_unused()  # of the batch before, which the worker would keep
     batch = Batch(row)
-    counts, together = _word_counts(batch, answers), _sums(answers, "pairs")[0]
+    counts, together = _word_counts(batch, answers), _sums(answers, "pairs")[0].copy()
     successors = np.empty((DISCOUNTED + 1, len(counts)), np.int64)
     successors[:, np.argsort(batch.words, kind="stable")] = _sums(answers, "successors", DISCOUNTED + 1)[:-1]
     divisor, backoff = model.contexts(counts, successors)
     single = model.single(counts)
+    del successors
+    pa.default_memory_pool().release_unused()  # of the unpacked sums
     pairs, first, following, _ = batch.pairs()
     chance = np.log10(model.pairs(together, divisor[first], backoff[first], single[following]))
+    del together, first, following
     base, known, base_score, score = np.log10(single), [], [], []
     for docs, own, _, keys in batch.parts():
         starts = np.cumsum(batch.lengths[docs]) - batch.lengths[docs]
