@@ -3,8 +3,10 @@
 import hashlib
 import random
 import re
+import sys
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from perilscope.lake import Lake
@@ -12,7 +14,7 @@ from perilscope.llm import repeated_text
 from perilscope.llm.conversation_tree import conversation_tree
 from perilscope.llm.hot_keys import look_up
 from perilscope.llm.source_terms import source_divergence
-from perilscope.llm.suffix_sort import suffix_array
+from perilscope.llm.suffix_sort import sorted_suffixes, suffix_array
 
 WORD = re.compile("[^ \t-\r]+")
 TERM = re.compile("[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
@@ -102,6 +104,34 @@ def test_suffix_array():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+@pytest.mark.parametrize("length", [1, 2, 3, 5, 8])
+def test_suffixes_that_start_alike(length):
+    rng = random.Random(length)
+    for _ in range(1000):
+        text = rng.choices(range(rng.choice([1, 2, 4])), k=rng.randint(0, 30))
+        order, same = sorted_suffixes(np.array(text, np.int64), length)
+        starts = [text[i:i + length] for i in order]
+        assert order.tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+        assert same.tolist() == [n > 0 and len(s) == length and s == starts[n - 1] for n, s in enumerate(starts)]
+
+
+def test_suffixes_are_not_sorted_one_by_one():
+    """The lines of Python that run don't grow with the text, which would take seconds for each MB."""
+    text, lines, before = random.Random(5).choices(range(4), k=20_000), 0, sys.gettrace()
+
+    def count(frame, event, arg):
+        nonlocal lines
+        lines += event == "line"
+        return count
+
+    sys.settrace(count)
+    try:
+        suffix_array(text + text)
+    finally:
+        sys.settrace(before)
+    assert 0 < lines < 5000
+
+
 def expected_kept(texts, length):
     places = Counter(t[i:i + length] for t in texts for i in range(len(t) - length + 1))
     for text in texts:
