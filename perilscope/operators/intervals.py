@@ -44,7 +44,8 @@ def interval_join(
         facts, right = _in_buckets(facts, right, at)
     cond = [facts[k] == right[f"__k_{k}"] for k in on]
     cond += [facts[b] == right["__bucket"] for b in ("__at_bucket",) if b in facts.columns]
-    cond += [right["__start"].isNull() | (right["__start"] <= facts[at]), right["__end"].isNull() | (facts[at] < right["__end"])]
+    begun = F.when(right["__start"] <= facts[at], right["__start"])  # NULL before the start; an open start is NULL itself
+    cond += [right["__start"].eqNullSafe(begun), right["__end"].isNull() | (facts[at] < right["__end"])]
     joined = facts.join(right, cond, how)
     return joined.drop(*[f"__k_{k}" for k in on], "__start", "__end", "__bucket", "__at_bucket")
 
